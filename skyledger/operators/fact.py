@@ -161,21 +161,39 @@ def fact_flights_staged(flights: DataFrame, airports: DataFrame) -> DataFrame:
 # ``flights`` and ``airports``. Other reference queries build on it as a CTE.
 _LENIENT_TIME_RE = r"(\d{4})[-/](\d{1,2})[-/](\d{1,2})(?:[ T](\d{1,2}):(\d{1,2})(?::(\d{1,2}))?(?:Z|[+-]\d{2}(?::?\d{2})?)?)?"
 
-FACT_FLIGHTS_SQL = rf"""
-WITH src AS (
-    SELECT *, trim(scheduled_departure) AS _t FROM flights
-), parsed AS (
+
+def lenient_timestamp_sql(expr: str) -> str:
+    """DuckDB expression parsing ``expr`` by the lenient departure-time rule."""
+    t = f"trim({expr})"
+
+    def field(i: int, width: int) -> str:
+        g = f"regexp_extract({t}, '{_LENIENT_TIME_RE}', {i})"
+        return f"lpad(coalesce(nullif({g}, ''), '0'), {width}, '0')"
+
+    text = " || ".join(
+        [field(1, 4), "'-'", field(2, 2), "'-'", field(3, 2), "' '",
+         field(4, 2), "':'", field(5, 2), "':'", field(6, 2)]
+    )
+    return (
+        f"CASE WHEN regexp_full_match({t}, '{_LENIENT_TIME_RE}') "
+        f"THEN try_strptime({text}, '%Y-%m-%d %H:%M:%S') END"
+    )
+
+
+def strict_timestamp_sql(expr: str) -> str:
+    """DuckDB expression parsing ``expr`` only when exactly yyyy-MM-dd HH:mm:ss."""
+    return (
+        f"CASE WHEN regexp_full_match({expr}, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}') "
+        f"THEN try_strptime({expr}, '%Y-%m-%d %H:%M:%S') END"
+    )
+
+
+FACT_FLIGHTS_SQL = f"""
+WITH parsed AS (
     SELECT *,
-        CASE WHEN regexp_full_match(_t, '{_LENIENT_TIME_RE}') THEN try_strptime(
-            lpad(regexp_extract(_t, '{_LENIENT_TIME_RE}', 1), 4, '0') || '-' ||
-            lpad(regexp_extract(_t, '{_LENIENT_TIME_RE}', 2), 2, '0') || '-' ||
-            lpad(regexp_extract(_t, '{_LENIENT_TIME_RE}', 3), 2, '0') || ' ' ||
-            lpad(coalesce(nullif(regexp_extract(_t, '{_LENIENT_TIME_RE}', 4), ''), '0'), 2, '0') || ':' ||
-            lpad(coalesce(nullif(regexp_extract(_t, '{_LENIENT_TIME_RE}', 5), ''), '0'), 2, '0') || ':' ||
-            lpad(coalesce(nullif(regexp_extract(_t, '{_LENIENT_TIME_RE}', 6), ''), '0'), 2, '0'),
-            '%Y-%m-%d %H:%M:%S') END AS _ts,
+        {lenient_timestamp_sql('scheduled_departure')} AS _ts,
         coalesce(TRY_CAST(round_even(delay_minutes, 0) AS INTEGER), 0) AS _delay
-    FROM src
+    FROM flights
 )
 SELECT
     f.flight_id, f.airline_code, f.flight_number, f.departure_airport, f.arrival_airport,
@@ -196,7 +214,7 @@ LEFT JOIN airports arr ON f.arrival_airport = arr.iata_code
 """
 
 # Reference SQL (DuckDB dialect) stating what the strict fact holds.
-FACT_FLIGHTS_STAGED_SQL = r"""
+FACT_FLIGHTS_STAGED_SQL = rf"""
 WITH kept AS (
     SELECT * REPLACE (
         coalesce(CASE WHEN isnan(delay_minutes) THEN NULL ELSE delay_minutes END, 0.0) AS delay_minutes,
@@ -206,8 +224,7 @@ WITH kept AS (
     SELECT coalesce(avg(ticket_revenue_usd), 0.0) AS mean_rev FROM kept
 ), t AS (
     SELECT kept.*,
-        CASE WHEN regexp_full_match(scheduled_departure, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
-             THEN try_strptime(scheduled_departure, '%Y-%m-%d %H:%M:%S') END AS dep_timestamp
+        {strict_timestamp_sql('scheduled_departure')} AS dep_timestamp
     FROM kept
 )
 SELECT t.*,
@@ -224,3 +241,28 @@ FROM t CROSS JOIN m
 LEFT JOIN airports dep ON t.departure_airport = dep.iata_code
 LEFT JOIN airports arr ON t.arrival_airport = arr.iata_code
 """
+
+# Reference SQL (DuckDB dialect) of the lenient fact over the delay-cause layout
+# ``flight_causes``: id from the first column, time from the fourth (an integer,
+# hence always NULL), delay as the sum of the five rounded cause values.
+_CAUSE_SUM_SQL = " + ".join(
+    [f"coalesce(TRY_CAST(round_even({c}, 0) AS INTEGER), 0)" for c in
+     ("DELAY_DUE_CARRIER", "DELAY_DUE_LATE_AIRCRAFT", "DELAY_DUE_NAS")]
+    + ["coalesce(TRY_CAST(round(TRY_CAST(trim(DELAY_DUE_SECURITY) AS DOUBLE), 0) AS INTEGER), 0)",
+       "coalesce(TRY_CAST(round_even(DELAY_DUE_WEATHER, 0) AS INTEGER), 0)"]
+)
+
+FACT_FLIGHTS_CAUSES_SQL = f"""
+WITH f AS (SELECT *, CAST(({_CAUSE_SUM_SQL}) AS INTEGER) AS _delay FROM flight_causes)
+SELECT f.FL_DATE AS flight_id, f.AIRLINE AS airline_code, f.FLIGHT_NUMBER AS flight_number,
+       f.ORIGIN AS departure_airport, f.DEST AS arrival_airport, f._delay AS delay_minutes,
+       150 AS passengers_boarded, 25000.0::DOUBLE AS ticket_revenue_usd, TRY_CAST(f.DISTANCE AS DOUBLE) AS distance_km,
+       CAST(NULL AS TIMESTAMP) AS dep_timestamp, CAST(NULL AS INTEGER) AS flight_year,
+       CAST(NULL AS INTEGER) AS flight_month, CAST(NULL AS INTEGER) AS departure_hour,
+       CASE WHEN f._delay <= 0 THEN 'On-Time' WHEN f._delay <= 30 THEN 'Minor Delay'
+            WHEN f._delay <= 120 THEN 'Moderate Delay' ELSE 'Severe Delay' END AS delay_category,
+       dep.city AS dep_city, dep.country AS dep_country, arr.city AS arr_city, arr.country AS arr_country
+FROM f
+LEFT JOIN airports dep ON f.ORIGIN = dep.iata_code
+LEFT JOIN airports arr ON f.DEST = arr.iata_code
+"""
