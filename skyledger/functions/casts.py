@@ -60,30 +60,36 @@ def safe_double(c: Column, dtype: T.DataType) -> Column:
     return c.try_cast("double")
 
 
+# Zone suffix after a clock time, dropped so the written clock time is kept.
+_ZONE_SUFFIX = r"(\d:\d{1,2})(?:Z|[+-]\d{2}(?::?\d{2})?)$"
+# Parse patterns tried in turn on the normalized text; single letters accept
+# one- or two-digit fields and the parser rejects impossible dates and times.
+_LENIENT_FORMATS = ("y-M-d H:m:s", "y-M-d H:m", "y-M-d")
+
+
 def lenient_timestamp(c: Column, dtype: T.DataType) -> Column:
     """Parse a departure time leniently into a zone-less timestamp.
 
-    Text is trimmed and must match ``LENIENT_TIME_PATTERN``; its fields are
-    re-assembled as ``yyyy-MM-dd HH:mm:ss`` and parsed, so impossible dates
-    (2025-02-30) and times (25:00) give NULL. A bare date is midnight. Numbers
-    (an ``hhmm`` integer, epoch seconds) are never taken as times.
+    Text is trimmed and must match ``LENIENT_TIME_PATTERN``; impossible
+    dates (2025-02-30) and times (24:00, seconds 60) give NULL and a bare date
+    is midnight. Numbers (an ``hhmm`` integer, epoch seconds) are never taken
+    as times.
+
+    Matching text is first cast to ``timestamp_ntz`` (Spark's own parser,
+    which keeps the clock time of zone-suffixed text); only when that gives
+    NULL (compact zone forms such as ``+0200``, or invalid values) is it
+    normalized (slashes to dashes, ``T`` to a space, zone dropped) and parsed
+    with the patterns of ``_LENIENT_FORMATS``.
     """
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType, T.DateType)):
         return c.cast("timestamp_ntz")
     if not isinstance(dtype, T.StringType):
         return F.lit(None).cast("timestamp_ntz")
     s = F.trim(c)
-
-    def part(i: int, width: int, default: str) -> Column:
-        g = F.regexp_extract(s, LENIENT_TIME_PATTERN, i)
-        return F.lpad(F.when(g == "", F.lit(default)).otherwise(g), width, "0")
-
-    text = F.concat(
-        part(1, 4, "0000"), F.lit("-"), part(2, 2, "00"), F.lit("-"), part(3, 2, "00"),
-        F.lit(" "), part(4, 2, "00"), F.lit(":"), part(5, 2, "00"), F.lit(":"), part(6, 2, "00"),
-    )
-    parsed = F.try_to_timestamp(text, F.lit(STRICT_TIME_FORMAT)).cast("timestamp_ntz")
-    return F.when(s.rlike(LENIENT_TIME_PATTERN), parsed)
+    fast = F.translate(s, "/", "-").try_cast("timestamp_ntz")
+    text = F.regexp_replace(F.translate(s, "/T", "- "), _ZONE_SUFFIX, "$1")
+    slow = F.coalesce(*[F.try_to_timestamp(text, F.lit(f)) for f in _LENIENT_FORMATS]).cast("timestamp_ntz")
+    return F.when(s.rlike(LENIENT_TIME_PATTERN), F.coalesce(fast, slow))
 
 
 def strict_timestamp(c: Column, dtype: T.DataType) -> Column:
