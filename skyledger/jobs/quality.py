@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import quality
-from ..plans.quarantine import quarantine_flights
+from ..plans.quarantine import quarantine_flights, quarantine_table
 from ..session import new_work_dir
 from ..sources.tables import SOURCE_TABLES, read_table
 
@@ -18,11 +18,10 @@ def flights_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split flights into clean and quarantined tables; return the quarantined rows."""
     out = new_work_dir(spark, "quarantine")
     counts = quarantine_flights(
-        spark, read_table(spark, data_dir, "flights"), read_table(spark, data_dir, "airports"),
-        f"{out}/flights_clean", f"{out}/flights_quarantine",
+        spark, read_table(spark, data_dir, "flights"), read_table(spark, data_dir, "airports"), out
     )
     log.info("quarantine outcome: %s", {r["outcome"]: r["rows"] for r in counts.collect()})
-    return spark.read.parquet(f"{out}/flights_quarantine")
+    return quarantine_table(spark, out)
 
 
 def flights_exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

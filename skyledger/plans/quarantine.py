@@ -1,4 +1,10 @@
-"""Validate raw flights before loading: clean rows to one table, the rest to quarantine."""
+"""Validate raw flights before loading: clean rows to one table, the rest to quarantine.
+
+The checks run once: every row is tagged with its reasons and written in a
+single pass into a dataset partitioned by ``outcome`` (``accepted`` or
+``quarantined``). The clean table and the quarantine table are the two
+partitions, so the source is scanned and parsed once whatever its size.
+"""
 
 from __future__ import annotations
 
@@ -7,22 +13,27 @@ from pyspark.sql import functions as F
 
 from ..operators.quality import quarantine_reasons
 
+ACCEPTED = "accepted"
+QUARANTINED = "quarantined"
+
 
-def quarantine_flights(
-    spark: SparkSession, flights: DataFrame, airports: DataFrame, clean_path: str, quarantine_path: str
-) -> DataFrame:
-    """Write accepted rows to ``clean_path`` and failing rows, with their reasons,
-    to ``quarantine_path``; return one row per outcome with its row count.
+def quarantine_flights(spark: SparkSession, flights: DataFrame, airports: DataFrame, path: str) -> DataFrame:
+    """Write tagged rows under ``path`` partitioned by outcome; return (outcome, rows).
 
-    The tagged rows are computed once per write (two scans of the source);
-    counts are read back from the written datasets, so they describe exactly
+    Counts are read back from the written data, so they describe exactly
     what was stored.
     """
     tagged = quarantine_reasons(flights, airports)
-    tagged.where(F.size("reasons") == 0).drop("reasons").write.mode("overwrite").parquet(clean_path)
-    tagged.where(F.size("reasons") > 0).write.mode("overwrite").parquet(quarantine_path)
-    accepted = spark.read.parquet(clean_path).agg(F.count(F.lit(1)).alias("rows"))
-    held = spark.read.parquet(quarantine_path).agg(F.count(F.lit(1)).alias("rows"))
-    return accepted.select(F.lit("accepted").alias("outcome"), "rows").unionByName(
-        held.select(F.lit("quarantined").alias("outcome"), "rows")
-    )
+    outcome = F.when(F.size("reasons") == 0, F.lit(ACCEPTED)).otherwise(F.lit(QUARANTINED))
+    tagged.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(path)
+    return spark.read.parquet(path).groupBy("outcome").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def clean_table(spark: SparkSession, path: str) -> DataFrame:
+    """Accepted rows with the source columns only."""
+    return spark.read.parquet(path).where(F.col("outcome") == ACCEPTED).drop("reasons", "outcome")
+
+
+def quarantine_table(spark: SparkSession, path: str) -> DataFrame:
+    """Quarantined rows with the source columns and their reasons."""
+    return spark.read.parquet(path).where(F.col("outcome") == QUARANTINED).drop("outcome")

@@ -46,3 +46,17 @@ CASES = [
 def test_matches_reference(spark, folder, job, sql):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_same_rows(job(spark, data_dir), duck(data_dir), sql)
+
+
+def test_quarantine_partitions_add_up(spark, scratch_dir):
+    from skyledger.plans.quarantine import clean_table, quarantine_flights, quarantine_table
+    from skyledger.sources.tables import read_table
+
+    d = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    flights = read_table(spark, d, "flights")
+    counts = {r[0]: r[1] for r in quarantine_flights(spark, flights, read_table(spark, d, "airports"), scratch_dir).collect()}
+    assert counts["accepted"] + counts["quarantined"] == flights.count()
+    assert clean_table(spark, scratch_dir).columns == flights.columns
+    assert quarantine_table(spark, scratch_dir).count() == counts["quarantined"]
+    assert_same_rows(clean_table(spark, scratch_dir), duck(d),
+                     f"SELECT * FROM flights EXCEPT ALL SELECT * EXCLUDE (reasons) FROM ({quality.FLIGHTS_QUARANTINE_SQL})")
