@@ -13,16 +13,22 @@ from pyspark.sql import functions as F
 from ..operators.fact import FACT_COLUMNS
 
 PARTITION_COLUMNS = ("flight_year", "flight_month")
+# Tasks (and so files) each month is spread over. A month holds about a
+# twelfth of a year's flights, far too much for one task at scale; a hash
+# salt splits it evenly whatever the skew of other columns.
+FILES_PER_MONTH = 16
 
 
-def write_fact_by_month(fact: DataFrame, path: str) -> None:
+def write_fact_by_month(fact: DataFrame, path: str, files_per_month: int = FILES_PER_MONTH) -> None:
     """Write the fact as a dataset partitioned by flight_year and flight_month.
 
-    Rows are clustered by the partition columns first, so each task writes
-    few files per month instead of one file per month per input split.
+    Rows are clustered by (year, month, salt) first, so each month is written
+    by ``files_per_month`` tasks, each producing one file, instead of every
+    input split writing a small file into every month.
     """
+    salt = F.pmod(F.xxhash64(*fact.columns), F.lit(files_per_month))
     (
-        fact.repartition(*PARTITION_COLUMNS)
+        fact.repartition(*PARTITION_COLUMNS, salt)
         .write.mode("overwrite")
         .partitionBy(*PARTITION_COLUMNS)
         .parquet(path)
