@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import fact as fact_ops
 from ..operators import reports, summaries
+from ..session import new_work_dir
 from ..sources.tables import read_table
 
 
@@ -91,8 +92,14 @@ def top_routes(spark: SparkSession, data_dir: str, carrier: str | None = None) -
 
 
 def carrier_report(spark: SparkSession, data_dir: str, carrier: str | None = None) -> DataFrame:
-    """All dashboard datasets for one carrier choice, stacked into one long table."""
-    fact = fact_flights(spark, data_dir)
+    """All dashboard datasets for one carrier choice, stacked into one long table.
+
+    The fact feeds seven datasets, so it is built once and written to a work
+    folder; every dataset then reads that file instead of rebuilding it.
+    """
+    path = f"{new_work_dir(spark, 'report-fact')}/fact_flights"
+    fact_flights(spark, data_dir).write.mode("overwrite").parquet(path)
+    fact = spark.read.parquet(path)
     return reports.carrier_report(
         fact,
         summaries.airline_summary(fact),

@@ -40,12 +40,18 @@ def message_order(*payload: Column) -> Column:
 
 def latest_status_parts(updates: DataFrame) -> DataFrame:
     """Per flight: the latest message, the latest message with a delay, and the
-    distinct message ids seen (as a count)."""
+    distinct message ids seen (as a count).
+
+    The messages are hash-partitioned by flight once; that partitioning
+    satisfies both phases of the distinct count (by flight and message, then
+    by flight), so the aggregation needs one shuffle instead of two. All
+    messages of a flight are few, so no partition is skewed by it.
+    """
     latest = message_order(F.col("status").alias("status"))
     with_delay = F.when(
         F.col("delay_minutes").isNotNull(), message_order(F.col("delay_minutes").alias("delay_minutes"))
     )
-    return updates.groupBy("flight_id").agg(
+    return updates.repartition("flight_id").groupBy("flight_id").agg(
         F.max(latest).alias("latest"),
         F.max(with_delay).alias("latest_delay"),
         F.countDistinct("update_id").alias("messages"),

@@ -44,7 +44,9 @@ def land_raw_tables(spark: SparkSession, sources: dict[str, DataFrame], target:
 def record_fallbacks(spark: SparkSession, messages: list[str], target: str) -> None:
     """Write the column fallbacks of this run next to its outputs."""
     schema = T.StructType([T.StructField("fallback", T.StringType())])
-    spark.createDataFrame([(m,) for m in messages], schema).write.mode("overwrite").json(f"{target}/_run/fallbacks")
+    # A handful of messages at most: one file is enough.
+    notes = spark.createDataFrame([(m,) for m in messages], schema).coalesce(1)
+    notes.write.mode("overwrite").json(f"{target}/_run/fallbacks")
 
 
 def publish_and_export(spark: SparkSession, tables: dict[str, DataFrame], target: str) -> dict[str, DataFrame]:
