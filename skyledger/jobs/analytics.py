@@ -70,3 +70,15 @@ def profile_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         summaries.airline_summary(fact_flights(spark, data_dir)),
         summaries.airline_summary_staged(fact_flights_staged(spark, data_dir)),
     )
+
+
+def airport_hourly_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.airport_hourly_delay_profile(fact_flights(spark, data_dir))
+
+
+def cause_share_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.cause_share_monthly(read_table(spark, data_dir, "flight_causes"))
+
+
+def carrier_hub_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.carrier_hub_concentration(read_table(spark, data_dir, "flights"))

@@ -47,3 +47,7 @@ def airport_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def min_legs_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.min_legs_from_hub(read_table(spark, data_dir, "flights"))
+
+
+def status_sequence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.status_sequence_audit(read_table(spark, data_dir, "flight_updates"))

@@ -292,6 +292,59 @@ def profile_reconciliation(lenient: DataFrame, strict: DataFrame) -> DataFrame:
 
 
 
+def airport_hourly_delay_profile(fact: DataFrame) -> DataFrame:
+    """Mean delay and on-time rate per departure airport and hour of day."""
+    rows = fact.where(F.col("departure_airport").isNotNull() & F.col("departure_hour").isNotNull())
+    return rows.groupBy("departure_airport", "departure_hour").agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.avg("delay_minutes").alias("mean_delay_min"),
+        F.avg((F.col("delay_category") == ON_TIME).cast("double")).alias("on_time_rate"),
+    )
+
+
+def cause_share_monthly(causes: DataFrame) -> DataFrame:
+    """Each delay cause's minutes and share of the month's cause minutes (valid service days)."""
+    types = {f.name: f.dataType for f in causes.schema.fields}
+    day = F.when(
+        F.col("FL_DATE").rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_timestamp(F.col("FL_DATE"), F.lit("yyyy-MM-dd"))
+    )
+    mins = F.array(*[
+        F.struct(F.lit(out.removesuffix("_min")).alias("cause"),
+                 F.coalesce(safe_int(F.col(src), types[src]), F.lit(0)).cast("bigint").alias("m"))
+        for src, out in CAUSE_OUTPUT.items()
+    ])
+    per = (
+        causes.where(day.isNotNull())
+        .select(F.year(day).alias("year"), F.month(day).alias("month"), F.inline(mins))
+        .groupBy("year", "month", "cause")
+        .agg(F.sum("m").cast("bigint").alias("minutes"))
+    )
+    w = Window.partitionBy("year", "month")
+    return per.select("*", (F.col("minutes") / F.sum("minutes").over(w)).alias("share"))
+
+
+def carrier_hub_concentration(flights: DataFrame) -> DataFrame:
+    """Per carrier: its busiest departure airport, and the share of its departures
+    at that airport and at its three busiest airports.
+
+    Flights are counted per (carrier, airport) first; the ranking window runs
+    over those counts only.
+    """
+    counts = (
+        flights.where(F.col("airline_code").isNotNull() & F.col("departure_airport").isNotNull())
+        .groupBy("airline_code", "departure_airport")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    w = Window.partitionBy("airline_code").orderBy(F.desc("n"), F.asc("departure_airport"))
+    ranked = counts.select("*", F.row_number().over(w).alias("r"))
+    return ranked.groupBy("airline_code").agg(
+        F.sum("n").alias("flights"),
+        F.max(F.when(F.col("r") == 1, F.col("departure_airport"))).alias("top_airport"),
+        (F.sum(F.when(F.col("r") == 1, F.col("n"))) / F.sum("n")).alias("top_share"),
+        (F.sum(F.when(F.col("r") <= 3, F.col("n"))) / F.sum("n")).alias("top3_share"),
+    )
+
+
 # Reference SQL (DuckDB dialect) for the analytics queries.
 MONTHLY_CARRIER_PERFORMANCE_SQL = f"""
 WITH fact AS ({FACT_FLIGHTS_SQL})
@@ -451,3 +504,34 @@ SELECT CASE WHEN l.total_flights IS NOT NULL THEN l.airline_code ELSE s.airline_
        l.avg_delay_min AS lenient_avg_delay, s.avg_delay_min AS strict_avg_delay
 FROM l FULL OUTER JOIN s ON l.airline_code IS NOT DISTINCT FROM s.airline_code
 """
+
+AIRPORT_HOURLY_DELAY_PROFILE_SQL = f"""
+WITH fact AS ({FACT_FLIGHTS_SQL})
+SELECT departure_airport, departure_hour, count(*) AS flights, avg(delay_minutes) AS mean_delay_min,
+       avg(CASE WHEN delay_category = 'On-Time' THEN 1.0 ELSE 0.0 END) AS on_time_rate
+FROM fact WHERE departure_airport IS NOT NULL AND departure_hour IS NOT NULL GROUP BY ALL
+"""
+
+CAUSE_SHARE_MONTHLY_SQL = f"""
+WITH r AS (SELECT try_strptime(FL_DATE, '%Y-%m-%d') AS d, * FROM flight_causes
+           WHERE regexp_full_match(FL_DATE, '\\d{{4}}-\\d{{2}}-\\d{{2}}')),
+m AS (
+    SELECT CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month, c.cause, c.minutes
+    FROM r, LATERAL (VALUES
+        ('carrier', {_CAUSE_INT['DELAY_DUE_CARRIER']}), ('weather', {_CAUSE_INT['DELAY_DUE_WEATHER']}),
+        ('nas', {_CAUSE_INT['DELAY_DUE_NAS']}), ('security', {_CAUSE_INT['DELAY_DUE_SECURITY']}),
+        ('late_aircraft', {_CAUSE_INT['DELAY_DUE_LATE_AIRCRAFT']})) AS c(cause, minutes)
+    WHERE d IS NOT NULL
+),
+g AS (SELECT year, month, cause, CAST(sum(minutes) AS BIGINT) AS minutes FROM m GROUP BY ALL)
+SELECT *, minutes / sum(minutes) OVER (PARTITION BY year, month) AS share FROM g
+"""
+
+CARRIER_HUB_CONCENTRATION_SQL = """
+WITH c AS (SELECT airline_code, departure_airport, count(*) AS n FROM flights
+           WHERE airline_code IS NOT NULL AND departure_airport IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY airline_code ORDER BY n DESC, departure_airport) AS r FROM c)
+SELECT airline_code, CAST(sum(n) AS BIGINT) AS flights, max(departure_airport) FILTER (WHERE r = 1) AS top_airport,
+       sum(n) FILTER (WHERE r = 1) / sum(n) AS top_share, sum(n) FILTER (WHERE r <= 3) / sum(n) AS top3_share
+FROM r GROUP BY airline_code
+"""

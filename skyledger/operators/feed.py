@@ -13,7 +13,7 @@ merges batches in any order and tolerates re-delivered messages.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 UPDATE_COLUMNS = ("update_id", "flight_id", "status", "delay_minutes", "source", "event_time", "received_at")
@@ -93,6 +93,38 @@ def late_update_report(updates: DataFrame, late_after_hours: int = LATE_AFTER_HO
     )
 
 
+# Progress stage of each normalized status; statuses outside the progression
+# (delayed, cancelled, diverted, unknown text) carry no stage.
+STATUS_STAGES = {"scheduled": 1, "boarding": 2, "departed": 3, "airborne": 4, "landed": 5, "arrived": 6}
+
+
+def status_sequence_audit(updates: DataFrame) -> DataFrame:
+    """Flights whose staged statuses, in message order, step backwards.
+
+    Messages are de-duplicated by id, ordered per flight like the latest
+    status (event time, NULL first, then receive time, then id), and each
+    staged status is compared with the highest stage seen before it. One row
+    per flight with at least one backward step. A flight has few messages, so
+    the per-flight window never holds a large group.
+    """
+    stage = F.lit(None).cast("int")
+    norm = normalized_status(F.col("status"))
+    for name, value in STATUS_STAGES.items():
+        stage = F.when(norm == name, F.lit(value)).otherwise(stage)
+    messages = updates.dropDuplicates(["update_id"]).select(
+        "flight_id", "update_id", "event_time", "received_at", stage.alias("stage")
+    ).where(F.col("stage").isNotNull())
+    order = [F.asc_nulls_first("event_time"), F.asc("received_at"), F.asc("update_id")]
+    w = Window.partitionBy("flight_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    marked = messages.select("*", F.max("stage").over(w).alias("_prior_max"))
+    back = F.col("stage") < F.col("_prior_max")
+    return marked.groupBy("flight_id").agg(
+        F.count(F.lit(1)).alias("staged_messages"),
+        F.sum(back.cast("long")).alias("backward_steps"),
+        F.max("stage").alias("highest_stage"),
+    ).where(F.col("backward_steps") > 0)
+
+
 # Reference SQL (DuckDB dialect) for the feed queries.
 FLIGHT_STATUS_LATEST_SQL = """
 WITH m AS (SELECT DISTINCT * FROM flight_updates),
@@ -128,3 +160,16 @@ SELECT source, CAST(received_at AS DATE) AS received_date, count(*) AS messages,
        count(*) FILTER (WHERE event_time IS NULL) AS no_event_time
 FROM m GROUP BY ALL
 """
+
+STATUS_SEQUENCE_AUDIT_SQL = """
+WITH m AS (SELECT DISTINCT flight_id, update_id, event_time, received_at,
+             CASE lower(trim(status)) WHEN 'scheduled' THEN 1 WHEN 'boarding' THEN 2 WHEN 'departed' THEN 3
+               WHEN 'airborne' THEN 4 WHEN 'landed' THEN 5 WHEN 'arrived' THEN 6 END AS stage
+           FROM flight_updates),
+s AS (SELECT *, max(stage) OVER (PARTITION BY flight_id ORDER BY event_time ASC NULLS FIRST, received_at, update_id
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+      FROM m WHERE stage IS NOT NULL)
+SELECT flight_id, count(*) AS staged_messages, count(*) FILTER (WHERE stage < prior_max) AS backward_steps,
+       max(stage) AS highest_stage
+FROM s GROUP BY flight_id HAVING count(*) FILTER (WHERE stage < prior_max) > 0
+"""
