@@ -11,6 +11,7 @@ from skyledger.operators import reports, summaries
 from skyledger.profiles import MissingColumnsError, resolve_adaptive_airport_key, resolve_adaptive_flights
 from skyledger.sources.schemas import FLIGHTS_SCHEMA
 
+# Made-up flights for the test: eight hand-worked rows covering every rule of both profiles.
 GOLDEN = [
     (1, "AA", 10, "ATL", "LAX", "2024-01-15 08:30:00", 0.0, 100, 10000.0, 3000.0, 300),
     (2, "AA", 11, "ATL", "LAX", "2024-02-29 23:59:59", -5.0, None, 20000.0, 3200.0, 320),
