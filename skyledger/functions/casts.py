@@ -24,7 +24,6 @@ LENIENT_TIME_PATTERN = (
 
 # Text accepted by the strict departure-time rule: exactly yyyy-MM-dd HH:mm:ss.
 STRICT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-STRICT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 _FRACTIONAL = (T.FloatType, T.DoubleType)
@@ -62,9 +61,6 @@ def safe_double(c: Column, dtype: T.DataType) -> Column:
 
 # Zone suffix after a clock time, dropped so the written clock time is kept.
 _ZONE_SUFFIX = r"(\d:\d{1,2})(?:Z|[+-]\d{2}(?::?\d{2})?)$"
-# Parse patterns tried in turn on the normalized text; single letters accept
-# one- or two-digit fields and the parser rejects impossible dates and times.
-_LENIENT_FORMATS = ("y-M-d H:m:s", "y-M-d H:m", "y-M-d")
 
 
 def lenient_timestamp(c: Column, dtype: T.DataType) -> Column:
@@ -75,21 +71,22 @@ def lenient_timestamp(c: Column, dtype: T.DataType) -> Column:
     is midnight. Numbers (an ``hhmm`` integer, epoch seconds) are never taken
     as times.
 
-    Matching text is first cast to ``timestamp_ntz`` (Spark's own parser,
-    which keeps the clock time of zone-suffixed text); only when that gives
-    NULL (compact zone forms such as ``+0200``, or invalid values) is it
-    normalized (slashes to dashes, ``T`` to a space, zone dropped) and parsed
-    with the patterns of ``_LENIENT_FORMATS``.
+    Matching text is cast to ``timestamp_ntz`` with slashes read as dashes;
+    Spark's cast accepts one- or two-digit fields, a space or ``T`` and a
+    zone suffix, keeping the written clock time. Compact zone forms it does
+    not accept (``+0200``, ``+02``) are dropped and the cast retried. The
+    cast never consults the session time zone, so daylight-saving gaps
+    cannot shift a clock time.
     """
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType, T.DateType)):
         return c.cast("timestamp_ntz")
     if not isinstance(dtype, T.StringType):
         return F.lit(None).cast("timestamp_ntz")
     s = F.trim(c)
-    fast = F.translate(s, "/", "-").try_cast("timestamp_ntz")
-    text = F.regexp_replace(F.translate(s, "/T", "- "), _ZONE_SUFFIX, "$1")
-    slow = F.coalesce(*[F.try_to_timestamp(text, F.lit(f)) for f in _LENIENT_FORMATS]).cast("timestamp_ntz")
-    return F.when(s.rlike(LENIENT_TIME_PATTERN), F.coalesce(fast, slow))
+    dashed = F.translate(s, "/", "-")
+    bare = F.regexp_replace(dashed, _ZONE_SUFFIX, "$1")
+    parsed = F.coalesce(dashed.try_cast("timestamp_ntz"), bare.try_cast("timestamp_ntz"))
+    return F.when(s.rlike(LENIENT_TIME_PATTERN), parsed)
 
 
 def strict_timestamp(c: Column, dtype: T.DataType) -> Column:
@@ -98,8 +95,12 @@ def strict_timestamp(c: Column, dtype: T.DataType) -> Column:
         return c.cast("timestamp_ntz")
     if not isinstance(dtype, T.StringType):
         return F.lit(None).cast("timestamp_ntz")
-    parsed = F.try_to_timestamp(c, F.lit(STRICT_TIME_FORMAT)).cast("timestamp_ntz")
-    return F.when(c.rlike(STRICT_TIME_PATTERN), parsed)
+    return F.when(c.rlike(STRICT_TIME_PATTERN), c.try_cast("timestamp_ntz"))
+
+
+def strict_date(c: Column) -> Column:
+    """Parse only exact ``yyyy-MM-dd`` text into a date (valid date, nothing around it)."""
+    return F.when(c.rlike(r"^\d{4}-\d{2}-\d{2}$"), c.try_cast("date"))
 
 
 def time_parts(ts: Column) -> dict[str, Column]:

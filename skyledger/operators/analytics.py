@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.casts import safe_int
+from ..functions.casts import safe_int, strict_date
 from ..functions.classify import ON_TIME
 from .fact import FACT_FLIGHTS_SQL
 from .summaries import AIRLINE_SUMMARY_SQL, AIRLINE_SUMMARY_STAGED_SQL
@@ -238,9 +238,7 @@ def cause_minutes_by_carrier(causes: DataFrame) -> DataFrame:
 
 def cancellation_rate_monthly(causes: DataFrame) -> DataFrame:
     """Cancelled share per carrier and month of valid service days."""
-    day = F.when(
-        F.col("FL_DATE").rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_timestamp(F.col("FL_DATE"), F.lit("yyyy-MM-dd"))
-    )
+    day = strict_date(F.col("FL_DATE"))
     rows = causes.select(F.col("AIRLINE").alias("airline"), day.alias("d"), "CANCELLED").where(
         F.col("airline").isNotNull() & F.col("d").isNotNull()
     )
@@ -305,9 +303,7 @@ def airport_hourly_delay_profile(fact: DataFrame) -> DataFrame:
 def cause_share_monthly(causes: DataFrame) -> DataFrame:
     """Each delay cause's minutes and share of the month's cause minutes (valid service days)."""
     types = {f.name: f.dataType for f in causes.schema.fields}
-    day = F.when(
-        F.col("FL_DATE").rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_timestamp(F.col("FL_DATE"), F.lit("yyyy-MM-dd"))
-    )
+    day = strict_date(F.col("FL_DATE"))
     mins = F.array(*[
         F.struct(F.lit(out.removesuffix("_min")).alias("cause"),
                  F.coalesce(safe_int(F.col(src), types[src]), F.lit(0)).cast("bigint").alias("m"))

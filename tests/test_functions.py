@@ -98,3 +98,25 @@ def test_revenue_tier_edges(spark):
     assert got == ["LOW", "LOW", "LOW", "MEDIUM", "MEDIUM", "HIGH"]
     zero = [r[0] for r in df.select(revenue_tier(F.col("v"), F.lit(0.0))).collect()]
     assert zero == ["LOW", "HIGH", "HIGH", "HIGH", "HIGH", "HIGH"]
+
+
+def test_parsing_ignores_session_time_zone(spark):
+    # 02:30 on 2025-03-09 does not exist in New York; a zone-less time must keep it.
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = one_column(spark, ["2025-03-09 02:30:00", "2025-03-09T02:30:00+0200"], "string")
+        got = df.select(lenient_timestamp(F.col("v"), T.StringType()), strict_timestamp(F.col("v"), T.StringType())).collect()
+        assert [tuple(r) for r in got] == [
+            (dt.datetime(2025, 3, 9, 2, 30), dt.datetime(2025, 3, 9, 2, 30)),
+            (dt.datetime(2025, 3, 9, 2, 30), None),
+        ]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_strict_date(spark):
+    from skyledger.functions.casts import strict_date
+
+    df = one_column(spark, ["2025-03-05", "2025-3-5", "2025-02-30", " 2025-03-05", None], "string")
+    assert [r[0] for r in df.select(strict_date(F.col("v"))).collect()] == [dt.date(2025, 3, 5), None, None, None, None]
