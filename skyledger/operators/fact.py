@@ -12,8 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.casts import lenient_timestamp, safe_double, safe_int, strict_timestamp, time_parts
+from ..functions.casts import lenient_timestamp, safe_double, strict_timestamp, time_parts
 from ..functions.classify import delay_category_lenient, delay_category_strict, revenue_tier
+from ..functions.measures import (
+    drop_null_ids,
+    fill_zero_measures,
+    impute_passengers,
+    impute_revenue,
+    reported_delay,
+    total_delay,
+)
 from ..profiles import (
     ADAPTIVE_AIRPORT_FIELDS,
     STAGED_AIRPORT_FIELDS,
@@ -64,24 +72,20 @@ def adaptive_flight_columns(flights: DataFrame, res: Resolution) -> DataFrame:
         cols[target], _ = typed(res.columns[target])
 
     if res.delay_causes:
-        parts = [F.coalesce(safe_int(*typed(c)), F.lit(0)) for c in res.delay_causes]
-        delay = parts[0]
-        for p in parts[1:]:
-            delay = delay + p
+        cols["delay_minutes"] = total_delay([typed(c) for c in res.delay_causes])
     else:
-        delay = F.coalesce(safe_int(*typed(res.columns["delay_minutes"])), F.lit(0))
-    cols["delay_minutes"] = delay.cast("int")
+        cols["delay_minutes"] = reported_delay(*typed(res.columns["delay_minutes"]))
 
-    if "passengers_boarded" in res.constants:
-        cols["passengers_boarded"] = F.lit(res.constants["passengers_boarded"]).cast("int")
-    else:
-        cols["passengers_boarded"] = F.coalesce(safe_int(*typed(res.columns["passengers_boarded"])), F.lit(150))
-    if "ticket_revenue_usd" in res.constants:
-        cols["ticket_revenue_usd"] = F.lit(float(res.constants["ticket_revenue_usd"])).cast("double")
-    else:
-        cols["ticket_revenue_usd"] = F.coalesce(
-            safe_double(*typed(res.columns["ticket_revenue_usd"])), F.lit(25000.0)
-        )
+    pax = res.columns["passengers_boarded"]
+    cols["passengers_boarded"] = (
+        impute_passengers(None, None, res.constants["passengers_boarded"])
+        if pax is None else impute_passengers(*typed(pax))
+    )
+    rev = res.columns["ticket_revenue_usd"]
+    cols["ticket_revenue_usd"] = (
+        impute_revenue(None, None, res.constants["ticket_revenue_usd"])
+        if rev is None else impute_revenue(*typed(rev))
+    )
     col, dtype = typed(res.columns["distance_km"])
     cols["distance_km"] = safe_double(col, dtype)
     col, dtype = typed(res.columns["scheduled_departure"])
@@ -129,8 +133,8 @@ def strict_flight_columns(flights: DataFrame) -> DataFrame:
     exact time parse, delay class and revenue tier."""
     found = resolve_staged_flights(flights.columns)
     types = {f.name: f.dataType for f in flights.schema.fields}
-    kept = flights.where(F.col(found["flight_id"]).isNotNull()).fillna(
-        {found["delay_minutes"]: 0, found["passengers_boarded"]: 0}
+    kept = fill_zero_measures(
+        drop_null_ids(flights, found["flight_id"]), found["delay_minutes"], found["passengers_boarded"]
     )
     sched = found["scheduled_departure"]
     ts = strict_timestamp(F.col(sched), types[sched]).alias("dep_timestamp")
