@@ -13,7 +13,7 @@ merges batches in any order and tolerates re-delivered messages.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UPDATE_COLUMNS = ("update_id", "flight_id", "status", "delay_minutes", "source", "event_time", "received_at")
@@ -42,16 +42,15 @@ def latest_status_parts(updates: DataFrame) -> DataFrame:
     """Per flight: the latest message, the latest message with a delay, and the
     distinct message ids seen (as a count).
 
-    The messages are hash-partitioned by flight once; that partitioning
-    satisfies both phases of the distinct count (by flight and message, then
-    by flight), so the aggregation needs one shuffle instead of two. All
-    messages of a flight are few, so no partition is skewed by it.
+    Spark aggregates by (flight, message) first and then by flight, each with
+    a map-side partial step, so neither a flight with very many messages nor
+    a message delivered very many times lands whole in one task.
     """
     latest = message_order(F.col("status").alias("status"))
     with_delay = F.when(
         F.col("delay_minutes").isNotNull(), message_order(F.col("delay_minutes").alias("delay_minutes"))
     )
-    return updates.repartition("flight_id").groupBy("flight_id").agg(
+    return updates.groupBy("flight_id").agg(
         F.max(latest).alias("latest"),
         F.max(with_delay).alias("latest_delay"),
         F.countDistinct("update_id").alias("messages"),
@@ -101,30 +100,43 @@ STATUS_STAGES = {"scheduled": 1, "boarding": 2, "departed": 3, "airborne": 4, "l
 def status_sequence_audit(updates: DataFrame) -> DataFrame:
     """Flights whose staged statuses, in message order, step backwards.
 
-    Messages are de-duplicated by id, ordered per flight like the latest
-    status (event time, NULL first, then receive time, then id), and each
-    staged status is compared with the highest stage seen before it. One row
-    per flight with at least one backward step. A flight has few messages, so
-    the per-flight window never holds a large group.
+    Messages are ordered per flight like the latest status (event time, NULL
+    first, then receive time, then id). A message steps backwards when some
+    earlier message of its flight reached a higher stage. Instead of a
+    per-flight window over raw messages, the earliest message reaching each
+    stage is aggregated per flight (a partially aggregated min) and joined
+    back to the messages; adaptive execution splits the join for a flight
+    with very many messages. One row per flight with at least one backward
+    step.
     """
     stage = F.lit(None).cast("int")
     norm = normalized_status(F.col("status"))
     for name, value in STATUS_STAGES.items():
         stage = F.when(norm == name, F.lit(value)).otherwise(stage)
-    messages = updates.dropDuplicates(["update_id"]).select(
-        "flight_id", "update_id", "event_time", "received_at", stage.alias("stage")
-    ).where(F.col("stage").isNotNull())
-    order = [F.asc_nulls_first("event_time"), F.asc("received_at"), F.asc("update_id")]
-    w = Window.partitionBy("flight_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    marked = messages.select("*", F.max("stage").over(w).alias("_prior_max"))
-    back = F.col("stage") < F.col("_prior_max")
-    return marked.groupBy("flight_id").agg(
+    order = F.struct(
+        F.col("event_time").isNotNull().alias("_has_time"), F.col("event_time").alias("_t"),
+        F.col("received_at").alias("_r"), F.col("update_id").alias("_u"),
+    )
+    messages = (
+        updates.select("flight_id", "update_id", stage.alias("stage"), order.alias("ord"))
+        .where(F.col("stage").isNotNull())
+        .dropDuplicates(["update_id"])
+    )
+    top = max(STATUS_STAGES.values())
+    reached = messages.groupBy("flight_id").agg(
+        *[F.min(F.when(F.col("stage") >= k, F.col("ord"))).alias(f"_first{k}") for k in range(2, top + 1)]
+    )
+    higher_first = F.lit(None)
+    for k in range(top, 1, -1):
+        higher_first = F.when(F.col("stage") == k - 1, F.col(f"_first{k}")).otherwise(higher_first)
+    joined = messages.join(reached, "flight_id")
+    back = F.coalesce(higher_first < F.col("ord"), F.lit(False))
+    return joined.groupBy("flight_id").agg(
         F.count(F.lit(1)).alias("staged_messages"),
         F.sum(back.cast("long")).alias("backward_steps"),
         F.max("stage").alias("highest_stage"),
     ).where(F.col("backward_steps") > 0)
 
-
 # Reference SQL (DuckDB dialect) for the feed queries.
 FLIGHT_STATUS_LATEST_SQL = """
 WITH m AS (SELECT DISTINCT * FROM flight_updates),

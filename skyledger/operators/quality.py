@@ -71,12 +71,11 @@ def flights_exact_dedup(flights: DataFrame) -> DataFrame:
 def flight_id_conflicts(flights: DataFrame) -> DataFrame:
     """Flight ids carried by two or more distinct rows; exact repeats alone don't count.
 
-    Rows are hash-partitioned by flight id once; that partitioning serves both
-    the distinct-row aggregation and the per-id count, so the rows cross the
-    network once. An id is carried by a handful of rows, so no task is skewed.
+    Distinct rows are formed first (shuffled by the whole row, so even an id
+    carried by a large share of rows spreads over many tasks), then counted
+    per id with a map-side partial count.
     """
-    with_id = flights.where(F.col("flight_id").isNotNull()).repartition("flight_id")
-    distinct_rows = flights_exact_dedup(with_id)
+    distinct_rows = flights_exact_dedup(flights.where(F.col("flight_id").isNotNull()))
     return (
         distinct_rows.groupBy("flight_id")
         .agg(F.count(F.lit(1)).alias("versions"), F.sum("copies").alias("total_rows"))

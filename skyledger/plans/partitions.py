@@ -13,23 +13,21 @@ from pyspark.sql import functions as F
 from ..operators.fact import FACT_COLUMNS
 
 PARTITION_COLUMNS = ("flight_year", "flight_month")
-# Tasks (and so files) each month is spread over. A month holds about a
-# twelfth of a year's flights, far too much for one task at scale; a hash
-# salt splits it evenly whatever the skew of other columns.
-FILES_PER_MONTH = 16
+# Upper bound on rows per output file, so no single file grows without limit.
+MAX_ROWS_PER_FILE = 5_000_000
 
 
-def write_fact_by_month(fact: DataFrame, path: str, files_per_month: int = FILES_PER_MONTH) -> None:
+def write_fact_by_month(fact: DataFrame, path: str, max_rows_per_file: int = MAX_ROWS_PER_FILE) -> None:
     """Write the fact as a dataset partitioned by flight_year and flight_month.
 
-    Rows are clustered by (year, month, salt) first, so each month is written
-    by ``files_per_month`` tasks, each producing one file, instead of every
-    input split writing a small file into every month.
+    Each input split writes its own rows into the month folders it touches:
+    no shuffle, so a month holding a large share of all flights is still
+    written by every task that read some of it. Flights arrive roughly in
+    departure order, so a split touches few months and writes few files.
     """
-    salt = F.pmod(F.xxhash64(*fact.columns), F.lit(files_per_month))
     (
-        fact.repartition(*PARTITION_COLUMNS, salt)
-        .write.mode("overwrite")
+        fact.write.mode("overwrite")
+        .option("maxRecordsPerFile", max_rows_per_file)
         .partitionBy(*PARTITION_COLUMNS)
         .parquet(path)
     )
