@@ -67,10 +67,15 @@ def run_adaptive(
     aircraft_parquet: str,
     target: str,
     overrides: dict[str, str] | None = None,
+    flights_schema: str | None = None,
 ) -> DataFrame:
-    """Run the lenient load into ``target``; return (table_name, row_count) per written table."""
+    """Run the lenient load into ``target``; return (table_name, row_count) per written table.
+
+    Flight column types are inferred from the CSV (one extra pass over it)
+    unless ``flights_schema`` declares them.
+    """
     sources = {
-        "raw_flights": scan_csv(spark, flights_csv),
+        "raw_flights": scan_csv(spark, flights_csv, schema=flights_schema),
         "raw_airports": scan_json(spark, airports_json),
         "raw_aircrafts": scan_parquet(spark, aircraft_parquet),
     }

@@ -46,7 +46,9 @@ STAGES = ("extract", "transform", "load")
 
 
 def _mark_done(spark: SparkSession, staging: str, stage: str) -> None:
-    spark.range(1).select(F.lit(stage).alias("stage")).write.mode("overwrite").json(f"{staging}/_stages/{stage}")
+    spark.range(1, numPartitions=1).select(F.lit(stage).alias("stage")).write.mode("overwrite").json(
+        f"{staging}/_stages/{stage}"
+    )
 
 
 def stage_done(spark: SparkSession, staging: str, stage: str) -> bool:
@@ -62,11 +64,15 @@ def _clear_marker(spark: SparkSession, staging: str, stage: str) -> None:
     spark.range(0).select(F.lit(stage).alias("stage")).write.mode("overwrite").json(f"{staging}/_stages/{stage}")
 
 
-def extract_stage(spark: SparkSession, flights_csv: str, airports_json: str, aircraft_parquet: str, staging: str) -> DataFrame:
-    """Stage the three sources unchanged; return their row counts as read back."""
+def extract_stage(spark: SparkSession, flights_csv: str, airports_json: str, aircraft_parquet: str, staging: str,
+                  flights_schema: str | None = None) -> DataFrame:
+    """Stage the three sources unchanged; return their row counts as read back.
+
+    Flight column types are inferred unless ``flights_schema`` declares them.
+    """
     _clear_marker(spark, staging, "extract")
     sources = {
-        "stg_flights": scan_csv(spark, flights_csv),
+        "stg_flights": scan_csv(spark, flights_csv, schema=flights_schema),
         "stg_airports": scan_json(spark, airports_json),
         "stg_aircraft": scan_parquet(spark, aircraft_parquet),
     }
@@ -119,6 +125,7 @@ def run_staged(
     target: str,
     resume: bool = False,
     stop_after: str | None = None,
+    flights_schema: str | None = None,
 ) -> DataFrame | None:
     """Run the three stages in order; return (table_name, row_count) of every written table.
 
@@ -130,7 +137,7 @@ def run_staged(
         if resume and stage_done(spark, staging, stage):
             log.info("stage %s already complete; skipped", stage)
         elif stage == "extract":
-            extract_stage(spark, flights_csv, airports_json, aircraft_parquet, staging)
+            extract_stage(spark, flights_csv, airports_json, aircraft_parquet, staging, flights_schema)
         elif stage == "transform":
             transform_stage(spark, staging)
         else:
