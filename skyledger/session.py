@@ -20,15 +20,17 @@ MAX_BROADCAST_ROWS = 200_000
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting names storage every executor can reach. Where it
-    is unset (a local session in a test), a fresh local folder is created and
-    registered as the checkpoint folder of this session.
+    On a cluster this setting names storage every executor can reach, and it
+    must be set. Only a local-mode session without it (a test on one machine)
+    gets a fresh local folder, registered as its checkpoint folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     current = spark.sparkContext.getCheckpointDir()
     if not root and current:
         root = current
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on storage shared by all executors")
         root = tempfile.mkdtemp(prefix="skyledger-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s", root)
     if not current:
