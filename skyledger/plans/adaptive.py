@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from ..operators.fact import fact_flights
 from ..operators.summaries import airline_summary, airport_summary, route_summary
 from ..profiles import resolve_adaptive_flights
+from ..session import run_concurrently
 from ..sources.io import export_csv, publish_table, row_counts, scan_csv, scan_json, scan_parquet
 
 log = logging.getLogger(__name__)
@@ -32,13 +33,14 @@ PUBLISHED_TABLES = ("fact_flights", "dim_airline", "dim_route", "dim_airport")
 
 
 def land_raw_tables(spark: SparkSession, sources: dict[str, DataFrame], target: str) -> dict[str, DataFrame]:
-    """Replace each raw table with its source as read; return the landed tables."""
-    landed = {}
-    for name, df in sources.items():
+    """Replace each raw table with its source as read (all three written side by side);
+    return the landed tables."""
+    def land(name, df):
         path = f"{target}/raw/{name}"
         publish_table(df, name, path)
-        landed[name] = spark.read.parquet(path)
-    return landed
+        return spark.read.parquet(path)
+
+    return run_concurrently({name: (lambda n=name, d=df: land(n, d)) for name, df in sources.items()})
 
 
 def record_fallbacks(spark: SparkSession, messages: list[str], target: str) -> None:
@@ -50,14 +52,16 @@ def record_fallbacks(spark: SparkSession, messages: list[str], target: str) -> N
 
 
 def publish_and_export(spark: SparkSession, tables: dict[str, DataFrame], target: str) -> dict[str, DataFrame]:
-    """Publish each table at ``target/tables/<name>`` and export it as CSV."""
-    out = {}
-    for name, df in tables.items():
+    """Publish each table at ``target/tables/<name>`` and export it as CSV; tables
+    are handled side by side."""
+    def one(name, df):
         path = f"{target}/tables/{name}"
         publish_table(df, name, path)
-        out[name] = spark.read.parquet(path)
-        export_csv(out[name], f"{target}/exports/{name}.csv")
-    return out
+        stored = spark.read.parquet(path)
+        export_csv(stored, f"{target}/exports/{name}.csv")
+        return stored
+
+    return run_concurrently({name: (lambda n=name, d=df: one(n, d)) for name, df in tables.items()})
 
 
 def run_adaptive(

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from ..operators.fact import fact_flights_staged
 from ..operators.summaries import airline_summary_staged, airport_summary_staged, route_summary_staged
 from ..profiles import resolve_staged_flights
+from ..session import run_concurrently
 from ..sources.io import export_csv, publish_table, require_dataset, row_counts, scan_csv, scan_json, scan_parquet
 
 log = logging.getLogger(__name__)
@@ -76,8 +77,9 @@ def extract_stage(spark: SparkSession, flights_csv: str, airports_json: str, air
         "stg_airports": scan_json(spark, airports_json),
         "stg_aircraft": scan_parquet(spark, aircraft_parquet),
     }
-    for name, df in sources.items():
-        df.write.mode("overwrite").parquet(f"{staging}/{name}")
+    run_concurrently({
+        name: (lambda n=name, d=df: d.write.mode("overwrite").parquet(f"{staging}/{n}")) for name, df in sources.items()
+    })
     _mark_done(spark, staging, "extract")
     return row_counts({n: spark.read.parquet(f"{staging}/{n}") for n in STAGED_SOURCES})
 
@@ -95,8 +97,9 @@ def transform_stage(spark: SparkSession, staging: str) -> DataFrame:
         "route_summary": route_summary_staged(stored),
         "airport_summary": airport_summary_staged(stored),
     }
-    for name, df in summaries.items():
-        df.write.mode("overwrite").parquet(f"{staging}/{name}")
+    run_concurrently({
+        name: (lambda n=name, d=df: d.write.mode("overwrite").parquet(f"{staging}/{n}")) for name, df in summaries.items()
+    })
     _mark_done(spark, staging, "transform")
     return row_counts({n: spark.read.parquet(f"{staging}/{n}") for n in TRANSFORM_OUTPUTS})
 
@@ -105,13 +108,16 @@ def load_stage(spark: SparkSession, staging: str, target: str) -> DataFrame:
     """Publish the transform outputs under their table names and export them as CSV."""
     outputs = {n: require_dataset(spark, f"{staging}/{n}", n) for n in TRANSFORM_OUTPUTS}
     _clear_marker(spark, staging, "load")
-    published = {}
-    for name, df in outputs.items():
+    def publish(name, df):
         table = PUBLISHED_NAMES[name]
         path = f"{target}/tables/{table}"
         publish_table(df, table, path)
-        published[table] = spark.read.parquet(path)
-        export_csv(published[table], f"{target}/exports/{table}.csv")
+        stored = spark.read.parquet(path)
+        export_csv(stored, f"{target}/exports/{table}.csv")
+        return stored
+
+    done = run_concurrently({n: (lambda n=n, d=df: publish(n, d)) for n, df in outputs.items()})
+    published = {PUBLISHED_NAMES[n]: df for n, df in done.items()}
     _mark_done(spark, staging, "load")
     return row_counts(published)
 

@@ -5,12 +5,17 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, wait
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
+T = TypeVar("T")
+
 # Largest lookup (in rows) that is broadcast to every task. Airport and carrier
 # lookups are a few thousand rows at most; anything above this is joined by a
 # shuffle instead so a growing lookup can never exhaust executor memory.
@@ -54,3 +59,18 @@ def maybe_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFr
         return F.broadcast(df)
     log.info("lookup above %d rows: joining by shuffle", max_rows)
     return df
+
+
+def run_concurrently(tasks: dict[str, Callable[[], T]]) -> dict[str, T]:
+    """Run independent Spark actions from separate threads and wait for all.
+
+    Spark schedules jobs submitted from different threads of one application
+    side by side, so several small writes share the cluster instead of
+    running one after another. The first failure is raised after all tasks end.
+    """
+    if len(tasks) <= 1:
+        return {name: fn() for name, fn in tasks.items()}
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        wait(futures.values())
+        return {name: f.result() for name, f in futures.items()}
