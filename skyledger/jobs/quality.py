@@ -20,7 +20,8 @@ def flights_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = quarantine_flights(
         spark, read_table(spark, data_dir, "flights"), read_table(spark, data_dir, "airports"), out
     )
-    log.info("quarantine outcome: %s", {r["outcome"]: r["rows"] for r in counts.collect()})
+    if log.isEnabledFor(logging.INFO):
+        log.info("quarantine outcome: %s", {r["outcome"]: r["rows"] for r in counts.collect()})
     return quarantine_table(spark, out)
 
 

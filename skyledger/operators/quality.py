@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.casts import lenient_timestamp, strict_timestamp
-from ..session import maybe_broadcast
+from ..session import fits_broadcast
 from .fact import lenient_timestamp_sql, strict_timestamp_sql
 
 # Quarantine reasons, in the order they are listed on a row.
@@ -29,7 +29,10 @@ FLEET_ISSUES = ("repeated_registration", "missing_operator", "unknown_status", "
 
 
 def _known_codes(airports: DataFrame, key: str = "iata_code") -> DataFrame:
-    return maybe_broadcast(airports.select(F.col(key).alias("_code")).distinct())
+    """Distinct airport codes, broadcast when the airport list itself passes the
+    size check (the distinct codes are never more than its rows)."""
+    codes = airports.select(F.col(key).alias("_code")).distinct()
+    return F.broadcast(codes) if fits_broadcast(airports) else codes
 
 
 def quarantine_reasons(flights: DataFrame, airports: DataFrame) -> DataFrame:
