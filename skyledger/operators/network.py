@@ -154,3 +154,41 @@ def min_legs_from_hub(flights: DataFrame) -> DataFrame:
             break
         reached = _checkpoint(reached.unionByName(frontier))
     return reached
+
+
+# Reference SQL (DuckDB dialect): reachability closures by recursive CTE.
+AIRPORT_COMPONENTS_SQL = """
+WITH RECURSIVE nodes AS (
+    SELECT departure_airport AS n FROM flights WHERE departure_airport IS NOT NULL
+    UNION SELECT arrival_airport FROM flights WHERE arrival_airport IS NOT NULL
+),
+und AS (
+    SELECT DISTINCT departure_airport AS s, arrival_airport AS d FROM flights
+    WHERE departure_airport IS NOT NULL AND arrival_airport IS NOT NULL
+    UNION SELECT DISTINCT arrival_airport, departure_airport FROM flights
+    WHERE departure_airport IS NOT NULL AND arrival_airport IS NOT NULL
+),
+reach(a, b) AS (
+    SELECT n, n FROM nodes
+    UNION SELECT r.a, u.d FROM reach r JOIN und u ON u.s = r.b
+)
+SELECT a AS airport, min(b) AS component, count(*) AS component_size FROM reach GROUP BY a
+"""
+
+MIN_LEGS_FROM_HUB_SQL = """
+WITH RECURSIVE hub AS (
+    SELECT departure_airport AS airport FROM flights WHERE departure_airport IS NOT NULL
+    GROUP BY departure_airport ORDER BY count(*) DESC, departure_airport LIMIT 1
+),
+edges AS (
+    SELECT DISTINCT departure_airport AS s, arrival_airport AS d FROM flights
+    WHERE departure_airport IS NOT NULL AND arrival_airport IS NOT NULL
+),
+bound AS (SELECT count(DISTINCT s) + 1 AS n FROM edges),
+walk(airport, legs) AS (
+    SELECT airport, 0 FROM hub
+    UNION SELECT e.d, w.legs + 1 FROM walk w JOIN edges e ON e.s = w.airport
+    WHERE w.legs < (SELECT n FROM bound)
+)
+SELECT airport, CAST(min(legs) AS INTEGER) AS legs FROM walk GROUP BY airport
+"""

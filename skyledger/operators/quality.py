@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.casts import lenient_timestamp, strict_timestamp
 from ..session import fits_broadcast
+from ..sources.schemas import SOURCE_COLUMNS
 from .fact import lenient_timestamp_sql, strict_timestamp_sql
 
 # Quarantine reasons, in the order they are listed on a row.
@@ -274,3 +275,15 @@ SELECT issue, registration, CAST(rows AS BIGINT) AS rows FROM (
     UNION ALL SELECT 'age_mismatch', registration, mismatch FROM r
 ) WHERE rows > 0
 """
+
+
+def _column_profile_sql(columns: dict[str, tuple[str, ...]]) -> str:
+    parts = [
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS row_count, "
+        f'count(*) - count("{c}") AS null_count, count(DISTINCT "{c}") AS distinct_count FROM {t}'
+        for t, cols in columns.items() for c in cols
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+COLUMN_NULL_PROFILE_SQL = _column_profile_sql(SOURCE_COLUMNS)

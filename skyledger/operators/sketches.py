@@ -73,3 +73,11 @@ def stratified_flight_sample(
     needed. The same seed over the same input files returns the same rows.
     """
     return flights.where(F.col("airline_code").isNotNull()).sample(withReplacement=False, fraction=fraction, seed=seed)
+
+
+# Reference SQL (DuckDB dialect): the exact heavy-hitter routes.
+HEAVY_HITTER_ROUTES_SQL = """
+SELECT departure_airport, arrival_airport, count(*) AS flights_estimate
+FROM flights WHERE departure_airport IS NOT NULL AND arrival_airport IS NOT NULL
+GROUP BY ALL HAVING count(*) >= 0.003 * (SELECT count(*) FROM flights)
+"""

@@ -176,3 +176,14 @@ def test_min_legs_match_bfs(spark, name):
                 q.append(u)
     got = {r["airport"]: r["legs"] for r in fj.min_legs_from_hub(spark, d).collect()}
     assert got == dist
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_network_and_heavy_hitters_match_reference_sql(spark, name):
+    from skyledger.operators import network, sketches
+
+    d = folder(name)
+    con = duck(d)
+    assert_same_rows(fj.airport_components(spark, d), con, network.AIRPORT_COMPONENTS_SQL)
+    assert_same_rows(fj.min_legs_from_hub(spark, d), con, network.MIN_LEGS_FROM_HUB_SQL)
+    assert_same_rows(fj.heavy_hitter_routes(spark, d), con, sketches.HEAVY_HITTER_ROUTES_SQL)

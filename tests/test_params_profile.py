@@ -75,3 +75,11 @@ def test_carrier_report_sections(spark):
     assert kpis["total_flights"] == want
     shares = [r["value"] for r in rows if r["section"] == "delay_share" and r["metric"] == "share"]
     assert sum(shares) == pytest.approx(1.0)
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_column_profile_matches_reference_sql(spark, name):
+    from skyledger.operators import quality
+
+    d = data(name)
+    assert_same_rows(qj.column_null_profile(spark, d), duck(d), quality.COLUMN_NULL_PROFILE_SQL)
