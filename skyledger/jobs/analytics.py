@@ -82,3 +82,7 @@ def cause_share_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def carrier_hub_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.carrier_hub_concentration(read_table(spark, data_dir, "flights"))
+
+
+def route_punctuality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.route_punctuality_trend(fact_flights(spark, data_dir))

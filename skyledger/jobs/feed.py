@@ -51,3 +51,7 @@ def min_legs_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_sequence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.status_sequence_audit(read_table(spark, data_dir, "flight_updates"))
+
+
+def feed_source_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.feed_source_latency(read_table(spark, data_dir, "flight_updates"))

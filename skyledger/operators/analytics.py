@@ -341,6 +341,33 @@ def carrier_hub_concentration(flights: DataFrame) -> DataFrame:
     )
 
 
+# A route "worsened" when its on-time rate fell by at least this much from the month before.
+WORSENED_DROP = 0.10
+
+
+def route_punctuality_trend(fact: DataFrame, drop: float = WORSENED_DROP) -> DataFrame:
+    """On-time rate per route and month, its change from the previous calendar
+    month, and a flag when it fell by at least ``drop``.
+
+    The lag runs over route-month aggregates (at most a dozen rows per route
+    and year), never over raw flights.
+    """
+    monthly = (
+        fact.where(F.col("departure_airport").isNotNull() & F.col("arrival_airport").isNotNull()
+                   & F.col("dep_timestamp").isNotNull())
+        .groupBy("departure_airport", "arrival_airport", "flight_year", "flight_month")
+        .agg(F.count(F.lit(1)).alias("flights"),
+             F.avg((F.col("delay_category") == ON_TIME).cast("double")).alias("on_time_rate"))
+        .withColumn("_t", F.col("flight_year") * 12 + F.col("flight_month"))
+    )
+    w = Window.partitionBy("departure_airport", "arrival_airport").orderBy("_t")
+    prev_t, prev_rate = F.lag("_t").over(w), F.lag("on_time_rate").over(w)
+    change = F.when(F.col("_t") - prev_t == 1, F.col("on_time_rate") - prev_rate)
+    out = monthly.select("departure_airport", "arrival_airport", "flight_year", "flight_month", "flights",
+                         "on_time_rate", change.alias("change"))
+    return out.withColumn("worsened", F.coalesce(F.col("change") <= -F.lit(drop), F.lit(False)))
+
+
 # Reference SQL (DuckDB dialect) for the analytics queries.
 MONTHLY_CARRIER_PERFORMANCE_SQL = f"""
 WITH fact AS ({FACT_FLIGHTS_SQL})
@@ -531,3 +558,17 @@ SELECT airline_code, CAST(sum(n) AS BIGINT) AS flights, max(departure_airport) F
        sum(n) FILTER (WHERE r = 1) / sum(n) AS top_share, sum(n) FILTER (WHERE r <= 3) / sum(n) AS top3_share
 FROM r GROUP BY airline_code
 """
+
+ROUTE_PUNCTUALITY_TREND_SQL = f"""
+WITH fact AS ({FACT_FLIGHTS_SQL}),
+m AS (SELECT departure_airport, arrival_airport, flight_year, flight_month, count(*) AS flights,
+             avg(CASE WHEN delay_category = 'On-Time' THEN 1.0 ELSE 0.0 END) AS on_time_rate,
+             flight_year * 12 + flight_month AS t
+      FROM fact WHERE departure_airport IS NOT NULL AND arrival_airport IS NOT NULL AND dep_timestamp IS NOT NULL
+      GROUP BY departure_airport, arrival_airport, flight_year, flight_month),
+c AS (SELECT m.*, CASE WHEN t - lag(t) OVER w = 1 THEN on_time_rate - lag(on_time_rate) OVER w END AS change
+      FROM m WINDOW w AS (PARTITION BY departure_airport, arrival_airport ORDER BY t))
+SELECT departure_airport, arrival_airport, flight_year, flight_month, flights, on_time_rate, change,
+       coalesce(change <= -0.1, false) AS worsened
+FROM c
+"""

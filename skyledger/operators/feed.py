@@ -13,7 +13,7 @@ merges batches in any order and tolerates re-delivered messages.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 UPDATE_COLUMNS = ("update_id", "flight_id", "status", "delay_minutes", "source", "event_time", "received_at")
@@ -137,6 +137,32 @@ def status_sequence_audit(updates: DataFrame) -> DataFrame:
         F.max("stage").alias("highest_stage"),
     ).where(F.col("backward_steps") > 0)
 
+def feed_source_latency(updates: DataFrame) -> DataFrame:
+    """Per feed source and receive day: messages with an event time, and the
+    exact median and 95th percentile (nearest rank) of the receive delay in
+    whole seconds (floor of received_at minus event_time; negative under
+    clock skew).
+
+    Delays are first counted per (source, day, second); a running sum over
+    that histogram locates the ranks, so no group's values are ever gathered.
+    """
+    messages = updates.where(F.col("event_time").isNotNull()).dropDuplicates(["update_id"])
+    delay_s = F.floor(
+        (F.unix_micros(F.col("received_at").cast("timestamp")) - F.unix_micros(F.col("event_time").cast("timestamp")))
+        / F.lit(1_000_000)
+    ).cast("long")
+    hist = messages.groupBy(
+        "source", F.to_date("received_at").alias("received_date"), delay_s.alias("delay_s")
+    ).agg(F.count(F.lit(1)).alias("n"))
+    w_cum = Window.partitionBy("source", "received_date").orderBy("delay_s").rowsBetween(Window.unboundedPreceding, 0)
+    w_all = Window.partitionBy("source", "received_date")
+    cum = hist.select("*", F.sum("n").over(w_cum).alias("cum"), F.sum("n").over(w_all).alias("total"))
+    return cum.groupBy("source", "received_date").agg(
+        F.first("total").cast("bigint").alias("messages"),
+        F.min(F.when(F.col("cum") * 100 >= F.col("total") * 50, F.col("delay_s"))).alias("p50_delay_s"),
+        F.min(F.when(F.col("cum") * 100 >= F.col("total") * 95, F.col("delay_s"))).alias("p95_delay_s"),
+    )
+
 # Reference SQL (DuckDB dialect) for the feed queries.
 FLIGHT_STATUS_LATEST_SQL = """
 WITH m AS (SELECT DISTINCT * FROM flight_updates),
@@ -185,3 +211,15 @@ SELECT flight_id, count(*) AS staged_messages, count(*) FILTER (WHERE stage < pr
        max(stage) AS highest_stage
 FROM s GROUP BY flight_id HAVING count(*) FILTER (WHERE stage < prior_max) > 0
 """
+
+FEED_SOURCE_LATENCY_SQL = """
+WITH m AS (SELECT DISTINCT update_id, source, event_time, received_at FROM flight_updates WHERE event_time IS NOT NULL),
+d AS (SELECT source, CAST(received_at AS DATE) AS received_date,
+             CAST(floor((epoch_us(received_at) - epoch_us(event_time)) / 1000000.0) AS BIGINT) AS delay_s FROM m),
+r AS (SELECT *, row_number() OVER (PARTITION BY source, received_date ORDER BY delay_s) AS rn,
+             count(*) OVER (PARTITION BY source, received_date) AS n FROM d)
+SELECT source, received_date, max(n) AS messages,
+       min(delay_s) FILTER (WHERE rn * 100 >= n * 50) AS p50_delay_s,
+       min(delay_s) FILTER (WHERE rn * 100 >= n * 95) AS p95_delay_s
+FROM r GROUP BY source, received_date
+"""

@@ -17,6 +17,8 @@ CASES = [
     (aj.cause_share_monthly, analytics.CAUSE_SHARE_MONTHLY_SQL),
     (aj.carrier_hub_concentration, analytics.CARRIER_HUB_CONCENTRATION_SQL),
     (fj.status_sequence_audit, feed.STATUS_SEQUENCE_AUDIT_SQL),
+    (aj.route_punctuality_trend, analytics.ROUTE_PUNCTUALITY_TREND_SQL),
+    (fj.feed_source_latency, feed.FEED_SOURCE_LATENCY_SQL),
 ]
 
 
