@@ -55,3 +55,7 @@ def status_sequence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_source_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.feed_source_latency(read_table(spark, data_dir, "flight_updates"))
+
+
+def disruption_by_airport(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.disruption_by_airport(fact_flights(spark, data_dir), read_table(spark, data_dir, "flight_updates"))

@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .fact import FACT_FLIGHTS_SQL
+
 UPDATE_COLUMNS = ("update_id", "flight_id", "status", "delay_minutes", "source", "event_time", "received_at")
 
 # A message counts as late when received more than this many hours after its event.
@@ -163,6 +165,33 @@ def feed_source_latency(updates: DataFrame) -> DataFrame:
         F.min(F.when(F.col("cum") * 100 >= F.col("total") * 95, F.col("delay_s"))).alias("p95_delay_s"),
     )
 
+def disruption_by_airport(fact: DataFrame, updates: DataFrame) -> DataFrame:
+    """Per departure airport and month: flights, flights with a status, and the
+    shares whose latest status is cancelled or diverted.
+
+    The latest status is one row per flight id, so the left join adds no
+    rows; adaptive execution splits it if one id carries many fact rows.
+    """
+    latest = flight_status_latest(updates).select(F.col("flight_id").alias("_fid"), F.col("status").alias("_status"))
+    rows = fact.where(
+        F.col("flight_id").isNotNull() & F.col("departure_airport").isNotNull() & F.col("dep_timestamp").isNotNull()
+    )
+    joined = rows.join(latest, rows["flight_id"] == latest["_fid"], "left")
+    status = F.col("_status")
+    out = joined.groupBy("departure_airport", "flight_year", "flight_month").agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.count("_fid").alias("with_status"),
+        F.sum((status == "cancelled").cast("long")).alias("cancelled"),
+        F.sum((status == "diverted").cast("long")).alias("diverted"),
+    )
+    return out.select(
+        "*",
+        (F.coalesce(F.col("cancelled"), F.lit(0)) / F.col("flights")).alias("cancel_share"),
+        (F.coalesce(F.col("diverted"), F.lit(0)) / F.col("flights")).alias("divert_share"),
+    ).select("departure_airport", "flight_year", "flight_month", "flights", "with_status",
+             F.coalesce("cancelled", F.lit(0)).alias("cancelled"), F.coalesce("diverted", F.lit(0)).alias("diverted"),
+             "cancel_share", "divert_share")
+
 # Reference SQL (DuckDB dialect) for the feed queries.
 FLIGHT_STATUS_LATEST_SQL = """
 WITH m AS (SELECT DISTINCT * FROM flight_updates),
@@ -223,3 +252,16 @@ SELECT source, received_date, max(n) AS messages,
        min(delay_s) FILTER (WHERE rn * 100 >= n * 95) AS p95_delay_s
 FROM r GROUP BY source, received_date
 """
+
+DISRUPTION_BY_AIRPORT_SQL = f"""
+WITH s AS ({FLIGHT_STATUS_LATEST_SQL}),
+fact AS ({FACT_FLIGHTS_SQL}),
+j AS (SELECT f.departure_airport, f.flight_year, f.flight_month, s.flight_id AS sid, s.status
+      FROM fact f LEFT JOIN s ON f.flight_id = s.flight_id
+      WHERE f.flight_id IS NOT NULL AND f.departure_airport IS NOT NULL AND f.dep_timestamp IS NOT NULL)
+SELECT departure_airport, flight_year, flight_month, count(*) AS flights, count(sid) AS with_status,
+       count(*) FILTER (WHERE status = 'cancelled') AS cancelled, count(*) FILTER (WHERE status = 'diverted') AS diverted,
+       count(*) FILTER (WHERE status = 'cancelled') / count(*) AS cancel_share,
+       count(*) FILTER (WHERE status = 'diverted') / count(*) AS divert_share
+FROM j GROUP BY ALL
+"""

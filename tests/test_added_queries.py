@@ -19,6 +19,7 @@ CASES = [
     (fj.status_sequence_audit, feed.STATUS_SEQUENCE_AUDIT_SQL),
     (aj.route_punctuality_trend, analytics.ROUTE_PUNCTUALITY_TREND_SQL),
     (fj.feed_source_latency, feed.FEED_SOURCE_LATENCY_SQL),
+    (fj.disruption_by_airport, feed.DISRUPTION_BY_AIRPORT_SQL),
 ]
 
 
