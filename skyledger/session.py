@@ -53,14 +53,6 @@ def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def maybe_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast hint for a lookup whose row count is checked to be small."""
-    if fits_broadcast(df, max_rows):
-        return F.broadcast(df)
-    log.info("lookup above %d rows: joining by shuffle", max_rows)
-    return df
-
-
 def run_concurrently(tasks: dict[str, Callable[[], T]]) -> dict[str, T]:
     """Run independent Spark actions from separate threads and wait for all.
 
