@@ -10,7 +10,6 @@ from concurrent.futures import ThreadPoolExecutor, wait
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
