@@ -128,28 +128,29 @@ def departure_time_audit(flights: DataFrame) -> DataFrame:
 def column_profile(df: DataFrame, table_name: str) -> DataFrame:
     """Rows, NULLs and exact distinct non-NULL values of every column of one table.
 
-    One aggregation pass; Spark evaluates the distinct counts with an Expand
-    and two partial aggregations, so no value list is ever gathered.
+    One small aggregation per column, all in one job: each reads only its own
+    column from the columnar source and de-duplicates values with a map-side
+    partial step before they are shuffled, so a value repeated on many rows
+    costs one partial row per task. (A single aggregation with several
+    distinct counts would expand every row once per column instead.)
     """
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, name in enumerate(df.columns):
+    parts = []
+    for name in df.columns:
         c = F.col(f"`{name}`")
-        aggs.append(F.count(c).alias(f"_n{i}"))
-        aggs.append(F.countDistinct(c).alias(f"_d{i}"))
-    wide = df.agg(*aggs)
-    entries = F.array(
-        *[
-            F.struct(
-                F.lit(name).alias("column_name"),
-                (F.col("_rows") - F.col(f"_n{i}")).alias("null_count"),
-                F.col(f"_d{i}").cast("bigint").alias("distinct_count"),
+        parts.append(
+            df.agg(
+                F.count(F.lit(1)).alias("row_count"),
+                (F.count(F.lit(1)) - F.count(c)).alias("null_count"),
+                F.countDistinct(c).cast("bigint").alias("distinct_count"),
+            ).select(
+                F.lit(table_name).alias("table_name"), F.lit(name).alias("column_name"),
+                "row_count", "null_count", "distinct_count",
             )
-            for i, name in enumerate(df.columns)
-        ]
-    )
-    return wide.select(
-        F.lit(table_name).alias("table_name"), F.col("_rows").alias("row_count"), F.inline(entries)
-    ).select("table_name", "column_name", "row_count", "null_count", "distinct_count")
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def column_null_profile(tables: dict[str, DataFrame]) -> DataFrame:
