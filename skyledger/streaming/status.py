@@ -88,8 +88,10 @@ def run_status_latest(
 def status_counts_hourly_stream(updates: DataFrame) -> DataFrame:
     """Update-mode counts of distinct messages per event hour and normalized status."""
     messages = distinct_messages(updates).where(F.col("event_time").isNotNull())
+    t = F.col("event_time")
+    hour_start = F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
     return messages.groupBy(
-        F.date_trunc("hour", F.col("event_time")).cast("timestamp_ntz").alias("hour_start"),
+        hour_start.alias("hour_start"),
         normalized_status(F.col("status")).alias("status"),
     ).agg(F.count(F.lit(1)).alias("messages"))
 
