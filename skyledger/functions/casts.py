@@ -103,6 +103,18 @@ def strict_date(c: Column) -> Column:
     return F.when(c.rlike(r"^\d{4}-\d{2}-\d{2}$"), c.try_cast("date"))
 
 
+def utc_instant(c: Column) -> Column:
+    """The instant whose UTC clock reading equals a zone-less timestamp.
+
+    Built from the timestamp's own fields, so the session time zone is never
+    consulted: differences and watermarks over such instants follow the
+    written clock times even across daylight-saving changes.
+    """
+    return F.make_timestamp(
+        F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), F.extract(F.lit("SECOND"), c), F.lit("UTC")
+    )
+
+
 def time_parts(ts: Column) -> dict[str, Column]:
     """Year, month (1-12) and hour (0-23) of a timestamp; NULL stays NULL."""
     return {

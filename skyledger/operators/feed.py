@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.casts import utc_instant
 from .fact import FACT_FLIGHTS_SQL
 
 UPDATE_COLUMNS = ("update_id", "flight_id", "status", "delay_minutes", "source", "event_time", "received_at")
@@ -149,10 +150,8 @@ def feed_source_latency(updates: DataFrame) -> DataFrame:
     that histogram locates the ranks, so no group's values are ever gathered.
     """
     messages = updates.where(F.col("event_time").isNotNull()).dropDuplicates(["update_id"])
-    delay_s = F.floor(
-        (F.unix_micros(F.col("received_at").cast("timestamp")) - F.unix_micros(F.col("event_time").cast("timestamp")))
-        / F.lit(1_000_000)
-    ).cast("long")
+    micros = F.unix_micros(utc_instant(F.col("received_at"))) - F.unix_micros(utc_instant(F.col("event_time")))
+    delay_s = F.floor(micros / F.lit(1_000_000)).cast("long")
     hist = messages.groupBy(
         "source", F.to_date("received_at").alias("received_date"), delay_s.alias("delay_s")
     ).agg(F.count(F.lit(1)).alias("n"))

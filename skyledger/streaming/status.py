@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.casts import utc_instant
 from ..operators.feed import message_order, normalized_status
 from .sinks import ChangelogSink, run_to_completion
 
@@ -35,12 +36,9 @@ def read_updates_stream(spark: SparkSession, source_dir: str, max_files_per_trig
 
 
 def watermark_time(column: str) -> Column:
-    """Session-time instant of a zone-less time, as watermarks require.
-
-    Sessions run with ``spark.sql.session.timeZone=UTC`` so the instant never
-    jumps at daylight-saving changes.
-    """
-    return F.col(column).cast("timestamp")
+    """Instant of a zone-less time (read as UTC), as watermarks require a
+    zone-aware timestamp; independent of the session time zone."""
+    return utc_instant(F.col(column))
 
 
 def distinct_messages(updates: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:

@@ -28,3 +28,19 @@ CASES = [
 def test_matches_reference(spark, folder, job, sql):
     d = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_same_rows(job(spark, d), duck(d), sql)
+
+
+def test_results_do_not_depend_on_session_time_zone(spark):
+    from skyledger.jobs import core
+    from skyledger.operators import fact
+
+    d = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        con = duck(d)
+        assert_same_rows(fj.feed_source_latency(spark, d), con, feed.FEED_SOURCE_LATENCY_SQL)
+        assert_same_rows(core.fact_flights(spark, d), con, fact.FACT_FLIGHTS_SQL)
+        assert_same_rows(aj.rolling_7day_carrier_delay(spark, d), con, analytics.ROLLING_7DAY_CARRIER_DELAY_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
