@@ -59,3 +59,7 @@ def feed_source_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def disruption_by_airport(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.disruption_by_airport(fact_flights(spark, data_dir), read_table(spark, data_dir, "flight_updates"))
+
+
+def carrier_delay_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.carrier_delay_recovery(fact_flights(spark, data_dir), read_table(spark, data_dir, "flight_updates"))

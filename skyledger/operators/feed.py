@@ -191,6 +191,30 @@ def disruption_by_airport(fact: DataFrame, updates: DataFrame) -> DataFrame:
              F.coalesce("cancelled", F.lit(0)).alias("cancelled"), F.coalesce("diverted", F.lit(0)).alias("diverted"),
              "cancel_share", "divert_share")
 
+# Departure delay (minutes) above which a flight counts as late.
+LATE_DEPARTURE_MINUTES = 15
+
+
+def carrier_delay_recovery(fact: DataFrame, updates: DataFrame, late_minutes: int = LATE_DEPARTURE_MINUTES) -> DataFrame:
+    """Per carrier: late flights (delay above ``late_minutes``) that have a feed
+    delay estimate, and the share whose latest estimate is smaller than the
+    recorded departure delay (time made up after departure).
+
+    The latest estimate is one row per flight id, so the join adds no rows.
+    """
+    latest = flight_status_latest(updates).select(
+        F.col("flight_id").alias("_fid"), F.col("latest_delay_minutes").alias("_estimate")
+    ).where(F.col("_estimate").isNotNull())
+    late = fact.where(
+        F.col("airline_code").isNotNull() & F.col("flight_id").isNotNull() & (F.col("delay_minutes") > late_minutes)
+    )
+    joined = late.join(latest, late["flight_id"] == latest["_fid"], "inner")
+    recovered = (F.col("_estimate") < F.col("delay_minutes")).cast("long")
+    return joined.groupBy("airline_code").agg(
+        F.count(F.lit(1)).alias("late_with_estimate"),
+        F.sum(recovered).alias("recovered"),
+    ).select("*", (F.col("recovered") / F.col("late_with_estimate")).alias("recovery_share"))
+
 # Reference SQL (DuckDB dialect) for the feed queries.
 FLIGHT_STATUS_LATEST_SQL = """
 WITH m AS (SELECT DISTINCT * FROM flight_updates),
@@ -264,3 +288,14 @@ SELECT departure_airport, flight_year, flight_month, count(*) AS flights, count(
        count(*) FILTER (WHERE status = 'diverted') / count(*) AS divert_share
 FROM j GROUP BY ALL
 """
+
+CARRIER_DELAY_RECOVERY_SQL = f"""
+WITH s AS ({FLIGHT_STATUS_LATEST_SQL}),
+fact AS ({FACT_FLIGHTS_SQL})
+SELECT f.airline_code, count(*) AS late_with_estimate,
+       count(*) FILTER (WHERE s.latest_delay_minutes < f.delay_minutes) AS recovered,
+       count(*) FILTER (WHERE s.latest_delay_minutes < f.delay_minutes) / count(*) AS recovery_share
+FROM fact f JOIN s ON f.flight_id = s.flight_id
+WHERE f.airline_code IS NOT NULL AND f.delay_minutes > 15 AND s.latest_delay_minutes IS NOT NULL
+GROUP BY f.airline_code
+"""

@@ -20,6 +20,7 @@ CASES = [
     (aj.route_punctuality_trend, analytics.ROUTE_PUNCTUALITY_TREND_SQL),
     (fj.feed_source_latency, feed.FEED_SOURCE_LATENCY_SQL),
     (fj.disruption_by_airport, feed.DISRUPTION_BY_AIRPORT_SQL),
+    (fj.carrier_delay_recovery, feed.CARRIER_DELAY_RECOVERY_SQL),
 ]
 
 
