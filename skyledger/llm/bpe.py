@@ -24,10 +24,12 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.llm.words import text_blocks
+
 #: How a text is split into words before merging.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Words and transitions a task remembers.
-CACHED_WORDS, CACHED_STEPS = 400_000, 1_000_000
+CACHED_WORDS, CACHED_STEPS = 200_000, 500_000
 
 
 def byte_characters() -> dict[str, int]:
@@ -165,7 +167,7 @@ def encode_texts(docs: DataFrame, definition) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = _compiled(definition.value)
-        for batch in batches:
+        for batch in (b for batch in batches for b in text_blocks(batch)):
             tokens = [automaton.encode(text) if text else np.empty(0, np.int32) for text in map(pa.StringScalar.as_py, batch.column("text"))]
             sizes = np.cumsum([0, *map(len, tokens)]).astype(np.int32)
             values = np.concatenate(tokens) if tokens else np.empty(0, np.int32)
