@@ -1,62 +1,70 @@
 """Identify the language of texts by the rank order of their n-grams.
 
-A language's profile lists its most frequent letter n-grams in order. A text's own
-list is compared with each profile: every n-gram counts by how many places it is
-out of place, or by the length of the list if the profile lacks it. The profile
-with the smallest total wins.
+A language's profile lists its most frequent n-grams in order: sequences of one to
+three bytes inside words, the words' edges included. A text's own list is compared
+with each profile: every n-gram counts by how many places it is out of place, or by
+the length of a profile if the profile lacks it. The profile with the smallest total
+wins. N-grams that no profile has would add the same to each total and are left out.
 """
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Length of a profile and of the list of a text.
+from skyledger.llm.words import text_blocks, text_bytes
+
+#: Length of a profile.
 PROFILE_SIZE = 400
 #: Labelled rows of each language that the profiles are learned from, about.
 TRAINING_ROWS = 2_000
 UNKNOWN = "und"
+#: Counts held at a time while texts are compared with profiles.
+TABLE_CELLS = 1_500_000
 
-_WORD = re.compile(r"[^\W\d_]+")
-
-
-@lru_cache(maxsize=100_000)
-def _ngrams(word: str) -> tuple[str, ...]:
-    """All n-grams of one to three characters of a word with its edges marked."""
-    word = f"_{word}_"
-    return (*word[1:-1], *map("".join, zip(word, word[1:])), *map("".join, zip(word, word[1:], word[2:])))
-
+_EDGE = ord("_")
+_LETTER = np.array([chr(b).isalpha() or b > 127 for b in range(256)])
 
-def count_ngrams(text: str) -> Counter[str]:
-    words = Counter(_WORD.findall(text.lower()))
-    once = [w for w, n in words.items() if n == 1]
-    counts = Counter(chain.from_iterable(map(_ngrams, once)))
-    for word, n in words.items():
-        if n > 1:
-            for gram in _ngrams(word):
-                counts[gram] += n
-    return counts
 
+def letter_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """N-grams of all texts and the text of each.
 
-def _count_by_language(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for lang, texts in batch.groupby("lang")["text"]:
-            counts: Counter[str] = Counter()
-            for text in texts:
-                counts.update(count_ngrams(text))
-            if counts:
-                yield pd.DataFrame({"lang": lang, "gram": list(counts), "n": list(counts.values())})
-
-
-def learn_profiles(labelled: DataFrame, rows: int = TRAINING_ROWS, size: int = PROFILE_SIZE) -> dict[str, list[str]]:
+    An n-gram is a number: its length in the top byte, then its bytes. Everything
+    between two words is one edge, and no n-gram reaches over an edge.
+    """
+    data, offsets = text_bytes(pc.binary_join_element_wise(pc.utf8_lower(texts), "", " "))
+    letter = _LETTER[data]
+    if not letter.any():
+        return np.empty(0, np.int32), np.empty(0, np.int32)
+    kept = letter.copy()
+    kept[1:] |= letter[:-1]
+    row = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(offsets))[kept]
+    last = np.where(letter, data, _EDGE)[kept].astype(np.int32)
+    middle = np.append(np.int32(_EDGE), last[:-1])
+    first = np.append(np.int32(_EDGE), middle[:-1])
+    single, triple = last != _EDGE, middle != _EDGE
+    grams = [(1 << 24 | last)[single], 2 << 24 | middle << 8 | last, (3 << 24 | first << 16 | middle << 8 | last)[triple]]
+    return np.concatenate(grams), np.concatenate([row[single], row, row[triple]])
+
+
+def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in (b for batch in batches for b in text_blocks(batch)):
+        grams, row = letter_ngrams(block.column("text"))
+        names = block.column("lang").dictionary_encode()
+        pairs, counts = np.unique(names.indices.to_numpy()[row].astype(np.int64) << 32 | grams, return_counts=True)
+        yield pa.RecordBatch.from_arrays(
+            [names.dictionary.take(pa.array(pairs >> 32)), pa.array((pairs & 0xFFFFFFFF).astype(np.int32)), pa.array(counts)],
+            names=["lang", "gram", "n"],
+        )
+
+
+def learn_profiles(labelled: DataFrame, rows: int = TRAINING_ROWS, size: int = PROFILE_SIZE) -> dict[str, list[int]]:
     """The ``size`` most frequent n-grams of each value of lang, most frequent first.
 
     ``labelled`` needs doc_id, text and lang; rows where text or lang is NULL teach
@@ -69,10 +77,10 @@ def learn_profiles(labelled: DataFrame, rows: int = TRAINING_ROWS, size: int = P
         return {}
     share = F.create_map(*chain.from_iterable((F.lit(k), F.lit(rows / n)) for k, n in sorted(totals.items())))
     chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1e6 < share[F.col("lang")])
-    counts = chosen.select("lang", "text").mapInPandas(_count_by_language, "lang string, gram string, n long")
+    counts = chosen.select("lang", "text").mapInArrow(_count_by_language, "lang string, gram int, n long")
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
     top = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")).withColumn("place", place).where(F.col("place") <= size)
-    profiles: dict[str, list[str]] = {}
+    profiles: dict[str, list[int]] = {}
     for row in sorted(top.collect(), key=lambda r: (r["lang"], r["place"])):
         profiles.setdefault(row["lang"], []).append(row["gram"])
     return profiles
@@ -81,38 +89,55 @@ def learn_profiles(labelled: DataFrame, rows: int = TRAINING_ROWS, size: int = P
 class Profiles:
     """Language profiles as a table of places, one row per language."""
 
-    def __init__(self, profiles: dict[str, list[str]], size: int = PROFILE_SIZE):
+    def __init__(self, profiles: dict[str, list[int]], size: int = PROFILE_SIZE):
         self.languages = sorted(profiles)
-        self.grams = sorted(set(chain.from_iterable(profiles.values())))
+        self.grams = np.array(sorted(set(chain.from_iterable(profiles.values()))), dtype=np.int32)
         self.size = size
-        at = {gram: i for i, gram in enumerate(self.grams)}
-        self.places = np.full((len(self.languages), len(self.grams)), size, dtype=np.int64)
+        self.places = np.full((len(self.languages), len(self.grams)), size, dtype=np.int32)
         for row, lang in enumerate(self.languages):
-            self.places[row, [at[g] for g in profiles[lang]]] = np.arange(len(profiles[lang]))
-
-    def identify(self, text: str | None) -> tuple[str, float]:
-        """Language and score of a text; equally good languages go to the first by name."""
-        counts = count_ngrams(text) if text else None
-        if not counts or not self.languages:
-            return UNKNOWN, 0.0
-        # N-grams of equal frequency share a place, so their order doesn't matter.
-        place, listed, at = {}, 0, 0
-        for n, how_many in sorted(Counter(counts.values()).items(), reverse=True):
-            if at >= self.size:
-                break
-            place[n], at = at, at + how_many
-            listed = at
-        own = np.fromiter((place.get(counts.get(g), -1) for g in self.grams), np.int64, len(self.grams))
-        used = own >= 0
-        distance = np.abs(self.places[:, used] - own[used])
-        distance[self.places[:, used] == self.size] = self.size
-        total = distance.sum(axis=1) + (listed - used.sum()) * self.size
-        best = int(total.argmin())
-        return self.languages[best], float(1 - total[best] / (listed * self.size))
+            self.places[row, np.searchsorted(self.grams, profiles[lang])] = np.arange(len(profiles[lang]))
+
+    def identify(self, texts: pa.Array) -> tuple[list[str], list[float]]:
+        """Language and score of each text; equally good languages go to the first by name."""
+        if len(self.grams) == 0:
+            return [UNKNOWN] * len(texts), [0.0] * len(texts)
+        number = np.full(4 << 24, -1, dtype=np.int32)
+        number[self.grams] = np.arange(len(self.grams))
+        grams, row = letter_ngrams(texts)
+        known = number[grams]
+        row, known = row[known >= 0], known[known >= 0]
+        order = np.argsort(row, kind="stable")
+        row, known = row[order], known[order]
+        languages, scores = [], []
+        step = max(1, TABLE_CELLS // len(self.grams))
+        for start in range(0, len(texts), step):
+            rows = min(step, len(texts) - start)
+            a, b = np.searchsorted(row, [start, start + rows])
+            cells = (row[a:b] - start).astype(np.int64) * len(self.grams) + known[a:b]
+            best, score = self._compare(np.bincount(cells, minlength=rows * len(self.grams)).reshape(rows, -1))
+            languages += best
+            scores += score
+        lettered = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_pylist()
+        return [x if y else UNKNOWN for x, y in zip(languages, lettered)], [x if y else 0.0 for x, y in zip(scores, lettered)]
+
+    def _compare(self, counts: np.ndarray) -> tuple[list[str], list[float]]:
+        # N-grams that are equally frequent in a text share the first of their places.
+        order = np.argsort(-counts.astype(np.int32), axis=1)
+        ranked = np.take_along_axis(counts, order, axis=1)
+        new = np.zeros(counts.shape, dtype=np.int32)
+        new[:, 1:] = np.where(ranked[:, 1:] != ranked[:, :-1], np.arange(1, counts.shape[1], dtype=np.int32), 0)
+        own = np.empty_like(new)
+        np.put_along_axis(own, order, np.maximum.accumulate(new, axis=1), axis=1)
+        listed = (counts > 0) & (own < self.size)
+        totals = np.column_stack(
+            [np.where(listed, np.where(places < self.size, np.abs(own - places), self.size), 0).sum(axis=1) for places in self.places]
+        )
+        score = 1 - totals.min(axis=1) / np.maximum(listed.sum(axis=1) * self.size, 1)
+        return [self.languages[i] for i in totals.argmin(axis=1)], np.where(listed.any(axis=1), score, 0.0).tolist()
 
 
 def identify_language(
-    docs: DataFrame, profiles: dict[str, list[str]], size: int = PROFILE_SIZE, names: tuple[str, str] = ("lang_pred", "score")
+    docs: DataFrame, profiles: dict[str, list[int]], size: int = PROFILE_SIZE, names: tuple[str, str] = ("lang_pred", "score")
 ) -> DataFrame:
     """Add the language and a score (0 to 1, higher is closer) to documents; only text is looked at.
 
@@ -122,14 +147,15 @@ def identify_language(
     """
     model = Profiles(profiles, size)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [model.identify(text) for text in batch["text"]]
-            yield batch.assign(**{names[0]: [f[0] for f in found], names[1]: [f[1] for f in found]})
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (b for batch in batches for b in text_blocks(batch)):
+            languages, scores = model.identify(block.column("text"))
+            added = [pa.array(languages, pa.string()), pa.array(scores, pa.float64())]
+            yield pa.RecordBatch.from_arrays([*block.columns, *added], names=[*block.schema.names, *names])
 
     docs = docs.drop(*names)
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields]
-    return docs.mapInPandas(run, ", ".join([*fields, f"{names[0]} string", f"{names[1]} double"]))
+    return docs.mapInArrow(run, ", ".join([*fields, f"{names[0]} string", f"{names[1]} double"]))
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

@@ -67,15 +67,21 @@ def text_blocks(batch: pa.RecordBatch, text: str = "text") -> Iterator[pa.Record
         yield batch.slice(first, last - first)
 
 
-def hash_words(texts: pa.Array, separators: np.ndarray) -> Words:
-    """One hash for each maximal run of bytes outside ``separators``; NULL has no words."""
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """UTF-8 bytes of all texts in a row, and where each text begins (and the last one ends); NULL is empty."""
     texts = pc.fill_null(texts, "").cast(pa.large_string())
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    size = int(offsets[-1] - offsets[0])
+    if offsets[0] == offsets[-1]:
+        return np.empty(0, np.uint8), np.zeros(len(offsets), np.int64)
+    return np.frombuffer(texts.buffers()[2], dtype=np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def hash_words(texts: pa.Array, separators: np.ndarray) -> Words:
+    """One hash for each maximal run of bytes outside ``separators``; NULL has no words."""
+    data, offsets = text_bytes(texts)
+    size = len(data)
     if size == 0:
         return Words(np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64))
-    data = np.frombuffer(texts.buffers()[2], dtype=np.uint8)[offsets[0] : offsets[-1]]
-    offsets = offsets - offsets[0]
 
     inside = ~separators[data]
     begins = inside.copy()
