@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..operators.analytics import airport_roles_by_day
 from ..operators.fact import FACT_COLUMNS, fact_flights
 from ..sources.schemas import FLIGHTS_SCHEMA
-from .sinks import ChangelogSink, run_to_completion
+from .sinks import CurrentTableSink, run_to_completion
 
 
 def read_flights_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -42,7 +42,7 @@ def run_delay_distribution(
     """Running flight records per delay class; return the current counts."""
     fact = fact_flights(read_flights_stream(spark, source_dir, max_files_per_trigger), airports)
     counts = fact.groupBy(F.col("delay_category").alias("delay_tier")).agg(F.count(F.lit(1)).alias("flight_records"))
-    sink = ChangelogSink(output, ["delay_tier"])
+    sink = CurrentTableSink(output, ["delay_tier"])
     run_to_completion(counts.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
     current = sink.read_current(spark, ["delay_tier", "flight_records"])
     return current.orderBy(F.desc("flight_records"), F.asc("delay_tier"))
@@ -57,7 +57,7 @@ def run_airport_daily_movements(
     counts = airport_roles_by_day(fact).groupBy("airport", "flight_date").agg(
         F.sum("d").cast("bigint").alias("departures"), F.sum("a").cast("bigint").alias("arrivals")
     )
-    sink = ChangelogSink(output, ["airport", "flight_date"])
+    sink = CurrentTableSink(output, ["airport", "flight_date"])
     run_to_completion(counts.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
     current = sink.read_current(spark, ["airport", "flight_date", "departures", "arrivals"])
     return current.select("*", (F.col("departures") + F.col("arrivals")).alias("movements"))

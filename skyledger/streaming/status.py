@@ -1,11 +1,9 @@
 """Streaming views of the flight status feed.
 
-The feed arrives as files in receive-time order. Re-delivered copies of a
-message share its ``update_id`` and follow the original closely, so they are
-dropped with ``dropDuplicatesWithinWatermark`` over a receive-time watermark:
-the de-duplication state only spans ``DEDUP_DELAY`` of receive time. The
-per-flight aggregation keeps no time in its key, so a message is considered
-however late its *event* time is.
+Files may arrive in any order and however late, and no message is left out for it.
+Re-delivered copies share their ``update_id``; the ids seen are kept as state without
+a time limit, so run these streams with the RocksDB state store, which keeps state on
+disk. Only ``late_updates_watermark_stream`` bounds its state and drops late messages.
 """
 
 from __future__ import annotations
@@ -15,14 +13,12 @@ from pyspark.sql import functions as F
 
 from ..functions.casts import utc_instant
 from ..operators.feed import message_order, normalized_status
-from .sinks import ChangelogSink, run_to_completion
+from .sinks import CurrentTableSink, run_to_completion
 
 UPDATES_SCHEMA = (
     "update_id BIGINT, flight_id BIGINT, status STRING, delay_minutes DOUBLE, source STRING, "
     "event_time TIMESTAMP_NTZ, received_at TIMESTAMP_NTZ"
 )
-# Receive-time span within which a re-delivered copy is recognised.
-DEDUP_DELAY = "6 hours"
 # Event-time watermark of the bounded-state hourly counts.
 EVENT_WATERMARK = "2 hours"
 STATUS_COLUMNS = ["flight_id", "status", "status_time", "update_id", "latest_delay_minutes", "messages"]
@@ -41,15 +37,9 @@ def watermark_time(column: str) -> Column:
     return utc_instant(F.col(column))
 
 
-def distinct_messages(updates: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Each message once: copies within ``delay`` of receive time are dropped."""
-    timed = updates.withColumn("_received_wm", watermark_time("received_at"))
-    return timed.withWatermark("_received_wm", delay).dropDuplicatesWithinWatermark(["update_id"])
-
-
 def status_latest_stream(updates: DataFrame) -> DataFrame:
     """Update-mode aggregation: the current status row of every flight touched."""
-    messages = distinct_messages(updates)
+    messages = updates.dropDuplicates(["update_id"])
     with_delay = F.when(
         F.col("delay_minutes").isNotNull(), message_order(F.col("delay_minutes").alias("delay_minutes"))
     )
@@ -75,9 +65,9 @@ def run_status_latest(
 
     Restarting with the same ``checkpoint`` continues after the last
     committed batch; a batch that was running when the query stopped is
-    replayed and rewrites its own changelog folder.
+    replayed.
     """
-    sink = ChangelogSink(output, ["flight_id"])
+    sink = CurrentTableSink(output, ["flight_id"])
     stream = status_latest_stream(read_updates_stream(spark, source_dir, max_files_per_trigger))
     run_to_completion(stream.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
     return sink.read_current(spark, STATUS_COLUMNS)
@@ -85,7 +75,7 @@ def run_status_latest(
 
 def status_counts_hourly_stream(updates: DataFrame) -> DataFrame:
     """Update-mode counts of distinct messages per event hour and normalized status."""
-    messages = distinct_messages(updates).where(F.col("event_time").isNotNull())
+    messages = updates.dropDuplicates(["update_id"]).where(F.col("event_time").isNotNull())
     t = F.col("event_time")
     hour_start = F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
     return messages.groupBy(
@@ -97,7 +87,7 @@ def status_counts_hourly_stream(updates: DataFrame) -> DataFrame:
 def run_status_counts_hourly(
     spark: SparkSession, source_dir: str, output: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    sink = ChangelogSink(output, ["hour_start", "status"])
+    sink = CurrentTableSink(output, ["hour_start", "status"])
     stream = status_counts_hourly_stream(read_updates_stream(spark, source_dir, max_files_per_trigger))
     run_to_completion(stream.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
     return sink.read_current(spark, ["hour_start", "status", "messages"])
@@ -119,7 +109,10 @@ def late_updates_watermark_stream(updates: DataFrame, watermark: str = EVENT_WAT
     counts = messages.groupBy(
         F.window("_event_wm", "1 hour").alias("w"), normalized_status(F.col("status")).alias("status")
     ).agg(F.count(F.lit(1)).alias("messages"))
-    return counts.select(F.col("w.start").cast("timestamp_ntz").alias("hour_start"), "status", "messages")
+    # Counted from the epoch, so the session time zone plays no part.
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    hour_start = F.timestamp_add("SECOND", F.unix_seconds("w.start"), epoch)
+    return counts.select(hour_start.alias("hour_start"), "status", "messages")
 
 
 def run_late_updates_watermark(
