@@ -13,14 +13,17 @@ run alone, in a new session, or be resumed after a stop:
 * load      - publish the four datasets as ``fact_flights``, ``dim_airline``,
               ``dim_route``, ``dim_airport`` and export each as header CSV.
 
-Every stage writes a completion marker (``_stages/<stage>``) after its
-outputs; a resumed run skips stages whose marker exists. No stage overwrites
+Every stage writes a completion marker (``_stages/<stage>``) after its outputs; a
+resumed run skips stages whose marker exists. A stage that starts anew clears the
+markers of the stages after it. The marker of the load lies in its target and names
+the transform run it published, so it never stands for other data or another target. No stage overwrites
 a dataset it reads.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -46,23 +49,31 @@ PUBLISHED_NAMES = {
 STAGES = ("extract", "transform", "load")
 
 
-def _mark_done(spark: SparkSession, staging: str, stage: str) -> None:
-    spark.range(1, numPartitions=1).select(F.lit(stage).alias("stage")).write.mode("overwrite").json(
-        f"{staging}/_stages/{stage}"
-    )
+def _mark_done(spark: SparkSession, folder: str, stage: str, run: str) -> None:
+    spark.range(1, numPartitions=1).select(F.lit(run).alias("run")).write.mode("overwrite").json(f"{folder}/_stages/{stage}")
 
 
-def stage_done(spark: SparkSession, staging: str, stage: str) -> bool:
-    """True when ``stage`` completed into ``staging``."""
+def _clear_markers(spark: SparkSession, folder: str, *stages: str) -> None:
+    # An empty marker dataset means "not complete": overwrite it before rewriting outputs.
+    for stage in stages:
+        spark.range(0).select(F.lit("").alias("run")).write.mode("overwrite").json(f"{folder}/_stages/{stage}")
+
+
+def completed_run(spark: SparkSession, folder: str, stage: str) -> str | None:
+    """Id of the run in which ``stage`` completed into ``folder``, or None."""
     try:
-        return spark.read.json(f"{staging}/_stages/{stage}").limit(1).count() == 1
+        found = spark.read.schema("run string").json(f"{folder}/_stages/{stage}").first()
     except AnalysisException:
-        return False
+        return None
+    return found["run"] if found else None
 
 
-def _clear_marker(spark: SparkSession, staging: str, stage: str) -> None:
-    # An empty marker dataset means "not complete": overwrite it before rewriting outputs.
-    spark.range(0).select(F.lit(stage).alias("stage")).write.mode("overwrite").json(f"{staging}/_stages/{stage}")
+def stage_done(spark: SparkSession, staging: str, stage: str, target: str) -> bool:
+    """True when ``stage`` is complete; loading counts for one target and the data transformed last."""
+    if stage != "load":
+        return completed_run(spark, staging, stage) is not None
+    transformed = completed_run(spark, staging, "transform")
+    return transformed is not None and completed_run(spark, target, "load") == transformed
 
 
 def extract_stage(spark: SparkSession, flights_csv: str, airports_json: str, aircraft_parquet: str, staging: str,
@@ -71,7 +82,7 @@ def extract_stage(spark: SparkSession, flights_csv: str, airports_json: str, air
 
     Flight column types are inferred unless ``flights_schema`` declares them.
     """
-    _clear_marker(spark, staging, "extract")
+    _clear_markers(spark, staging, "extract", "transform")
     sources = {
         "stg_flights": scan_csv(spark, flights_csv, schema=flights_schema),
         "stg_airports": scan_json(spark, airports_json),
@@ -80,7 +91,7 @@ def extract_stage(spark: SparkSession, flights_csv: str, airports_json: str, air
     run_concurrently({
         name: (lambda n=name, d=df: d.write.mode("overwrite").parquet(f"{staging}/{n}")) for name, df in sources.items()
     })
-    _mark_done(spark, staging, "extract")
+    _mark_done(spark, staging, "extract", uuid.uuid4().hex)
     return row_counts({n: spark.read.parquet(f"{staging}/{n}") for n in STAGED_SOURCES})
 
 
@@ -88,7 +99,7 @@ def transform_stage(spark: SparkSession, staging: str) -> DataFrame:
     """Build and write the strict fact and summaries; return their row counts."""
     staged = {n: require_dataset(spark, f"{staging}/{n}", n) for n in STAGED_SOURCES}
     found = resolve_staged_flights(staged["stg_flights"].columns)
-    _clear_marker(spark, staging, "transform")
+    _clear_markers(spark, staging, "transform")
     fact = fact_flights_staged(staged["stg_flights"], staged["stg_airports"])
     fact.write.mode("overwrite").parquet(f"{staging}/fact_flights")
     stored = spark.read.parquet(f"{staging}/fact_flights")
@@ -100,14 +111,16 @@ def transform_stage(spark: SparkSession, staging: str) -> DataFrame:
     run_concurrently({
         name: (lambda n=name, d=df: d.write.mode("overwrite").parquet(f"{staging}/{n}")) for name, df in summaries.items()
     })
-    _mark_done(spark, staging, "transform")
+    _mark_done(spark, staging, "transform", uuid.uuid4().hex)
     return row_counts({n: spark.read.parquet(f"{staging}/{n}") for n in TRANSFORM_OUTPUTS})
 
 
 def load_stage(spark: SparkSession, staging: str, target: str) -> DataFrame:
     """Publish the transform outputs under their table names and export them as CSV."""
     outputs = {n: require_dataset(spark, f"{staging}/{n}", n) for n in TRANSFORM_OUTPUTS}
-    _clear_marker(spark, staging, "load")
+    run = completed_run(spark, staging, "transform") or uuid.uuid4().hex
+    _clear_markers(spark, target, "load")
+
     def publish(name, df):
         table = PUBLISHED_NAMES[name]
         path = f"{target}/tables/{table}"
@@ -118,7 +131,7 @@ def load_stage(spark: SparkSession, staging: str, target: str) -> DataFrame:
 
     done = run_concurrently({n: (lambda n=n, d=df: publish(n, d)) for n, df in outputs.items()})
     published = {PUBLISHED_NAMES[n]: df for n, df in done.items()}
-    _mark_done(spark, staging, "load")
+    _mark_done(spark, target, "load", run)
     return row_counts(published)
 
 
@@ -140,7 +153,7 @@ def run_staged(
     ``stop_after`` ends the run after the named stage (returns None).
     """
     for stage in STAGES:
-        if resume and stage_done(spark, staging, stage):
+        if resume and stage_done(spark, staging, stage, target):
             log.info("stage %s already complete; skipped", stage)
         elif stage == "extract":
             extract_stage(spark, flights_csv, airports_json, aircraft_parquet, staging, flights_schema)
