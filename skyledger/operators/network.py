@@ -10,6 +10,8 @@ iterations.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +20,8 @@ from ..session import checkpoint_root
 # PageRank damping factor and stopping rule.
 DAMPING = 0.85
 PAGERANK_TOLERANCE = 1e-9
-PAGERANK_MAX_ITERATIONS = 300
-# Bound on label-propagation and breadth-first rounds (the network diameter is far smaller).
-MAX_ROUNDS = 10_000
+# Iterations between checkpoints, after which the change is looked at.
+PAGERANK_STEPS = 10
 
 
 def _both_known(flights: DataFrame) -> DataFrame:
@@ -52,13 +53,13 @@ def airport_components(flights: DataFrame) -> DataFrame:
 
     Minimum-label propagation over undirected edges: every round each node
     takes the smallest label among itself and its neighbours; rounds stop
-    when no label changes (after at most the network's diameter).
+    when no label changes.
     """
     e = weighted_edges(flights).select("src", "dst")
     undirected = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     undirected = _checkpoint(undirected.where(F.col("src") != F.col("dst")).distinct())
     labels = _checkpoint(airport_nodes(flights).select("airport", F.col("airport").alias("component")))
-    for _ in range(MAX_ROUNDS):
+    while True:
         offers = undirected.join(labels, undirected["src"] == labels["airport"]).select(
             F.col("dst").alias("airport"), F.col("component").alias("offer")
         )
@@ -81,43 +82,38 @@ def airport_pagerank(flights: DataFrame, damping: float = DAMPING, tol: float =
 
     r(v) = (1 - d)/N + d * (sum over a with W(a) > 0 of r(a) w(a, v) / W(a)
                             + sum over a with W(a) = 0 of r(a) / N).
-    Power iteration from the uniform vector until the L1 change falls below
-    ``tol``.
+    Power iteration from the uniform vector until the ranks change by less than
+    ``tol`` in sum. Airports without departures hand their rank to all others
+    alike, which only scales the ranks; so they are left out of the iteration and
+    the ranks are scaled to sum to 1 at the end.
     """
     nodes = _checkpoint(airport_nodes(flights))
     e = weighted_edges(flights).where(F.col("src") != F.col("dst"))
     out_w = e.groupBy("src").agg(F.sum("w").alias("out_weight"))
     trans = _checkpoint(e.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_weight")).alias("p")))
-    n = nodes.agg(F.count(F.lit(1)).cast("double")).scalar()
-    has_out = out_w.select(F.col("src").alias("airport"), F.lit(True).alias("_has_out"))
-    ranks = _checkpoint(
-        nodes.join(has_out, "airport", "left").select(
-            "airport", F.coalesce("_has_out", F.lit(False)).alias("_has_out"), (F.lit(1.0) / n).alias("rank")
-        )
-    )
+    base = (1 - damping) / max(nodes.count(), 1)
 
-    def step(r: DataFrame) -> DataFrame:
-        dangling = r.where(~F.col("_has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
+    def step(ranks: DataFrame) -> DataFrame:
         contrib = (
-            trans.join(r.select(F.col("airport").alias("src"), "rank"), "src")
+            trans.join(ranks.select(F.col("airport").alias("src"), "rank"), "src")
             .groupBy(F.col("dst").alias("airport"))
             .agg(F.sum(F.col("rank") * F.col("p")).alias("_in"))
         )
-        teleport = F.lit(1.0 - damping) / n
-        return r.select("airport", "_has_out", F.col("rank").alias("_old")).join(contrib, "airport", "left").select(
-            "airport", "_has_out", "_old",
-            (teleport + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + dangling / n)).alias("rank"),
-        )
-
-    # Each iteration reads the previous ranks twice (contributions and
-    # dangling mass), so it is checkpointed to keep the plan from doubling.
-    for _ in range(PAGERANK_MAX_ITERATIONS):
-        ranks = _checkpoint(step(ranks))
-        delta = ranks.agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
-        ranks = ranks.drop("_old")
-        if delta is None or delta < tol:
+        rank = F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))
+        return nodes.join(contrib, "airport", "left").select("airport", rank.alias("rank"))
+
+    ranks = _checkpoint(nodes.select("airport", F.lit(base).alias("rank")))
+    while True:
+        following = ranks
+        for _ in range(PAGERANK_STEPS):
+            following = step(following)
+        following = _checkpoint(following)
+        change = following.join(ranks.withColumnRenamed("rank", "_old"), "airport").agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
+        ranks = following
+        if change is None or change < tol:
             break
-    return ranks.select("airport", "rank")
+    total = ranks.agg(F.sum("rank")).scalar()
+    return ranks.select("airport", (F.col("rank") / total).alias("rank"))
 
 
 def busiest_hub(flights: DataFrame) -> DataFrame:
@@ -141,7 +137,7 @@ def min_legs_from_hub(flights: DataFrame) -> DataFrame:
     edges = _checkpoint(weighted_edges(flights).select("src", "dst"))
     reached = _checkpoint(busiest_hub(flights).select("airport", F.lit(0).alias("legs")))
     frontier = reached
-    for depth in range(1, MAX_ROUNDS):
+    for depth in count(1):
         step = (
             frontier.join(edges, frontier["airport"] == edges["src"])
             .select(F.col("dst").alias("airport"))
