@@ -23,7 +23,7 @@ LENIENT_TIME_PATTERN = (
 )
 
 # Text accepted by the strict departure-time rule: exactly yyyy-MM-dd HH:mm:ss.
-STRICT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+STRICT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 _FRACTIONAL = (T.FloatType, T.DoubleType)
@@ -100,7 +100,7 @@ def strict_timestamp(c: Column, dtype: T.DataType) -> Column:
 
 def strict_date(c: Column) -> Column:
     """Parse only exact ``yyyy-MM-dd`` text into a date (valid date, nothing around it)."""
-    return F.when(c.rlike(r"^\d{4}-\d{2}-\d{2}$"), c.try_cast("date"))
+    return F.when(c.rlike(r"^\d{4}-\d{2}-\d{2}\z"), c.try_cast("date"))
 
 
 def utc_instant(c: Column) -> Column:

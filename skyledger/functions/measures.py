@@ -11,12 +11,15 @@ from .casts import safe_double, safe_int
 
 
 def total_delay(causes: list[tuple[Column, T.DataType]]) -> Column:
-    """Sum of delay causes, each cast to an integer first; NULL or junk counts 0."""
-    parts = [F.coalesce(safe_int(c, t), F.lit(0)) for c, t in causes]
+    """Sum of delay causes, each cast to an integer first; NULL or junk counts 0.
+
+    A sum that a 32-bit integer can't hold is junk, too, and gives 0.
+    """
+    parts = [F.coalesce(safe_int(c, t), F.lit(0)).cast("bigint") for c, t in causes]
     total = parts[0]
     for p in parts[1:]:
         total = total + p
-    return total.cast("int")
+    return F.coalesce(total.try_cast("int"), F.lit(0))
 
 
 def reported_delay(c: Column, dtype: T.DataType) -> Column:

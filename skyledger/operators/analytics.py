@@ -120,7 +120,7 @@ def carrier_monthly_revenue_share(fact: DataFrame) -> DataFrame:
         .agg(F.sum("ticket_revenue_usd").alias("revenue_usd"))
     )
     w = Window.partitionBy("flight_year", "flight_month")
-    return monthly.select("*", (F.col("revenue_usd") / F.sum("revenue_usd").over(w)).alias("share"))
+    return monthly.select("*", F.try_divide("revenue_usd", F.sum("revenue_usd").over(w)).alias("share"))
 
 
 def delay_percentiles_by_carrier(fact: DataFrame, percentiles: tuple[int, ...] = PERCENTILES) -> DataFrame:
@@ -166,10 +166,12 @@ def airport_connectivity(flights: DataFrame) -> DataFrame:
     """Distinct destinations (other than itself) and carriers per departure airport."""
     rows = flights.where(F.col("departure_airport").isNotNull())
     other_dest = F.when(F.col("arrival_airport") != F.col("departure_airport"), F.col("arrival_airport"))
-    return rows.groupBy("departure_airport").agg(
-        F.countDistinct(other_dest).alias("destinations"),
+    # One row per airport, destination and carrier first: distinct counts copy their input rows.
+    served = rows.groupBy("departure_airport", other_dest.alias("other"), "airline_code").agg(F.count(F.lit(1)).alias("n"))
+    return served.groupBy("departure_airport").agg(
+        F.countDistinct("other").alias("destinations"),
         F.countDistinct("airline_code").alias("carriers"),
-        F.count(F.lit(1)).alias("flights"),
+        F.sum("n").alias("flights"),
     )
 
 
@@ -316,7 +318,7 @@ def cause_share_monthly(causes: DataFrame) -> DataFrame:
         .agg(F.sum("m").cast("bigint").alias("minutes"))
     )
     w = Window.partitionBy("year", "month")
-    return per.select("*", (F.col("minutes") / F.sum("minutes").over(w)).alias("share"))
+    return per.select("*", F.try_divide("minutes", F.sum("minutes").over(w)).alias("share"))
 
 
 def carrier_hub_concentration(flights: DataFrame) -> DataFrame:

@@ -59,14 +59,6 @@ def quarantine_reasons(flights: DataFrame, airports: DataFrame) -> DataFrame:
     return j.select(*src_cols, reasons.alias("reasons"))
 
 
-def split_quarantine(flights: DataFrame, airports: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted rows without reasons, quarantined rows with their reasons)."""
-    tagged = quarantine_reasons(flights, airports)
-    accepted = tagged.where(F.size("reasons") == 0).drop("reasons")
-    quarantined = tagged.where(F.size("reasons") > 0)
-    return accepted, quarantined
-
-
 def flights_exact_dedup(flights: DataFrame) -> DataFrame:
     """One row per distinct flights row (NULL = NULL, NaN = NaN) with its number of copies."""
     return flights.groupBy(*flights.columns).agg(F.count(F.lit(1)).alias("copies"))

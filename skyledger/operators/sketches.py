@@ -49,9 +49,9 @@ def approx_delay_quantiles(fact: DataFrame, accuracy: int = QUANTILE_ACCURACY) -
 def heavy_hitter_routes(flights: DataFrame, share: float = HEAVY_HITTER_SHARE) -> DataFrame:
     """Directed routes carrying at least ``share`` of all flight rows.
 
-    One scan feeds both the per-route counters (partially aggregated on the
-    map side, so memory per task is bounded by the distinct routes it sees)
-    and the total row count, which is evaluated once as a scalar subquery.
+    The per-route counters are partially aggregated on the map side, so memory
+    per task is bounded by the distinct routes it sees. A second scan, of no
+    column, counts all rows.
     The counts are exact, so the estimate has no error.
     """
     total = flights.agg(F.count(F.lit(1))).scalar()
@@ -68,11 +68,14 @@ def stratified_flight_sample(
 ) -> DataFrame:
     """Bernoulli sample of rows with a carrier code, each row kept with ``fraction``.
 
-    Sampling each row independently keeps every carrier's share in
-    expectation, so no per-carrier fractions (and no list of carriers) are
-    needed. The same seed over the same input files returns the same rows.
+    A row is kept by a hash of the seed, its file and its place in the file, so the
+    same seed on the same files returns the same rows however they are split into
+    tasks. ``flights`` must come straight from files. Each carrier keeps its share in
+    expectation, so no list of carriers is needed.
     """
-    return flights.where(F.col("airline_code").isNotNull()).sample(withReplacement=False, fraction=fraction, seed=seed)
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    kept = F.pmod(place, F.lit(1_000_000)) < F.lit(round(fraction * 1_000_000))
+    return flights.where(F.col("airline_code").isNotNull() & kept).select(*flights.columns)
 
 
 # Reference SQL (DuckDB dialect): the exact heavy-hitter routes.

@@ -20,13 +20,15 @@ QUARANTINED = "quarantined"
 def quarantine_flights(spark: SparkSession, flights: DataFrame, airports: DataFrame, path: str) -> DataFrame:
     """Write tagged rows under ``path`` partitioned by outcome; return (outcome, rows).
 
-    Counts are read back from the written data, so they describe exactly
-    what was stored.
+    Counts are read back from the written data, so they describe exactly what was
+    stored, and kept beside it in ``{path}-counts``.
     """
     tagged = quarantine_reasons(flights, airports)
     outcome = F.when(F.size("reasons") == 0, F.lit(ACCEPTED)).otherwise(F.lit(QUARANTINED))
     tagged.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(path)
-    return spark.read.parquet(path).groupBy("outcome").agg(F.count(F.lit(1)).alias("rows"))
+    counts = spark.read.parquet(path).groupBy("outcome").agg(F.count(F.lit(1)).alias("rows"))
+    counts.write.mode("overwrite").parquet(f"{path}-counts")
+    return spark.read.parquet(f"{path}-counts")
 
 
 def clean_table(spark: SparkSession, path: str) -> DataFrame:

@@ -63,7 +63,12 @@ def merge_status(spark: SparkSession, updates: DataFrame, target: str) -> DataFr
         normalized_status(F.col("latest.status")).alias("current_status"),
         F.col("latest._event_time").alias("status_time"),
     )
-    fact = base.join(status, base["flight_id"] == status["_fid"], "left").drop("_fid")
+    # Rows without flight_id match no status; in the join they would all meet in one task.
+    unnamed = base.where("flight_id IS NULL").select(
+        "*", F.lit(None).cast("string").alias("current_status"), F.lit(None).cast("timestamp_ntz").alias("status_time")
+    )
+    named = base.where("flight_id IS NOT NULL")
+    fact = named.join(status, named["flight_id"] == status["_fid"], "left").drop("_fid").unionByName(unnamed)
     publish_table(fact, FACT_TABLE, f"{target}/fact/v={seq}")
     spark.range(1).select(F.lit(seq).alias("seq")).write.mode("overwrite").json(f"{target}/merges/seq={seq}")
     return spark.read.parquet(f"{target}/fact/v={seq}")

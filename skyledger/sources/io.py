@@ -2,9 +2,10 @@
 
 CSV is written and read with options chosen so text survives a round trip:
 quotes are escaped by doubling, leading and trailing spaces are kept, NULL is
-an empty field and the text ``NA`` stays text. Timestamps are written as
-``yyyy-MM-dd HH:mm:ss``. Exports are directories of part files written in
-parallel, never a single file funnelled through one task.
+an empty field and the text ``NA`` stays text. Text may hold line breaks, so a CSV
+file is read by one task; deliver large downloads as several files. Timestamps are
+written as ``yyyy-MM-dd HH:mm:ss``. Exports are directories of part files of bounded
+length, written and read in parallel.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import logging
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
 from .schemas import AIRPORTS_SCHEMA, FLIGHTS_SCHEMA
 
@@ -31,6 +32,7 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
+    "multiLine": "true",
     "nanValue": "NaN",
     "timestampNTZFormat": TIMESTAMP_TEXT_FORMAT,
     "timestampFormat": TIMESTAMP_TEXT_FORMAT,
@@ -38,14 +40,22 @@ CSV_OPTIONS = {
 }
 
 
+# Rows in one exported file; each file is read by one task.
+EXPORT_FILE_ROWS = 1_000_000
+
+
 def scan_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, **options) -> DataFrame:
-    """Read header CSV. With a schema no inference pass runs; otherwise types are inferred."""
+    """Read header CSV. With a schema no inference pass runs; otherwise types are inferred.
+
+    Inferred times are zone-less: they keep the clock time that is written.
+    """
     reader = spark.read.options(**CSV_OPTIONS).options(**options)
     if schema is not None:
         reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", "true")
-    return reader.csv(path)
+        return reader.csv(path)
+    found = reader.option("inferSchema", "true").csv(path).schema
+    zoneless = [StructField(f.name, TimestampNTZType() if isinstance(f.dataType, TimestampType) else f.dataType) for f in found]
+    return reader.schema(StructType(zoneless)).csv(path)
 
 
 def json_is_array(spark: SparkSession, path: str) -> bool:
@@ -56,7 +66,7 @@ def json_is_array(spark: SparkSession, path: str) -> bool:
     """
     first = (
         spark.read.text(path)
-        .select(F.regexp_replace("value", r"^[\s\uFEFF]+", "").alias("v"))
+        .select(F.substring(F.regexp_replace("value", r"^[\s\uFEFF]+", ""), 1, 1).alias("v"))
         .where(F.col("v") != "")
         .limit(1)
         .collect()
@@ -102,17 +112,9 @@ def dataset_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> None:
-    """Write a Parquet dataset of part files, replacing what was there."""
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 def export_csv(df: DataFrame, path: str) -> None:
     """Write a header CSV dataset of part files, replacing an earlier export."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**CSV_OPTIONS).option("maxRecordsPerFile", EXPORT_FILE_ROWS).csv(path)
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -83,8 +83,12 @@ def test_heavy_hitters_bounds(spark):
 def test_stratified_sample_is_repeatable_and_balanced(spark):
     d = folder("sf0.01")
     a = fj.stratified_flight_sample(spark, d)
-    rows_a = sorted(map(tuple, a.collect()), key=str)
-    rows_b = sorted(map(tuple, fj.stratified_flight_sample(spark, d).collect()), key=str)
+    rows_a = sorted(map(str, a.collect()))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        rows_b = sorted(map(str, fj.stratified_flight_sample(spark, d).collect()))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert rows_a == rows_b
     assert all(r[1] is not None for r in rows_a)
     per = defaultdict(int)
