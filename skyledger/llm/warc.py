@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyledger.session import checkpoint_root, new_work_dir
+from skyledger.session import checkpoint_root, fits_broadcast, new_work_dir
 
 MAGIC = "WARC/1.1\r\n"
 RECORD_END = "\r\n\r\n"
@@ -46,8 +46,11 @@ def write_pages(pages: DataFrame, path: str, revisit_bytes: int = REVISIT_BYTES)
     digests = pages.select("page_id", F.sha2("html", 256).alias("digest"), F.octet_length("html").alias("size"))
     digests = digests.where(F.col("size") >= revisit_bytes)
     first = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.max("page_id").alias("last")).where("refers_to < last")
-    revisits = digests.join(first, "digest").where("page_id > refers_to").select("page_id", "refers_to").distinct()
-    pages = pages.join(revisits, "page_id", "left")
+    table = new_work_dir(pages.sparkSession, "revisits")
+    digests.join(first, "digest").where("page_id > refers_to").select("page_id", "refers_to").distinct().write.parquet(table)
+    revisits = pages.sparkSession.read.parquet(table)
+    # If only some pages are revisits, the payloads needn't be shuffled to find them.
+    pages = pages.join(F.broadcast(revisits) if fits_broadcast(revisits) else revisits, "page_id", "left")
 
     def header(name: str, value: Column) -> Column:
         return F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
