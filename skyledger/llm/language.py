@@ -26,8 +26,10 @@ PROFILE_SIZE = 400
 TRAINING_ROWS = 2_000
 UNKNOWN = "und"
 #: Counts held at a time while texts are compared with profiles.
-TABLE_CELLS = 1_500_000
+TABLE_CELLS = 1_000_000
 
+#: Where the numbers of n-grams of one, two and three bytes begin.
+_SINGLES, _PAIRS, _TRIPLES = (1 << 24) + (1 << 16), 1 << 24, 0
 _EDGE = ord("_")
 _LETTER = np.array([chr(b).isalpha() or b > 127 for b in range(256)])
 
@@ -35,7 +37,7 @@ _LETTER = np.array([chr(b).isalpha() or b > 127 for b in range(256)])
 def letter_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """N-grams of all texts and the text of each.
 
-    An n-gram is a number: its length in the top byte, then its bytes. Everything
+    An n-gram is the number its bytes make, plus a constant for its length. Everything
     between two words is one edge, and no n-gram reaches over an edge.
     """
     data, offsets = text_bytes(pc.binary_join_element_wise(pc.utf8_lower(texts), "", " "))
@@ -49,7 +51,8 @@ def letter_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     middle = np.append(np.int32(_EDGE), last[:-1])
     first = np.append(np.int32(_EDGE), middle[:-1])
     single, triple = last != _EDGE, middle != _EDGE
-    grams = [(1 << 24 | last)[single], 2 << 24 | middle << 8 | last, (3 << 24 | first << 16 | middle << 8 | last)[triple]]
+    pair = middle << 8 | last
+    grams = [last[single] + _SINGLES, pair + _PAIRS, (first << 16 | pair)[triple] + _TRIPLES]
     return np.concatenate(grams), np.concatenate([row[single], row, row[triple]])
 
 
@@ -93,6 +96,7 @@ class Profiles:
         self.languages = sorted(profiles)
         self.grams = np.array(sorted(set(chain.from_iterable(profiles.values()))), dtype=np.int32)
         self.size = size
+        self.table: np.ndarray | None = None
         self.places = np.full((len(self.languages), len(self.grams)), size, dtype=np.int32)
         for row, lang in enumerate(self.languages):
             self.places[row, np.searchsorted(self.grams, profiles[lang])] = np.arange(len(profiles[lang]))
@@ -101,20 +105,17 @@ class Profiles:
         """Language and score of each text; equally good languages go to the first by name."""
         if len(self.grams) == 0:
             return [UNKNOWN] * len(texts), [0.0] * len(texts)
-        number = np.full(4 << 24, -1, dtype=np.int32)
-        number[self.grams] = np.arange(len(self.grams))
-        grams, row = letter_ngrams(texts)
-        known = number[grams]
-        row, known = row[known >= 0], known[known >= 0]
-        order = np.argsort(row, kind="stable")
-        row, known = row[order], known[order]
+        if self.table is None:  # made where it is used, as it is too large to be sent to each task
+            self.table = np.full(_SINGLES + 256, -1, dtype=np.int32 if len(self.grams) > 2**15 else np.int16)
+            self.table[self.grams] = np.arange(len(self.grams))
         languages, scores = [], []
         step = max(1, TABLE_CELLS // len(self.grams))
         for start in range(0, len(texts), step):
-            rows = min(step, len(texts) - start)
-            a, b = np.searchsorted(row, [start, start + rows])
-            cells = (row[a:b] - start).astype(np.int64) * len(self.grams) + known[a:b]
-            best, score = self._compare(np.bincount(cells, minlength=rows * len(self.grams)).reshape(rows, -1))
+            part = texts[start : start + step]
+            grams, row = letter_ngrams(part)
+            known = self.table[grams]
+            cells = row[known >= 0] * np.int64(len(self.grams)) + known[known >= 0]
+            best, score = self._compare(np.bincount(cells, minlength=len(part) * len(self.grams)).reshape(len(part), -1))
             languages += best
             scores += score
         lettered = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_pylist()
