@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 BLOCK_VECTORS = 2048
 BLOCK_QUERIES = 512
 #: List entries read before the bound is looked at for the first time; doubles each time.
-FIRST_DEPTH = 16
+FIRST_DEPTH = 64
 
 
 def threshold_search(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> pd.DataFrame:
@@ -47,7 +47,7 @@ def threshold_search(queries: np.ndarray, query_ids: np.ndarray, vectors: np.nda
             best = np.lexsort((rows, -scores))[:k]
             rows, scores = rows[best], scores[best]
             bound = query @ np.where(rising, sorted_values[count - depth], sorted_values[depth - 1])
-            if len(scores) == k and bound < scores[-1]:
+            if seen.all() or (len(scores) == k and bound < scores[-1]):
                 break
         out.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[rows], "score": scores.astype(np.int64)}))
     return pd.concat(out, ignore_index=True)
