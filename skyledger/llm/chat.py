@@ -90,7 +90,7 @@ def canonical_turns(record: str | None) -> list[tuple[str, str]] | None:
                 turns.append((role, text))
     else:
         return None
-    as_text = lambda x: "" if x is None else x if isinstance(x, str) else json.dumps(x)
+    as_text = lambda x: "" if x is None else x if isinstance(x, str) else json.dumps(x)
     return [(ROLES.get(as_text(role), as_text(role)), as_text(text)) for role, text in turns]
 
 
@@ -118,7 +118,7 @@ def format_turns(turns: list[tuple[str, str]]) -> tuple[str, list[dict[str, int]
 
 def parse_formatted(formatted: str) -> list[tuple[str, str]]:
     """Roles and texts of a formatted conversation."""
-    name = lambda role: re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], unescape(role))
+    name = lambda role: re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], unescape(role))
     return [(name(role), unescape(text)) for role, text in _TURN.findall(formatted)]
 
 
@@ -160,7 +160,7 @@ def read_back(formatted: DataFrame) -> DataFrame:
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+        digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
         for batch in batches:
             rows = []
             for conv_id, text, mask in zip(batch["conv_id"], batch["formatted"], batch["loss_mask"]):

@@ -204,7 +204,7 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
     Size and digest of a revisit are those of the payload it refers to.
     """
     records = read_records(spark, path)
-    number = lambda name: F.regexp_extract(name, r"^<urn:page:(-?\d+)>$", 1).try_cast("long")
+    number = lambda name: F.regexp_extract(name, r"^<urn:page:(-?\d+)>$", 1).try_cast("long")
     pages = records.select(number("record_id").alias("page_id"), "record_type", number("refers_to").alias("refers_to"), "payload_bytes", "payload_digest")
     return resolve_revisits(pages)
 

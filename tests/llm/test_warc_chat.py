@@ -68,7 +68,7 @@ def test_odd_turns(spark):
     table = spark.createDataFrame([(*r, 1) for r in rows], "conv_id long, turn long, role string, text string, turns int")
     formatted = format_records(gather_records(table))
     found = {r["conv_id"]: r for r in read_back(formatted).collect()}
-    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
     assert found[1]["n_turns"] == 4 and found[1]["turns_sha256"] == digest("\nfirst\nuser\nb\nuser\nb\nassistant\n\n")
     assert (found[2]["loss_chars"], found[2]["loss_sha256"]) == (3, digest("x\ny"))
     assert (found[1]["loss_chars"], found[None]["n_turns"]) == (0, 1)
