@@ -51,7 +51,7 @@ LAYOUTS: dict[tuple[str, ...], Listed | Fixed] = {
     ("input", "instruction", "output"): Fixed((("user", "instruction"), ("user", "input"), ("assistant", "output"))),
 }
 
-#: Other names of the three usual roles.
+#: Names of the usual roles in records that say whom a turn is from.
 ROLES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 
 
@@ -91,7 +91,8 @@ def canonical_turns(record: str | None) -> list[tuple[str, str]] | None:
     else:
         return None
     as_text = lambda x: "" if x is None else x if isinstance(x, str) else json.dumps(x)
-    return [(ROLES.get(as_text(role), as_text(role)), as_text(text)) for role, text in turns]
+    names = ROLES if getattr(mapping, "role", None) == "from" else {}
+    return [(names.get(as_text(role), as_text(role)), as_text(text)) for role, text in turns]
 
 
 def escape(text: str) -> str:
