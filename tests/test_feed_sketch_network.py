@@ -90,9 +90,9 @@ def test_stratified_sample_is_repeatable_and_balanced(spark):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert rows_a == rows_b
-    assert all(r[1] is not None for r in rows_a)
     per = defaultdict(int)
-    for r in rows_a:
+    for r in a.collect():
+        assert r[1] is not None
         per[r[1]] += 1
     totals = duck(d).execute("SELECT airline_code, count(*) FROM flights WHERE airline_code IS NOT NULL GROUP BY 1").fetchall()
     for code, n in totals:
