@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-SOURCE_TABLES = ("flights", "flight_causes", "airports", "aircraft", "flight_updates")
+SOURCE_TABLES = ("flights", "flight_causes", "airports", "aircraft", "flight_updates", "aircraft_legs")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from skyledger.jobs import fleet as jobs
-from skyledger.operators import fleet
+from skyledger.operators import fleet, movements, notice
 
 
 def rounded(rows):
@@ -20,6 +20,11 @@ def rounded(rows):
         (jobs.aircraft_utilisation, fleet.AIRCRAFT_UTILISATION_SQL),
         (jobs.route_yield, fleet.ROUTE_YIELD_SQL),
         (jobs.flight_status_history, fleet.FLIGHT_STATUS_HISTORY_SQL),
+        (jobs.route_turnaround_gaps, movements.ROUTE_TURNAROUND_GAPS_SQL),
+        (jobs.knock_on_delay, movements.KNOCK_ON_DELAY_SQL),
+        (jobs.stand_occupancy_peak, movements.STAND_OCCUPANCY_PEAK_SQL),
+        (jobs.aircraft_type_performance, movements.AIRCRAFT_TYPE_PERFORMANCE_SQL),
+        (jobs.delay_notice_by_carrier, notice.DELAY_NOTICE_BY_CARRIER_SQL),
     ],
 )
 def test_equals_duckdb(spark, name, job, sql):
@@ -31,3 +36,22 @@ def test_equals_duckdb(spark, name, job, sql):
     expected = con.execute(sql)
     assert found.columns == [c[0] for c in expected.description]
     assert rounded(map(tuple, found.collect())) == rounded(expected.fetchall())
+
+
+def test_arrival_never_meets_its_own_departure(spark):
+    # Made-up legs: the first returns to where it left and its clock ran backwards.
+    legs = spark.createDataFrame(
+        [(1, "QQ", 7, "AAA", "AAA", 600, 540), (2, "QQ", 7, "AAA", "BBB", 660, 700), (3, "QQ", 7, "BBB", "AAA", 700, 800)],
+        "leg_id long, airline_code string, flight_number long, departure_airport string, arrival_airport string, off int, on int",
+    ).selectExpr(
+        "*", *(f"timestamp_ntz'2025-07-01' + make_dt_interval(0, 0, {c}) AS {c}_block" for c in ("off", "on"))
+    )
+    found = {r["airport"]: (r["turnarounds"], r["shortest_min"]) for r in movements.route_turnaround_gaps(legs).collect()}
+    assert found == {"AAA": (1, 120.0), "BBB": (1, 0.0)}
+
+
+def test_exact_median_of_even_odd_and_distant_values(spark):
+    values = {"a": [1.5], "b": [1.0, 9.5], "c": [0.25, 0.5, 0.75, 100.0], "d": [None]}
+    rows = spark.createDataFrame([(k, v) for k, vs in values.items() for v in vs], "k string, v double")
+    found = {r["k"]: r["median"] for r in notice.exact_median(rows, "k", "v").collect()}
+    assert found == {"a": 1.5, "b": 5.25, "c": 0.625}
