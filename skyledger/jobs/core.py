@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import fact as fact_ops
-from ..operators import reports, summaries
+from ..operators import reports, summaries, totals
 from ..session import new_work_dir
 from ..sources.tables import read_table
 
@@ -94,16 +94,13 @@ def top_routes(spark: SparkSession, data_dir: str, carrier: str | None = None) -
 def carrier_report(spark: SparkSession, data_dir: str, carrier: str | None = None) -> DataFrame:
     """All dashboard datasets for one carrier choice, stacked into one long table.
 
-    The fact feeds seven datasets, so it is built once and written to a work
-    folder; every dataset then reads that file instead of rebuilding it.
+    The flights are read once, into totals by carrier, route and delay class; every
+    dataset follows from that small table, which is kept in a work folder.
     """
-    path = f"{new_work_dir(spark, 'report-fact')}/fact_flights"
-    fact_flights(spark, data_dir).write.mode("overwrite").parquet(path)
-    fact = spark.read.parquet(path)
-    return reports.carrier_report(
-        fact,
-        summaries.airline_summary(fact),
-        summaries.route_summary(fact),
-        summaries.airport_summary(fact),
-        carrier,
+    path = new_work_dir(spark, "report-totals")
+    totals.flight_totals(fact_flights(spark, data_dir)).write.parquet(path)
+    sums = spark.read.parquet(path)
+    frames = reports.carrier_report_frames(
+        sums, totals.airline_summary(sums), totals.route_summary(sums), totals.airport_summary(sums), carrier
     )
+    return reports.carrier_report(frames)

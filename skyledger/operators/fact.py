@@ -59,8 +59,8 @@ FACT_COLUMNS = (
 REVENUE_TIER_FACTOR = 1.5
 
 
-def adaptive_flight_columns(flights: DataFrame, res: Resolution) -> DataFrame:
-    """Canonical lenient columns of each flight row, before the airport lookups."""
+def adaptive_flight_columns(flights: DataFrame, res: Resolution, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Canonical lenient columns of each flight row, before the airport lookups, and the source columns in ``keep``."""
     types = {f.name: f.dataType for f in flights.schema.fields}
 
     def typed(name):
@@ -91,7 +91,7 @@ def adaptive_flight_columns(flights: DataFrame, res: Resolution) -> DataFrame:
     col, dtype = typed(res.columns["scheduled_departure"])
     cols["dep_timestamp"] = lenient_timestamp(col, dtype)
 
-    base = flights.select(*[c.alias(n) for n, c in cols.items()])
+    base = flights.select(*[c.alias(n) for n, c in cols.items()], *keep)
     ts = F.col("dep_timestamp")
     parts = time_parts(ts)
     return base.select(
@@ -249,7 +249,7 @@ LEFT JOIN airports arr ON t.arrival_airport = arr.iata_code
 # Reference SQL (DuckDB dialect) of the lenient fact over the delay-cause layout
 # ``flight_causes``: id from the first column, time from the fourth (an integer,
 # hence always NULL), delay as the sum of the five rounded cause values.
-_CAUSE_SUM_SQL = " + ".join(
+CAUSE_SUM_SQL = " + ".join(
     [f"coalesce(TRY_CAST(round_even({c}, 0) AS INTEGER), 0)" for c in
      ("DELAY_DUE_CARRIER", "DELAY_DUE_LATE_AIRCRAFT", "DELAY_DUE_NAS")]
     + ["coalesce(TRY_CAST(round(TRY_CAST(trim(DELAY_DUE_SECURITY) AS DOUBLE), 0) AS INTEGER), 0)",
@@ -257,7 +257,7 @@ _CAUSE_SUM_SQL = " + ".join(
 )
 
 FACT_FLIGHTS_CAUSES_SQL = f"""
-WITH f AS (SELECT *, CAST(({_CAUSE_SUM_SQL}) AS INTEGER) AS _delay FROM flight_causes)
+WITH f AS (SELECT *, CAST(({CAUSE_SUM_SQL}) AS INTEGER) AS _delay FROM flight_causes)
 SELECT f.FL_DATE AS flight_id, f.AIRLINE AS airline_code, f.FLIGHT_NUMBER AS flight_number,
        f.ORIGIN AS departure_airport, f.DEST AS arrival_airport, f._delay AS delay_minutes,
        150 AS passengers_boarded, 25000.0::DOUBLE AS ticket_revenue_usd, TRY_CAST(f.DISTANCE AS DOUBLE) AS distance_km,

@@ -9,10 +9,13 @@ NULLs last, so every list is deterministic.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.classify import DELAY_CLASSES
+from . import totals as totals_of
 from .fact import FACT_FLIGHTS_SQL
 from .summaries import AIRLINE_SUMMARY_SQL, AIRPORT_KEYS, AIRPORT_SUMMARY_SQL, ROUTE_KEYS, ROUTE_SUMMARY_SQL
 
@@ -119,66 +122,79 @@ def top_routes(routes: DataFrame, fact: DataFrame, carrier: str | None = None, k
 
 
 def carrier_report_frames(
-    fact: DataFrame,
+    totals: DataFrame,
     airlines: DataFrame,
     routes: DataFrame,
     airports: DataFrame,
     carrier: str | None = None,
 ) -> dict[str, DataFrame]:
-    """Every dataset the carrier dashboard shows, for one carrier choice."""
+    """Every dataset the carrier dashboard shows, for one carrier choice, from flight totals and summaries."""
+    mine = filter_carrier(totals, carrier)
     return {
-        "carriers": distinct_carriers(fact),
-        "kpis": kpi_scorecard(fact, carrier),
-        "delay_distribution": delay_distribution(fact, carrier),
-        "delay_share": delay_share(fact, carrier),
+        "distinct_carriers": distinct_carriers(totals),
+        "kpi_scorecard": totals_of.kpi_scorecard(mine),
+        "delay_share": totals_of.delay_share(mine),
         "top_carriers": top_carriers(airlines),
         "top_airports": top_airports(airports),
-        "top_routes": top_routes(routes, fact, carrier),
+        "top_routes": top_routes(routes, totals, carrier),
     }
 
 
-def carrier_report(
-    fact: DataFrame,
-    airlines: DataFrame,
-    routes: DataFrame,
-    airports: DataFrame,
-    carrier: str | None = None,
-) -> DataFrame:
+def carrier_report(frames: dict[str, DataFrame]) -> DataFrame:
     """The dashboard datasets stacked into one long table.
 
-    Columns: section, position (row order within the section), label (the
-    row's key text), metric and value. KPIs have one row per metric.
+    Columns: section, position (row order within the section, from 1), label and
+    label_to (code of a carrier or airport; of a route both ends), city and city_to,
+    metric and value. A row of a dataset has one row per metric here.
     """
-    frames = carrier_report_frames(fact, airlines, routes, airports, carrier)
 
-    def long(section, df, label: Column, position: Column, metrics: list[str]):
+    def stack(section: str, order: list[Column], metrics: list[str], **labels: str) -> DataFrame:
+        # Every dataset is a short list, so one task can number it.
+        rows = frames[section].withColumn("position", F.row_number().over(Window.orderBy(*order)))
         pairs = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics])
-        return df.select(
-            F.lit(section).alias("section"), position.cast("int").alias("position"), label.alias("label"),
-            F.inline(pairs),
-        )
-
-    null_label = F.lit(None).cast("string")
+        texts = [
+            (F.col(labels[name]) if name in labels else F.lit(None)).cast("string").alias(name)
+            for name in ("label", "label_to", "city", "city_to")
+        ]
+        return rows.select(F.lit(section).alias("section"), "position", *texts, F.inline(pairs))
+
+    frames = {**frames, "distinct_carriers": frames["distinct_carriers"].withColumn("carrier", F.lit(None))}
+    rank = [F.col("rank")]
     parts = [
-        long("carriers", frames["carriers"].withColumn("n", F.lit(1.0)), F.col("airline_code"),
-             F.lit(None), ["n"]),
-        long("kpis", frames["kpis"], null_label, F.lit(1),
-             ["total_flights", "total_revenue_usd", "total_passengers", "mean_delay_min"]),
-        long("delay_share", frames["delay_share"], F.col("delay_tier"), F.lit(None), ["flight_records", "share"]),
-        long("top_carriers", frames["top_carriers"], F.col("airline_code"), F.col("rank"),
-             ["total_revenue_usd", "avg_delay_min"]),
-        long("top_airports", frames["top_airports"], F.col("departure_airport"), F.col("rank"),
-             ["departures", "total_passengers_departed"]),
-        long("top_routes", frames["top_routes"],
-             F.concat_ws("->", F.coalesce("departure_airport", F.lit("")), F.coalesce("arrival_airport", F.lit(""))),
-             F.col("rank"), ["flight_count", "avg_distance_km", "avg_revenue_usd"]),
+        stack("distinct_carriers", [F.col("airline_code")], ["carrier"], label="airline_code"),
+        stack("kpi_scorecard", [F.lit(1)], ["total_flights", "total_revenue_usd", "total_passengers", "mean_delay_min"]),
+        stack("delay_share", [F.desc("flight_records"), F.col("delay_tier")], ["flight_records", "share"], label="delay_tier"),
+        stack("top_carriers", rank, ["total_revenue_usd", "avg_delay_min"], label="airline_code"),
+        stack("top_airports", rank, ["departures", "total_passengers_departed"], label="departure_airport", city="dep_city"),
+        stack("top_routes", rank, ["flight_count", "avg_distance_km", "avg_revenue_usd"],
+              label="departure_airport", label_to="arrival_airport", city="dep_city", city_to="arr_city"),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)
 
 
+def dashboard_figures(report: DataFrame) -> DataFrame:
+    """The dashboard's main figure of each row: section, position, label, label_to and value.
+
+    A headline figure is a row of its own, labelled with its name; delay classes are
+    listed by records (delay_distribution) and by share (delay_share).
+    """
+    main = {"top_carriers": "total_revenue_usd", "top_airports": "departures", "top_routes": "flight_count"}
+    kpi = F.col("section") == "kpi_scorecard"
+    order = F.array_position(
+        F.array(*map(F.lit, ["total_flights", "total_revenue_usd", "total_passengers", "mean_delay_min"])), F.col("metric")
+    )
+    section = F.when(F.col("metric") == "flight_records", "delay_distribution").otherwise(F.col("section"))
+    shown = F.col("section").isin("distinct_carriers", "kpi_scorecard", "delay_share")
+    for name, metric in main.items():
+        shown = shown | ((F.col("section") == name) & (F.col("metric") == metric))
+    return report.where(shown).select(
+        section.alias("section"),
+        F.when(kpi, order).otherwise(F.col("position")).cast("int").alias("position"),
+        F.when(kpi, F.col("metric")).otherwise(F.col("label")).alias("label"),
+        "label_to",
+        "value",
+    )
+
 
 # Reference SQL (DuckDB dialect) for the reports with no carrier chosen.
 DISTINCT_CARRIERS_SQL = f"""

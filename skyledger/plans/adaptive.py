@@ -24,7 +24,7 @@ from ..operators.fact import fact_flights
 from ..operators.summaries import airline_summary, airport_summary, route_summary
 from ..profiles import resolve_adaptive_flights
 from ..session import run_concurrently
-from ..sources.io import export_csv, publish_table, row_counts, scan_csv, scan_json, scan_parquet
+from ..sources.io import attach_table, export_csv, publish_table, row_counts, scan_csv, scan_json, scan_parquet
 
 log = logging.getLogger(__name__)
 
@@ -88,20 +88,29 @@ def run_adaptive(
     record_fallbacks(spark, resolution.fallbacks, target)
 
     fact = fact_flights(landed["raw_flights"], landed["raw_airports"], resolution=resolution)
+    return row_counts({**landed, **publish_fact(spark, fact, target)})
+
+
+def publish_fact(spark: SparkSession, fact: DataFrame, target: str) -> dict[str, DataFrame]:
+    """Publish and export the lenient fact and the three summaries made from the stored fact."""
     published = publish_and_export(spark, {"fact_flights": fact}, target)
     stored_fact = published["fact_flights"]
-    published.update(
-        publish_and_export(
-            spark,
-            {
-                "dim_airline": airline_summary(stored_fact),
-                "dim_route": route_summary(stored_fact),
-                "dim_airport": airport_summary(stored_fact),
-            },
-            target,
-        )
-    )
-    return row_counts({**landed, **published})
+    summaries = {
+        "dim_airline": airline_summary(stored_fact),
+        "dim_route": route_summary(stored_fact),
+        "dim_airport": airport_summary(stored_fact),
+    }
+    return {**published, **publish_and_export(spark, summaries, target)}
+
+
+def open_tables(spark: SparkSession, target: str) -> dict[str, DataFrame]:
+    """All tables of the last load into ``target``, found by name, also by an application that didn't load them.
+
+    A table that was never published there raises FileNotFoundError.
+    """
+    paths = {name: f"{target}/raw/{name}" for name in RAW_TABLES}
+    paths |= {name: f"{target}/tables/{name}" for name in PUBLISHED_TABLES}
+    return {name: attach_table(spark, name, path) for name, path in paths.items()}
 
 
 def read_fallbacks(spark: SparkSession, target: str) -> DataFrame:

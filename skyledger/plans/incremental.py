@@ -1,21 +1,13 @@
-"""Append flight batches to the published lenient fact and keep the summaries current.
+"""Append flight batches to the fact that the lenient load published, and update its summaries.
 
-The summaries are kept as *mergeable state*: counts and sums (a mean is a sum
-and a count), so a new batch is folded in by aggregating only the batch and
-adding it to the previous state with a full outer join of two small
-aggregates. Nothing is rebuilt from the whole fact.
+Each batch is written to a folder of its own inside the fact table's, so no stored flight
+is read or written again. The summaries follow from the flights' totals by carrier, route
+and delay class, a small table to which each batch adds its own.
 
-Layout under ``target``:
-
-* ``fact/batch=<id>``        - fact rows of each applied batch (append-only);
-* ``state/<summary>/v=<n>``  - summary state after the n-th batch; a new
-                               version is written, the one read is never
-                               overwritten;
-* ``batches/seq=<n>``        - log of applied batches, written last, so a
-                               batch whose log entry is missing was not
-                               applied and can be re-run safely.
-
-Applying a batch id that is already in the log is refused.
+Inside ``tables/fact_flights``: ``batch-<n>`` with the rows of the n-th batch, and, hidden
+from readers of the table, ``_totals/<0 or 1>``, which take turns, and ``_batches/seq=<n>``,
+the log. A batch counts once it is in the log; one that failed before is simply applied again
+and replaces what it had written. A new full load removes all of them with the old fact.
 """
 
 from __future__ import annotations
@@ -26,8 +18,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.fact import FACT_COLUMNS, fact_flights
-from ..operators.summaries import AIRPORT_KEYS, ROUTE_KEYS
+from ..operators import totals
+from ..operators.fact import fact_flights
+from ..session import run_concurrently
+from ..sources.io import attach_table, publish_table, require_dataset
 
 log = logging.getLogger(__name__)
 
@@ -36,111 +30,43 @@ class BatchAlreadyApplied(ValueError):
     """The batch id is already recorded in the batch log."""
 
 
-def state_specs() -> dict[str, tuple[tuple[str, ...], dict]]:
-    """Per summary: group keys and the additive measures kept as state."""
-    return {
-        "dim_airline": (
-            ("airline_code",),
-            {
-                "total_flights": F.count("flight_id"),
-                "total_passengers": F.sum("passengers_boarded").cast("bigint"),
-                "total_revenue_usd": F.sum("ticket_revenue_usd"),
-                "delay_sum": F.sum("delay_minutes").cast("bigint"),
-                "delay_rows": F.count("delay_minutes"),
-            },
-        ),
-        "dim_route": (
-            ROUTE_KEYS,
-            {
-                "flight_count": F.count("flight_id"),
-                "distance_sum": F.sum("distance_km"),
-                "distance_rows": F.count("distance_km"),
-                "revenue_sum": F.sum("ticket_revenue_usd"),
-                "revenue_rows": F.count("ticket_revenue_usd"),
-            },
-        ),
-        "dim_airport": (
-            AIRPORT_KEYS,
-            {
-                "departures": F.count("flight_id"),
-                "total_passengers_departed": F.sum("passengers_boarded").cast("bigint"),
-            },
-        ),
-    }
-
-
-def applied_batches(spark: SparkSession, target: str) -> list[tuple[int, str]]:
-    """(sequence, batch id) of every applied batch, oldest first (a short log)."""
+def applied_batches(spark: SparkSession, target: str) -> dict[str, int]:
+    """Id and number (from 1) of every batch applied since the last full load."""
     try:
-        rows = spark.read.json(f"{target}/batches").select("seq", "batch_id").collect()
+        rows = spark.read.schema("batch_id string, seq int").json(f"{target}/tables/fact_flights/_batches").collect()
     except AnalysisException:
-        return []
-    return sorted((int(r["seq"]), r["batch_id"]) for r in rows)
-
-
-def _merge_state(old: DataFrame | None, delta: DataFrame, keys: tuple[str, ...], measures: list[str]) -> DataFrame:
-    if old is None:
-        return delta
-    o = old.select(*[F.col(k).alias(f"_o_{k}") for k in keys], F.lit(True).alias("_o"),
-                   *[F.col(m).alias(f"_o_{m}") for m in measures])
-    cond = None
-    for k in keys:
-        c = o[f"_o_{k}"].eqNullSafe(delta[k])
-        cond = c if cond is None else cond & c
-    j = o.join(delta.withColumn("_d", F.lit(True)), cond, "full_outer")
-    key_cols = [F.when(F.col("_o").isNotNull(), F.col(f"_o_{k}")).otherwise(F.col(k)).alias(k) for k in keys]
-
-    def add(m):
-        a, b = F.col(f"_o_{m}"), F.col(m)
-        return F.when(a.isNull(), b).when(b.isNull(), a).otherwise(a + b).alias(m)
-
-    return j.select(*key_cols, *[add(m) for m in measures])
+        return {}
+    return {r["batch_id"]: r["seq"] for r in rows}
 
 
 def apply_batch(spark: SparkSession, flights_batch: DataFrame, airports: DataFrame, target: str, batch_id: str) -> int:
-    """Append one batch of raw flights; return its sequence number.
+    """Append raw flights to the tables published in ``target``; return the batch's number.
 
-    Raises ``BatchAlreadyApplied`` when ``batch_id`` is in the log.
+    Updates fact_flights, dim_airline, dim_route and dim_airport; the CSV exports stay as
+    the full load wrote them. Raises ``BatchAlreadyApplied`` when ``batch_id`` is in the log
+    and FileNotFoundError when no fact was published.
     """
-    log_rows = applied_batches(spark, target)
-    if any(b == batch_id for _, b in log_rows):
+    done = applied_batches(spark, target)
+    if batch_id in done:
         raise BatchAlreadyApplied(f"batch {batch_id!r} was already applied")
-    seq = (log_rows[-1][0] + 1) if log_rows else 1
-    fact_path = f"{target}/fact/batch={batch_id}"
-    fact_flights(flights_batch, airports).write.mode("overwrite").parquet(fact_path)
-    batch_fact = spark.read.parquet(fact_path)
-    for name, (keys, aggs) in state_specs().items():
-        delta = batch_fact.groupBy(*keys).agg(*[c.alias(m) for m, c in aggs.items()])
-        old = spark.read.parquet(f"{target}/state/{name}/v={log_rows[-1][0]}") if log_rows else None
-        merged = _merge_state(old, delta, tuple(keys), list(aggs))
-        merged.write.mode("overwrite").parquet(f"{target}/state/{name}/v={seq}")
-    entry = spark.range(1).select(F.lit(seq).alias("seq"), F.lit(batch_id).alias("batch_id"))
-    entry.write.mode("overwrite").json(f"{target}/batches/seq={seq}")
-    log.info("applied batch %s as version %d", batch_id, seq)
+    seq = len(done) + 1
+    table = f"{target}/tables/fact_flights"
+    # Without recursive lookup only the files of the full load are read.
+    loaded = require_dataset(spark, table, "fact_flights")
+    before = spark.read.parquet(f"{table}/_totals/{(seq - 1) % 2}") if done else totals.flight_totals(loaded)
+
+    fact_flights(flights_batch, airports).write.mode("overwrite").parquet(f"{table}/batch-{seq}")
+    added = totals.flight_totals(spark.read.parquet(f"{table}/batch-{seq}"))
+    totals.merge_totals(before, added).write.mode("overwrite").parquet(f"{table}/_totals/{seq % 2}")
+    now = spark.read.parquet(f"{table}/_totals/{seq % 2}")
+    summaries = {
+        "dim_airline": totals.airline_summary(now),
+        "dim_route": totals.route_summary(now),
+        "dim_airport": totals.airport_summary(now),
+    }
+    run_concurrently({n: (lambda n=n, d=d: publish_table(d, n, f"{target}/tables/{n}")) for n, d in summaries.items()})
+    attach_table(spark, "fact_flights", table)
+    entry = spark.range(1).select(F.lit(batch_id).alias("batch_id"))
+    entry.write.mode("overwrite").json(f"{table}/_batches/seq={seq}")
+    log.info("applied batch %s as number %d", batch_id, seq)
     return seq
-
-
-def read_fact(spark: SparkSession, target: str) -> DataFrame:
-    """The appended fact over every applied batch."""
-    ids = [b for _, b in applied_batches(spark, target)]
-    return spark.read.parquet(f"{target}/fact").where(F.col("batch").isin(ids)).select(*FACT_COLUMNS)
-
-
-def read_summary(spark: SparkSession, target: str, name: str) -> DataFrame:
-    """A summary table derived from the latest state version."""
-    batches = applied_batches(spark, target)
-    if not batches:
-        raise FileNotFoundError(f"no batch applied under {target}")
-    state = spark.read.parquet(f"{target}/state/{name}/v={batches[-1][0]}")
-    if name == "dim_airline":
-        return state.select(
-            "airline_code", "total_flights", "total_passengers", "total_revenue_usd",
-            (F.col("delay_sum") / F.col("delay_rows")).alias("avg_delay_min"),
-        )
-    if name == "dim_route":
-        return state.select(
-            *ROUTE_KEYS, "flight_count",
-            (F.col("distance_sum") / F.col("distance_rows")).alias("avg_distance_km"),
-            (F.col("revenue_sum") / F.col("revenue_rows")).alias("avg_revenue_usd"),
-        )
-    return state.select(*AIRPORT_KEYS, "departures", "total_passengers_departed")

@@ -20,13 +20,13 @@ MAX_ROWS_PER_FILE = 5_000_000
 def write_fact_by_month(fact: DataFrame, path: str, max_rows_per_file: int = MAX_ROWS_PER_FILE) -> None:
     """Write the fact as a dataset partitioned by flight_year and flight_month.
 
-    Each input split writes its own rows into the month folders it touches:
-    no shuffle, so a month holding a large share of all flights is still
-    written by every task that read some of it. Flights arrive roughly in
-    departure order, so a split touches few months and writes few files.
+    Rows of a month are brought together first, so each month gets few files. The
+    rebalance hint lets adaptive execution split a month that holds a large share of all
+    flights over several tasks, and put small months into one.
     """
     (
-        fact.write.mode("overwrite")
+        fact.hint("rebalance", *PARTITION_COLUMNS)
+        .write.mode("overwrite")
         .option("maxRecordsPerFile", max_rows_per_file)
         .partitionBy(*PARTITION_COLUMNS)
         .parquet(path)

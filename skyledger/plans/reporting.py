@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators.reports import carrier_report_frames
-from ..sources.io import read_export
+from ..operators.reports import carrier_report, carrier_report_frames, dashboard_figures
+from ..operators.totals import flight_totals
+from ..session import new_work_dir
+from ..sources.io import TABLE_OPTIONS, read_export
 from ..sources.schemas import DIM_AIRLINE_SCHEMA, DIM_AIRPORT_SCHEMA, DIM_ROUTE_SCHEMA, FACT_SCHEMA
 
 EXPORT_SCHEMAS = {
@@ -34,11 +36,25 @@ def load_exports(spark: SparkSession, exports_dir: str, persist: bool = False) -
 
 def load_published(spark: SparkSession, target: str) -> dict[str, DataFrame]:
     """The four published Parquet tables of a load target (either profile)."""
-    return {name: spark.read.parquet(f"{target}/tables/{name}") for name in EXPORT_SCHEMAS}
+    return {name: spark.read.options(**TABLE_OPTIONS).parquet(f"{target}/tables/{name}") for name in EXPORT_SCHEMAS}
 
 
-def report(tables: dict[str, DataFrame], carrier: str | None = None) -> dict[str, DataFrame]:
-    """Every dashboard dataset for one carrier choice over loaded tables."""
-    return carrier_report_frames(
-        tables["fact_flights"], tables["dim_airline"], tables["dim_route"], tables["dim_airport"], carrier
+def report(tables: dict[str, DataFrame], carrier: str | None = None) -> DataFrame:
+    """The carrier dashboard over loaded tables, as one long table.
+
+    The fact is read once, into totals kept in a work folder; top lists come from the
+    loaded summaries.
+    """
+    spark = tables["fact_flights"].sparkSession
+    path = new_work_dir(spark, "report-totals")
+    flight_totals(tables["fact_flights"]).write.parquet(path)
+    return carrier_report(
+        carrier_report_frames(
+            spark.read.parquet(path), tables["dim_airline"], tables["dim_route"], tables["dim_airport"], carrier
+        )
     )
+
+
+def report_from_exports(spark: SparkSession, exports_dir: str, carrier: str | None = None) -> DataFrame:
+    """The dashboard's main figures from the four exported CSV datasets alone."""
+    return dashboard_figures(report(load_exports(spark, exports_dir), carrier))

@@ -1,14 +1,12 @@
-"""Merge the latest flight status into the published flight fact.
+"""Keep each flight's latest status beside the published flight fact.
 
-Status messages are folded into a per-flight *status state* (the latest
-message by the feed's ordering, reduced with ``max``). Because ``max`` is
-associative, commutative and idempotent, merging batches in any order, or
-merging the same messages twice, yields the same state. The published fact
-is then rewritten as a new version joined with that state (copy-on-write)
-and the table is pointed at it; the version being read is never overwritten.
+Status messages are folded into the table ``flight_status``, one row per flight with its
+latest message by the feed's ordering. That is a maximum, so batches may come in any order
+and more than once. The view ``fact_flights_current`` shows every row of the published
+fact with its status: a merge costs what the status table costs and never rewrites flights.
 
-Layout under ``target``: ``fact_base`` (the fact without status),
-``status/v=<n>`` and ``fact/v=<n>`` per merge, ``merges/seq=<n>`` (log).
+Under ``target``: ``tables/flight_status/<0 or 1>``, which take turns, so the state being read
+is never overwritten, and ``tables/flight_status/_merges/seq=<n>``, the log of merges.
 """
 
 from __future__ import annotations
@@ -17,63 +15,53 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.fact import FACT_COLUMNS
-from ..operators.feed import message_order, normalized_status
-from ..sources.io import publish_table
+from ..operators.feed import message_order
+from ..sources.io import attach_table, publish_table
 
-FACT_TABLE = "fact_flights"
+CURRENT_FACT = "fact_flights_current"
+
+# Flights without an id match no status; in the join they would all meet in one task.
+CURRENT_FACT_VIEW = f"""
+CREATE OR REPLACE VIEW {CURRENT_FACT} AS
+SELECT f.*, lower(trim(s.latest.status)) AS current_status, s.latest._event_time AS status_time
+FROM fact_flights f LEFT JOIN flight_status s ON f.flight_id = s.flight_id
+WHERE f.flight_id IS NOT NULL
+UNION ALL
+SELECT *, CAST(NULL AS STRING), CAST(NULL AS TIMESTAMP_NTZ) FROM fact_flights WHERE flight_id IS NULL
+"""
 
 
-def _merges(spark: SparkSession, target: str) -> list[int]:
+def merges_done(spark: SparkSession, target: str) -> int:
+    """Number of status batches merged into the tables of ``target``."""
     try:
-        return sorted(int(r["seq"]) for r in spark.read.json(f"{target}/merges").select("seq").collect())
+        return spark.read.schema("id long, seq int").json(f"{target}/tables/flight_status/_merges").agg(F.max("seq")).first()[0] or 0
     except AnalysisException:
-        return []
-
-
-def start_fact(spark: SparkSession, fact: DataFrame, target: str) -> DataFrame:
-    """Store the fact without status and publish it with empty status columns."""
-    fact.select(*FACT_COLUMNS).write.mode("overwrite").parquet(f"{target}/fact_base")
-    base = spark.read.parquet(f"{target}/fact_base")
-    published = base.select(
-        "*", F.lit(None).cast("string").alias("current_status"), F.lit(None).cast("timestamp_ntz").alias("status_time")
-    )
-    publish_table(published, FACT_TABLE, f"{target}/fact/v=0")
-    return spark.read.parquet(f"{target}/fact/v=0")
-
-
-def batch_status(updates: DataFrame) -> DataFrame:
-    """Latest message per flight within one batch, as an orderable struct."""
-    return updates.groupBy("flight_id").agg(F.max(message_order(F.col("status").alias("status"))).alias("latest"))
+        return 0
 
 
 def merge_status(spark: SparkSession, updates: DataFrame, target: str) -> DataFrame:
-    """Fold one batch of status messages into the published fact; return the new fact."""
-    merges = _merges(spark, target)
-    seq = (merges[-1] + 1) if merges else 1
-    incoming = batch_status(updates)
-    if merges:
-        state = spark.read.parquet(f"{target}/status/v={merges[-1]}").unionByName(incoming)
-        incoming = state.groupBy("flight_id").agg(F.max("latest").alias("latest"))
-    incoming.write.mode("overwrite").parquet(f"{target}/status/v={seq}")
-    state = spark.read.parquet(f"{target}/status/v={seq}")
-    base = spark.read.parquet(f"{target}/fact_base")
-    status = state.select(
-        F.col("flight_id").alias("_fid"),
-        normalized_status(F.col("latest.status")).alias("current_status"),
-        F.col("latest._event_time").alias("status_time"),
-    )
-    # Rows without flight_id match no status; in the join they would all meet in one task.
-    unnamed = base.where("flight_id IS NULL").select(
-        "*", F.lit(None).cast("string").alias("current_status"), F.lit(None).cast("timestamp_ntz").alias("status_time")
+    """Fold a batch of status messages into the published tables; return the fact with current_status and status_time.
+
+    Flights without an id or without messages have NULL there. Messages about flights that
+    the fact lacks are kept for when the flights are appended, and add no rows.
+    """
+    folder = f"{target}/tables/flight_status"
+    done = merges_done(spark, target)
+    latest = updates.where("flight_id IS NOT NULL").groupBy("flight_id").agg(
+        F.max(message_order(F.col("status").alias("status"))).alias("latest")
     )
-    named = base.where("flight_id IS NOT NULL")
-    fact = named.join(status, named["flight_id"] == status["_fid"], "left").drop("_fid").unionByName(unnamed)
-    publish_table(fact, FACT_TABLE, f"{target}/fact/v={seq}")
-    spark.range(1).select(F.lit(seq).alias("seq")).write.mode("overwrite").json(f"{target}/merges/seq={seq}")
-    return spark.read.parquet(f"{target}/fact/v={seq}")
-
-
-def read_current_fact(spark: SparkSession, target: str) -> DataFrame:
-    merges = _merges(spark, target)
-    return spark.read.parquet(f"{target}/fact/v={merges[-1] if merges else 0}")
+    if done:
+        before = spark.read.parquet(f"{folder}/{done % 2}")
+        latest = latest.unionByName(before).groupBy("flight_id").agg(F.max("latest").alias("latest"))
+    publish_table(latest, "flight_status", f"{folder}/{(done + 1) % 2}")
+    # Each number has a folder of its own, so a repeated attempt replaces its entry.
+    spark.range(1).write.mode("overwrite").json(f"{folder}/_merges/seq={done + 1}")
+    return current_fact(spark, target)
+
+
+def current_fact(spark: SparkSession, target: str) -> DataFrame:
+    """The published fact with the status of every flight, also for an application that merged nothing itself."""
+    attach_table(spark, "fact_flights", f"{target}/tables/fact_flights")
+    attach_table(spark, "flight_status", f"{target}/tables/flight_status/{merges_done(spark, target) % 2}")
+    spark.sql(CURRENT_FACT_VIEW)
+    return spark.table(CURRENT_FACT)

@@ -68,8 +68,8 @@ def test_carrier_report_sections(spark):
     d = data("odd")
     rows = core.carrier_report(spark, d, "NA").collect()
     sections = {r["section"] for r in rows}
-    assert sections == {"carriers", "kpis", "delay_share", "top_carriers", "top_airports", "top_routes"}
-    kpis = {r["metric"]: r["value"] for r in rows if r["section"] == "kpis"}
+    assert sections == {"distinct_carriers", "kpi_scorecard", "delay_share", "top_carriers", "top_airports", "top_routes"}
+    kpis = {r["metric"]: r["value"] for r in rows if r["section"] == "kpi_scorecard"}
     want = duck(d).execute(
         f"SELECT count(*) FROM ({fact_ops.FACT_FLIGHTS_SQL}) WHERE airline_code = 'NA'").fetchall()[0][0]
     assert kpis["total_flights"] == want

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from skyledger.jobs import loads
-from skyledger.operators import fact
+from skyledger.operators import fact, history
 
 from .oracle import assert_same_rows, duck
 
@@ -55,3 +55,8 @@ def test_one_month_read_prunes_to_that_month(spark, name):
     assert "PartitionFilters" in plan and "flight_month" in plan
     sql = f"SELECT * FROM ({fact.FACT_FLIGHTS_SQL}) WHERE flight_year = 2025 AND flight_month = 3"
     assert_same_rows(got, duck(d), sql)
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_combined_history_matches_reference_sql(spark, name):
+    assert_same_rows(loads.combined_flight_history(spark, data(name)), duck(data(name)), history.COMBINED_FLIGHT_HISTORY_SQL)
