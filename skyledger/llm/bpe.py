@@ -39,18 +39,28 @@ def byte_characters() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
-class TokenAutomaton:
-    """A byte-level vocabulary with its merges, compiled to transitions between tokens."""
+class Vocabulary:
+    """The bytes of every token of a byte-level vocabulary; all that decoding needs."""
 
-    def __init__(self, definition: str):
-        """``definition``: text of a tokenizer file with a byte-level BPE model."""
-        parsed = json.loads(definition)
+    def __init__(self, parsed: dict):
+        """``parsed``: content of a tokenizer file with a byte-level BPE model."""
         to_byte = byte_characters()
         self.special = {t["content"]: t["id"] for t in parsed.get("added_tokens", [])}
-        vocabulary = parsed["model"]["vocab"]
-        self.bytes_of = {i: bytes(map(to_byte.__getitem__, t)) for t, i in vocabulary.items() if t not in self.special}
-        self.token_of = {b: i for i, b in self.bytes_of.items()}
+        self.bytes_of = {i: bytes(map(to_byte.__getitem__, t)) for t, i in parsed["model"]["vocab"].items() if t not in self.special}
         self.bytes_of |= {i: t.encode() for t, i in self.special.items()}
+
+    def decode(self, tokens: np.ndarray) -> str:
+        """The bytes on the path's arcs as text; bytes that aren't UTF-8 become replacement characters."""
+        return b"".join(map(self.bytes_of.__getitem__, tokens.tolist())).decode("utf-8", "replace")
+
+
+class TokenAutomaton(Vocabulary):
+    """A byte-level vocabulary with its merges, compiled to transitions between tokens."""
+
+    def __init__(self, parsed: dict):
+        super().__init__(parsed)
+        vocabulary, special = parsed["model"]["vocab"], set(self.special.values())
+        self.token_of = {b: i for i, b in self.bytes_of.items() if i not in special}
         self.longest = max(map(len, self.token_of))
         self.words = regex.compile(PATTERN)
         self.specials = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True)))) if self.special else None
@@ -138,14 +148,15 @@ class TokenAutomaton:
         parts += map(self.encode_word, self.words.findall(text[at:]))
         return np.frombuffer(b"".join(parts), dtype=np.int32)
 
-    def decode(self, tokens: np.ndarray) -> str:
-        """The bytes on the path's arcs as text; bytes that aren't UTF-8 become replacement characters."""
-        return b"".join(map(self.bytes_of.__getitem__, tokens.tolist())).decode("utf-8", "replace")
-
 
 @lru_cache(maxsize=1)
 def _compiled(definition: str) -> TokenAutomaton:
-    return TokenAutomaton(definition)
+    return TokenAutomaton(json.loads(definition))
+
+
+@lru_cache(maxsize=1)
+def _vocabulary(definition: str) -> Vocabulary:
+    return Vocabulary(json.loads(definition))
 
 
 def _columns(docs: DataFrame, added: str) -> str:
@@ -182,9 +193,9 @@ def decode_tokens(encoded: DataFrame, definition) -> DataFrame:
     """Add decoded (string) to rows with token_ids; NULL and empty arrays give empty text. A column decoded is replaced."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = _compiled(definition.value)
+        vocabulary = _vocabulary(definition.value)
         for batch in batches:
-            texts = [automaton.decode(t.values.to_numpy()) if t.is_valid and len(t) else "" for t in batch.column("token_ids")]
+            texts = [vocabulary.decode(t.values.to_numpy()) if t.is_valid and len(t) else "" for t in batch.column("token_ids")]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "decoded"])
 
     encoded = encoded.drop("decoded")

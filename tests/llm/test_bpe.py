@@ -1,5 +1,6 @@
 """The token automaton against the tokenizers library."""
 
+import json
 import os
 import random
 
@@ -14,7 +15,7 @@ PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 @pytest.fixture(scope="module")
 def automaton():
     with open(PATH, encoding="utf-8") as file:
-        return TokenAutomaton(file.read())
+        return TokenAutomaton(json.load(file))
 
 
 def test_equals_library(automaton):
