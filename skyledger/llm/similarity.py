@@ -4,15 +4,16 @@
    copies cost one comparison partner. Classes get a MinHash signature.
 2. Classes that agree on any band of the signature may be similar. With 24 bands
    of 4 values, a pair at the threshold is missed with probability 3e-6.
-   Linked through shared bands, they fall into candidate groups.
-3. Inside a group, signatures are compared 16 values at a time. A pair is dropped
+3. The signatures of such pairs are compared 16 values at a time. A pair is dropped
    as soon as the posterior probability that it reaches the threshold, given the
-   agreement seen so far and a uniform prior, falls below ``TOLERANCE``.
-4. The pairs that are left are verified exactly on their shingles.
-
-Groups are cut into blocks of bounded size, and each pair of blocks is a work unit
-of its own, so no task holds a whole large group. Pairs are counted inside the
-units and never become rows.
+   agreement seen so far and a uniform prior, falls below ``TOLERANCE``. Classes
+   linked by the pairs that are left fall into candidate groups. Texts that share a
+   band by chance don't link groups, so groups stay small however large the corpus is.
+4. Inside a group, pairs that pass the same test are verified exactly on their shingles.
+
+Bands and groups are cut into blocks of bounded size, and each pair of blocks is a
+work unit of its own, so no task holds a whole large group. Pairs are counted inside
+the units and never become rows.
 """
 
 from __future__ import annotations
@@ -37,6 +38,8 @@ STEP = 16
 TOLERANCE = 1e-4
 #: Shingles in one block of a candidate group.
 BLOCK_SHINGLES = 250_000
+#: Classes in one block of those that agree on a band.
+BLOCK_SIGNATURES = 4096
 
 _SEEDS = mix(np.arange(1, BANDS * BAND_VALUES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -97,8 +100,9 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array(keys[:, 0]),
                 pa.array(keys[:, 1]),
                 pa.array([s.tobytes() for s in signatures], pa.binary()),
+                pa.array([s.tobytes() for s in signatures.astype(np.uint8)], pa.binary()),
             ],
-            names=["doc_id", "key", "key2", "signature"],
+            names=["doc_id", "key", "key2", "signature", "brief"],
         )
 
 
@@ -120,6 +124,52 @@ def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _promising(signatures: np.ndarray, i: int, others: np.ndarray, need: dict[int, int]) -> np.ndarray:
+    """Those of ``others`` that agree well enough with row i after every step."""
+    agreed = np.zeros(len(others), np.int64)
+    for n, least in need.items():
+        agreed += (signatures[others, n - STEP : n] == signatures[i, n - STEP : n]).sum(axis=1)
+        others, agreed = others[agreed >= least], agreed[agreed >= least]
+    return others
+
+
+def _join_labels(label: np.ndarray, members: np.ndarray) -> None:
+    """Give everything that carries a label of the members the smallest of these labels."""
+    met = np.unique(label[members])
+    if len(met) > 1:
+        label[np.isin(label, met)] = met[0]
+
+
+def _link_band(threshold: float, tolerance: float):
+    need = least_agreement(threshold, tolerance)
+
+    def run(unit: pd.DataFrame) -> pd.DataFrame:
+        """Link the classes of a unit over promising pairs; classes linked already aren't compared."""
+        doc = unit["copy_of"].to_numpy()
+        # One byte of each value does: chance agreement only adds candidates.
+        signatures = np.frombuffer(b"".join(unit["brief"]), np.uint8).reshape(len(unit), -1)
+        label = np.arange(len(unit))
+        for i in range(len(unit) - 1):
+            others = np.arange(i + 1, len(unit))
+            others = _promising(signatures, i, others[label[others] != label[i]], need)
+            _join_labels(label, np.append(others, i))
+        linked = label != np.arange(len(unit))
+        return pd.DataFrame({"copy_of": doc[linked], "lead": doc[label[linked]]})
+
+    return run
+
+
+def _units(members: DataFrame, group: str, doc: str) -> DataFrame:
+    """Deal the members of each group into its number of ``blocks``; a unit is one block (first = second) or two."""
+    return (
+        members.withColumn("part", F.pmod(F.xxhash64(doc), "blocks"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+        .withColumn("first", F.least("part", "other"))
+        .withColumn("second", F.greatest("part", "other"))
+        .groupBy(group, "first", "second")
+    )
+
+
 def _compare(threshold: float, tolerance: float):
     need = least_agreement(threshold, tolerance)
 
@@ -139,10 +189,7 @@ def _compare(threshold: float, tolerance: float):
             others = np.arange(i + 1, len(unit))
             if across:
                 others = others[part[others] != part[i]]
-            agreed = np.zeros(len(others), np.int64)
-            for n, least in need.items():
-                agreed += (signatures[others, n - STEP : n] == signatures[i, n - STEP : n]).sum(axis=1)
-                others, agreed = others[agreed >= least], agreed[agreed >= least]
+            others = _promising(signatures, i, others, need)
             if len(others) == 0:
                 continue
             mine = flat[begins[i] : begins[i] + sizes[i]]
@@ -154,9 +201,7 @@ def _compare(threshold: float, tolerance: float):
             others = others[shared >= threshold * (sizes[i] + n - shared) - 1e-9]
             links[i] += copies[others].sum()
             links[others] += copies[i]
-            met = np.unique(label[np.append(others, i)])
-            if len(met) > 1:
-                label[np.isin(label, met)] = met[0]
+            _join_labels(label, np.append(others, i))
         return pd.DataFrame({"doc_id": doc, "links": links, "root": doc[label]})[links > 0]
 
     return run
@@ -179,19 +224,23 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, tolerance:
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     path = new_work_dir(spark, "sketches")
-    docs.where("doc_id IS NOT NULL").mapInArrow(_sketch, "doc_id long, key long, key2 long, signature binary").write.parquet(path)
+    sketched = docs.where("doc_id IS NOT NULL").mapInArrow(_sketch, "doc_id long, key long, key2 long, signature binary, brief binary")
+    sketched.write.parquet(path)
     sketches = spark.read.parquet(path)
     classes = (
         sketches.groupBy("key", "key2")
-        .agg(F.min("doc_id").alias("copy_of"), F.count("*").alias("copies"), F.first("signature").alias("signature"))
+        .agg(F.min("doc_id").alias("copy_of"), F.count("*").alias("copies"), *(F.first(c).alias(c) for c in ("signature", "brief")))
         .checkpoint()
     )
 
     width = 4 * BAND_VALUES
     keys = [F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width)) for band in range(BANDS)]
     bands = classes.select("copy_of", F.explode(F.array(*keys)).alias("band"))
-    shared = bands.groupBy("band").agg(F.min("copy_of").alias("lead"), F.max("copy_of").alias("last")).where("lead < last")
-    groups = connected_components(bands.join(shared, "band"), "copy_of", "lead")
+    shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    shared = shared.select("band", F.ceil(F.col("n") / BLOCK_SIGNATURES).alias("blocks"))
+    agreeing = bands.join(shared, "band").join(classes.select("copy_of", "brief"), "copy_of")
+    likely = _units(agreeing, "band", "copy_of").applyInPandas(_link_band(threshold, tolerance), "copy_of long, lead long")
+    groups = connected_components(likely.distinct().checkpoint(), "copy_of", "lead")
 
     members = (
         docs.join(
@@ -208,22 +257,15 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, tolerance:
         .checkpoint()
     )
     blocks = members.groupBy("candidates").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
-    units = (
-        members.join(blocks, "candidates")
-        .withColumn("part", F.pmod(F.xxhash64("doc_id"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        .withColumn("first", F.least("part", "other"))
-        .withColumn("second", F.greatest("part", "other"))
-    )
     found = (
-        units.groupBy("candidates", "first", "second")
+        _units(members.join(blocks, "candidates"), "candidates", "doc_id")
         .applyInPandas(_compare(threshold, tolerance), "doc_id long, links long, root long")
         .checkpoint()
     )
     near = connected_components(found, "doc_id", "root").withColumnRenamed("node", "copy_of")
     links = found.groupBy(F.col("doc_id").alias("copy_of")).agg(F.sum("links").alias("links"))
     classes = (
-        classes.drop("signature")
+        classes.drop("signature", "brief")
         .join(near, "copy_of", "left")
         .join(links, "copy_of", "left")
         .select(

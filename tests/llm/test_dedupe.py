@@ -117,6 +117,7 @@ def test_large_groups_are_split_into_blocks(documents, monkeypatch):
     docs = documents(*near_copies(seed=8))
     whole = sorted(map(tuple, similar_documents(docs).collect()))
     monkeypatch.setattr("skyledger.llm.similarity.BLOCK_SHINGLES", 60)
+    monkeypatch.setattr("skyledger.llm.similarity.BLOCK_SIGNATURES", 2)
     assert sorted(map(tuple, similar_documents(docs).collect())) == whole
 
 
