@@ -19,6 +19,7 @@ the units and never become rows.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 from math import comb
 
 import numpy as np
@@ -140,33 +141,51 @@ def _join_labels(label: np.ndarray, members: np.ndarray) -> None:
         label[np.isin(label, met)] = met[0]
 
 
-def _link_band(threshold: float, tolerance: float):
+def _link_alike(signatures: np.ndarray, need: dict[int, int]) -> np.ndarray:
+    """First row that each row is linked to over promising pairs; rows linked already aren't compared."""
+    places = np.arange(len(signatures))
+    label = places.copy()
+    for i in range(len(signatures) - 1):
+        others = places[i + 1 :][label[i + 1 :] != label[i]]
+        others = _promising(signatures, i, others, need) if len(others) else others
+        if len(others):
+            _join_labels(label, np.append(others, i))
+    return label
+
+
+def _link_bands(threshold: float, tolerance: float):
     need = least_agreement(threshold, tolerance)
 
-    def run(unit: pd.DataFrame) -> pd.DataFrame:
-        """Link the classes of a unit over promising pairs; classes linked already aren't compared."""
-        doc = unit["copy_of"].to_numpy()
-        # One byte of each value does: chance agreement only adds candidates.
-        signatures = np.frombuffer(b"".join(unit["brief"]), np.uint8).reshape(len(unit), -1)
-        label = np.arange(len(unit))
-        for i in range(len(unit) - 1):
-            others = np.arange(i + 1, len(unit))
-            others = _promising(signatures, i, others[label[others] != label[i]], need)
-            _join_labels(label, np.append(others, i))
-        linked = label != np.arange(len(unit))
-        return pd.DataFrame({"copy_of": doc[linked], "lead": doc[label[linked]]})
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Link the classes of each unit; rows come in order of unit, and one may go on in the next batch."""
+        held = None
+        for batch in chain(batches, [None]):
+            parts = [b for b in (held, batch) if b is not None and len(b)]
+            if not parts:
+                continue
+            rows = pa.Table.from_batches(parts).combine_chunks()
+            unit, doc = rows["unit"].to_numpy(), rows["copy_of"].to_numpy()
+            edges = np.flatnonzero(np.diff(unit, prepend=unit[0] - 1, append=unit[-1] + 1))
+            if batch is not None:
+                held, edges = rows.slice(edges[-2]).to_batches()[0], edges[:-1]
+            # One byte of each value does: chance agreement only adds candidates.
+            signatures = np.frombuffer(b"".join(rows["brief"].to_pylist()), np.uint8).reshape(len(rows), -1)
+            label = np.arange(len(rows))
+            for first, end in zip(edges, edges[1:]):
+                label[first:end] = first + _link_alike(signatures[first:end], need)
+            linked = np.flatnonzero(label != np.arange(len(rows)))
+            yield pa.RecordBatch.from_arrays([pa.array(doc[linked]), pa.array(doc[label[linked]])], names=["copy_of", "lead"])
 
     return run
 
 
-def _units(members: DataFrame, group: str, doc: str) -> DataFrame:
+def _units(members: DataFrame, doc: str) -> DataFrame:
     """Deal the members of each group into its number of ``blocks``; a unit is one block (first = second) or two."""
     return (
         members.withColumn("part", F.pmod(F.xxhash64(doc), "blocks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
         .withColumn("first", F.least("part", "other"))
         .withColumn("second", F.greatest("part", "other"))
-        .groupBy(group, "first", "second")
     )
 
 
@@ -239,7 +258,8 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, tolerance:
     shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     shared = shared.select("band", F.ceil(F.col("n") / BLOCK_SIGNATURES).alias("blocks"))
     agreeing = bands.join(shared, "band").join(classes.select("copy_of", "brief"), "copy_of")
-    likely = _units(agreeing, "band", "copy_of").applyInPandas(_link_band(threshold, tolerance), "copy_of long, lead long")
+    units = _units(agreeing, "copy_of").select(F.xxhash64("band", "first", "second").alias("unit"), "copy_of", "brief")
+    likely = units.repartition("unit").sortWithinPartitions("unit").mapInArrow(_link_bands(threshold, tolerance), "copy_of long, lead long")
     groups = connected_components(likely.distinct().checkpoint(), "copy_of", "lead")
 
     members = (
@@ -258,7 +278,8 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, tolerance:
     )
     blocks = members.groupBy("candidates").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
     found = (
-        _units(members.join(blocks, "candidates"), "candidates", "doc_id")
+        _units(members.join(blocks, "candidates"), "doc_id")
+        .groupBy("candidates", "first", "second")
         .applyInPandas(_compare(threshold, tolerance), "doc_id long, links long, root long")
         .checkpoint()
     )
