@@ -238,7 +238,8 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, tolerance:
     links), copy_of (smallest doc_id with the same words) and n_links (other
     documents linked to it, copies included). NULL texts, texts without words and
     rows without doc_id have no links and form their own class. Rows that share a
-    doc_id count as copies or near copies like any others.
+    doc_id are counted like any others if their words are equal; of different texts
+    under one doc_id, only one is compared with near copies.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), "text")
