@@ -90,20 +90,26 @@ def _signatures(shingles: np.ndarray, begins: np.ndarray) -> np.ndarray:
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per document; those without words have neither key nor signature."""
+    names = ["doc_id", "digest", "key", "key2", "signature", "brief"]
     for block in (b for batch in batches for b in text_blocks(batch)):
         rows, keys, shingles, begins = _rows_with_shingles(block)
+        known = block.select(names[:2])
+        wordless = np.setdiff1d(np.arange(len(block)), rows)
+        nothing = [pa.nulls(len(wordless), kind) for kind in (pa.int64(), pa.int64(), pa.binary(), pa.binary())]
+        yield pa.RecordBatch.from_arrays([*known.take(pa.array(wordless)).columns, *nothing], names=names)
         if len(rows) == 0:
             continue
         signatures = _signatures(shingles, begins)
         yield pa.RecordBatch.from_arrays(
             [
-                block.column("doc_id").take(pa.array(rows)),
+                *known.take(pa.array(rows)).columns,
                 pa.array(keys[:, 0]),
                 pa.array(keys[:, 1]),
                 pa.array([s.tobytes() for s in signatures], pa.binary()),
                 pa.array([s.tobytes() for s in signatures.astype(np.uint8)], pa.binary()),
             ],
-            names=["doc_id", "key", "key2", "signature", "brief"],
+            names=names,
         )
 
 
@@ -113,7 +119,7 @@ def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if len(rows) == 0:
             continue
         signatures, edges = _signatures(shingles, begins), np.append(begins, len(shingles))
-        kept = block.select(["doc_id", "copies", "candidates"]).take(pa.array(rows))
+        kept = block.select(["node", "copies", "candidates"]).take(pa.array(rows))
         yield pa.RecordBatch.from_arrays(
             [
                 *kept.columns,
@@ -121,7 +127,7 @@ def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array([shingles[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary()),
                 pa.array([s.tobytes() for s in signatures], pa.binary()),
             ],
-            names=["doc_id", "copies", "candidates", "n_shingles", "shingles", "signature"],
+            names=["node", "copies", "candidates", "n_shingles", "shingles", "signature"],
         )
 
 
@@ -164,7 +170,7 @@ def _link_bands(threshold: float, tolerance: float):
             if not parts:
                 continue
             rows = pa.Table.from_batches(parts).combine_chunks()
-            unit, doc = rows["unit"].to_numpy(), rows["copy_of"].to_numpy()
+            unit, node = rows["unit"].to_numpy(), rows["node"].to_numpy()
             edges = np.flatnonzero(np.diff(unit, prepend=unit[0] - 1, append=unit[-1] + 1))
             if batch is not None:
                 held, edges = rows.slice(edges[-2]).to_batches()[0], edges[:-1]
@@ -174,15 +180,15 @@ def _link_bands(threshold: float, tolerance: float):
             for first, end in zip(edges, edges[1:]):
                 label[first:end] = first + _link_alike(signatures[first:end], need)
             linked = np.flatnonzero(label != np.arange(len(rows)))
-            yield pa.RecordBatch.from_arrays([pa.array(doc[linked]), pa.array(doc[label[linked]])], names=["copy_of", "lead"])
+            yield pa.RecordBatch.from_arrays([pa.array(node[linked]), pa.array(node[label[linked]])], names=["node", "lead"])
 
     return run
 
 
-def _units(members: DataFrame, doc: str) -> DataFrame:
+def _units(members: DataFrame) -> DataFrame:
     """Deal the members of each group into its number of ``blocks``; a unit is one block (first = second) or two."""
     return (
-        members.withColumn("part", F.pmod(F.xxhash64(doc), "blocks"))
+        members.withColumn("part", F.pmod(F.xxhash64("node"), "blocks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
         .withColumn("first", F.least("part", "other"))
         .withColumn("second", F.greatest("part", "other"))
@@ -194,8 +200,8 @@ def _compare(threshold: float, tolerance: float):
 
     def run(unit: pd.DataFrame) -> pd.DataFrame:
         """Links between the members of a unit: within its block if it has one, else between its two."""
-        unit = unit.sort_values("doc_id", ignore_index=True)
-        doc, copies = unit["doc_id"].to_numpy(), unit["copies"].to_numpy()
+        unit = unit.sort_values("node", ignore_index=True)
+        node, copies = unit["node"].to_numpy(), unit["copies"].to_numpy()
         part = unit["part"].to_numpy()
         across = bool((unit["first"] != unit["second"]).iloc[0])
         signatures = np.frombuffer(b"".join(unit["signature"]), np.uint32).reshape(len(unit), -1)
@@ -221,93 +227,105 @@ def _compare(threshold: float, tolerance: float):
             links[i] += copies[others].sum()
             links[others] += copies[i]
             _join_labels(label, np.append(others, i))
-        return pd.DataFrame({"doc_id": doc, "links": links, "root": doc[label]})[links > 0]
+        return pd.DataFrame({"node": node, "links": links, "root": node[label]})[links > 0]
 
     return run
 
 
-def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, tolerance: float = TOLERANCE) -> DataFrame:
-    """Near-duplicate class and number of similar documents of each document.
-
-    ``docs`` needs doc_id and text; other columns are ignored. Words are runs of
-    letters and digits in any case; two documents are linked if the Jaccard similarity of
-    their sets of five-word shingles is at least ``threshold``. A text of one to
-    four words is one shingle by itself.
-
-    Returns one row per input row: doc_id, class_id (smallest doc_id reachable over
-    links), copy_of (smallest doc_id with the same words) and n_links (other
-    documents linked to it, copies included). NULL texts, texts without words and
-    rows without doc_id have no links and form their own class. Rows that share a
-    doc_id are counted like any others if their words are equal; of different texts
-    under one doc_id, only one is compared with near copies.
-    """
+def _classify(docs: DataFrame, threshold: float, tolerance: float) -> DataFrame:
+    """Result of similar_documents with two columns more: digest (hash of the text) and stays (first document of its class)."""
     spark = docs.sparkSession
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    docs = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("digest"))
     path = new_work_dir(spark, "sketches")
-    sketched = docs.where("doc_id IS NOT NULL").mapInArrow(_sketch, "doc_id long, key long, key2 long, signature binary, brief binary")
+    named = docs.withColumn("text", F.when(F.col("doc_id").isNotNull(), F.col("text")))
+    sketched = named.mapInArrow(_sketch, "doc_id long, digest long, key long, key2 long, signature binary, brief binary")
     sketched.write.parquet(path)
     sketches = spark.read.parquet(path)
+    # Classes are numbered, as different texts may share a doc_id; the checkpoint keeps the numbers.
     classes = (
-        sketches.groupBy("key", "key2")
-        .agg(F.min("doc_id").alias("copy_of"), F.count("*").alias("copies"), *(F.first(c).alias(c) for c in ("signature", "brief")))
+        sketches.where("key IS NOT NULL")
+        .groupBy("key", "key2")
+        .agg(
+            F.min(F.struct("doc_id", "digest")).alias("first"), F.count("*").alias("copies"), *(F.first(c).alias(c) for c in ("signature", "brief"))
+        )
+        .withColumn("node", F.monotonically_increasing_id())
         .checkpoint()
     )
 
     width = 4 * BAND_VALUES
     keys = [F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width)) for band in range(BANDS)]
-    bands = classes.select("copy_of", F.explode(F.array(*keys)).alias("band"))
+    bands = classes.select("node", F.explode(F.array(*keys)).alias("band"))
     shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     shared = shared.select("band", F.ceil(F.col("n") / BLOCK_SIGNATURES).alias("blocks"))
-    agreeing = bands.join(shared, "band").join(classes.select("copy_of", "brief"), "copy_of")
-    units = _units(agreeing, "copy_of").select(F.xxhash64("band", "first", "second").alias("unit"), "copy_of", "brief")
-    likely = units.repartition("unit").sortWithinPartitions("unit").mapInArrow(_link_bands(threshold, tolerance), "copy_of long, lead long")
-    groups = connected_components(likely.distinct().checkpoint(), "copy_of", "lead")
+    agreeing = bands.join(shared, "band").join(classes.select("node", "brief"), "node")
+    units = _units(agreeing).select(F.xxhash64("band", "first", "second").alias("unit"), "node", "brief")
+    likely = units.repartition("unit").sortWithinPartitions("unit").mapInArrow(_link_bands(threshold, tolerance), "node long, lead long")
+    groups = connected_components(likely.distinct().checkpoint(), "node", "lead")
 
     members = (
-        docs.join(
-            groups.join(classes, F.col("node") == F.col("copy_of")).select(
-                F.col("node").alias("doc_id"), "copies", F.col("component").alias("candidates")
-            ),
-            "doc_id",
-        )
-        .dropDuplicates(["doc_id"])
+        docs.join(groups.join(classes, "node").select("first.*", "node", "copies", F.col("component").alias("candidates")), ["doc_id", "digest"])
+        .dropDuplicates(["doc_id", "digest"])
         .mapInArrow(
             _members,
-            "doc_id long, copies long, candidates long, n_shingles long, shingles binary, signature binary",
+            "node long, copies long, candidates long, n_shingles long, shingles binary, signature binary",
         )
         .checkpoint()
     )
     blocks = members.groupBy("candidates").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
     found = (
-        _units(members.join(blocks, "candidates"), "doc_id")
+        _units(members.join(blocks, "candidates"))
         .groupBy("candidates", "first", "second")
-        .applyInPandas(_compare(threshold, tolerance), "doc_id long, links long, root long")
+        .applyInPandas(_compare(threshold, tolerance), "node long, links long, root long")
         .checkpoint()
     )
-    near = connected_components(found, "doc_id", "root").withColumnRenamed("node", "copy_of")
-    links = found.groupBy(F.col("doc_id").alias("copy_of")).agg(F.sum("links").alias("links"))
+    near = connected_components(found, "node", "root").join(classes.select("node", "first"), "node")
+    leads = near.groupBy("component").agg(F.min("first").alias("lead"))
+    links = found.groupBy("node").agg(F.sum("links").alias("links"))
     classes = (
         classes.drop("signature", "brief")
-        .join(near, "copy_of", "left")
-        .join(links, "copy_of", "left")
+        .join(near.join(leads, "component").select("node", "lead"), "node", "left")
+        .join(links, "node", "left")
         .select(
             "key",
             "key2",
-            "copy_of",
-            F.coalesce("component", "copy_of").alias("class_id"),
+            F.coalesce("lead", "first").alias("lead"),
+            F.col("first.doc_id").alias("copy_of"),
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         )
     )
-    linked = sketches.select("doc_id", "key", "key2").join(classes, ["key", "key2"]).drop("key", "key2")
-    rest = docs.join(sketches.select("doc_id"), "doc_id", "left_anti")
-    return linked.select("doc_id", "class_id", "copy_of", "n_links").unionByName(
-        rest.select(
-            "doc_id", F.col("doc_id").alias("class_id"), F.col("doc_id").alias("copy_of"), F.lit(0).cast("long").alias("n_links")
-        )
+    own = F.col("doc_id")
+    linked = sketches.select("doc_id", "digest", "key", "key2").join(classes, ["key", "key2"])
+    linked = linked.withColumns({"class_id": F.col("lead.doc_id"), "stays": F.col("lead") == F.struct("doc_id", "digest")})
+    rest = sketches.where("key IS NULL").withColumns(
+        {"class_id": own, "copy_of": own, "n_links": F.lit(0).cast("long"), "stays": F.lit(True)}
     )
+    columns = ["doc_id", "digest", "class_id", "copy_of", "n_links", "stays"]
+    return linked.select(*columns).unionByName(rest.select(*columns))
+
+
+def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, tolerance: float = TOLERANCE) -> DataFrame:
+    """Near-duplicate class and number of similar documents of each document.
+
+    ``docs`` needs doc_id and text; other columns are ignored. Words are runs of
+    letters and digits in any case; two documents are linked if the Jaccard similarity of
+    their sets of five-word shingles is at least ``threshold``. A text of one to
+    four words is one shingle by itself.
+
+    Returns one row per input row: doc_id, class_id (smallest doc_id reachable over
+    links), copy_of (smallest doc_id with the same words) and n_links (other
+    documents linked to it, copies included). NULL texts, texts without words and
+    rows without doc_id have no links and form their own class. Rows that share a
+    doc_id are counted and compared like any others.
+    """
+    return _classify(docs, threshold, tolerance).select("doc_id", "class_id", "copy_of", "n_links")
 
 
 def keep_one_of_each_class(docs: DataFrame) -> DataFrame:
-    """Drop every document that has a near duplicate with a smaller doc_id in its class; all columns stay."""
-    extra = similar_documents(docs).where("class_id < doc_id").select(F.col("doc_id").alias("_similar")).distinct()
-    return docs.join(extra, docs["doc_id"] == extra["_similar"], "left_anti")
+    """Keep only the document with the smallest doc_id of each near-duplicate class; all columns stay.
+
+    Of different texts under that doc_id one is kept. Rows equal in doc_id and text are
+    one document: they stay or go together.
+    """
+    gone = _classify(docs, THRESHOLD, TOLERANCE).where("NOT stays")
+    gone = gone.select(F.col("doc_id").alias("_similar"), F.col("digest").alias("_digest")).distinct()
+    return docs.join(gone, (docs["doc_id"] == gone["_similar"]) & (F.xxhash64(docs["text"]) == gone["_digest"]), "left_anti")

@@ -131,6 +131,16 @@ def test_similar_odd_rows(documents):
     assert sorted(r["doc_id"] or 0 for r in kept.collect()) == [0, 1, 2, 3, 4, 6]
 
 
+def test_texts_that_share_a_doc_id_are_each_compared(documents):
+    base, other = ([f"{c}{i}" for i in range(60)] for c in "ab")
+    near = lambda words: " ".join([*words[:-1], "end"])
+    rows = [(1, " ".join(base)), (1, " ".join(other)), (1, ""), (2, near(base)), (3, near(other)), (3, "alone here"), (4, near(near(base).split()))]
+    found = sorted((r["doc_id"], r["class_id"], r["copy_of"], r["n_links"]) for r in similar_documents(documents(*rows)).collect())
+    assert found == [(1, 1, 1, 0), (1, 1, 1, 1), (1, 1, 1, 2), (2, 1, 2, 2), (3, 1, 3, 1), (3, 3, 3, 0), (4, 1, 2, 2)]
+    kept = sorted((r["doc_id"], r["text"]) for r in keep_one_of_each_class(documents(*rows)).collect())
+    assert kept == sorted([(1, " ".join(base)), (1, " ".join(other)), (1, ""), (3, "alone here")])
+
+
 def test_pruning_keeps_pairs_at_the_threshold():
     """A pair whose similarity is the threshold passes the first step far more often than not."""
     need = least_agreement(0.8, 1e-4)
