@@ -34,32 +34,28 @@ def _windows(lines: Column, run_lines: int) -> Column:
 
 
 def line_windows(docs: DataFrame, run_lines: int = RUN_LINES) -> DataFrame:
-    """One row per window of lines: doc_id, start, window, places, and line and place of its fingerprint."""
+    """One row per window of lines: doc_id, digest of the text, start, window, places, and line and place of its fingerprint."""
     hashes = F.transform(
         F.split("text", "\n"), lambda line, place: F.struct(F.xxhash64(F.trim(line)).alias("line"), place.alias("place"))
     )
     filled = F.filter(hashes, lambda x: x["line"] != F.xxhash64(F.lit("")))
     # The array of one element makes Spark compute the lines once per text, not once per window.
     windows = F.transform(F.array(filled), lambda lines: _windows(lines, run_lines))[0]
-    rows = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", F.explode(windows).alias("w"))
+    rows = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", F.xxhash64("text").alias("digest"), F.explode(windows).alias("w"))
     return rows.select(
-        "doc_id", "w.start", "w.window", "w.places", F.col("w.mark.line").alias("mark"), F.col("w.mark.place").alias("mark_place")
+        "doc_id", "digest", "w.start", "w.window", "w.places", F.col("w.mark.line").alias("mark"), F.col("w.mark.place").alias("mark_place")
     )
 
 
 def repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES) -> DataFrame:
-    """Places of the lines covered by a window that occurs earlier, as one array per document."""
+    """Places of the lines covered by a window that occurs earlier, as one array per document (doc_id and digest of the text)."""
     windows = line_windows(docs, run_lines)
-    shared = (
-        windows.groupBy("mark")
-        .agg(*(f("doc_id").alias(f"{f.__name__}_doc") for f in (F.min, F.max)), *(f("mark_place").alias(f"{f.__name__}_place") for f in (F.min, F.max)))
-        .where("min_doc < max_doc OR min_place < max_place")
-        .select("mark")
-    )
-    matches = windows.join(shared, "mark").select("window", "doc_id", "start", "places")
-    first = matches.groupBy("window").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    later = matches.join(first.select("window", "first"), "window").where("first < struct(doc_id, start)")
-    return later.groupBy("doc_id").agg(F.flatten(F.collect_set("places")).alias("repeated"))
+    place = F.xxhash64("doc_id", "digest", "mark_place")
+    shared = windows.groupBy("mark").agg(F.min(place).alias("one"), F.max(place).alias("other")).where("one < other").select("mark")
+    matches = windows.join(shared, "mark").select("window", "doc_id", "digest", "start", "places")
+    first = matches.groupBy("window").agg(F.min(F.struct("doc_id", "digest", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    later = matches.join(first.select("window", "first"), "window").where("first < struct(doc_id, digest, start)")
+    return later.groupBy("doc_id", "digest").agg(F.flatten(F.collect_set("places")).alias("repeated"))
 
 
 def remove_repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES) -> DataFrame:
@@ -71,13 +67,14 @@ def remove_repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES) -> DataFr
     Lines are compared without spaces at their ends; blank lines are passed over
     when lines are compared and never deleted.
 
-    A NULL text stays NULL with 0 lines. Rows that share a doc_id count as one
-    document. Rows without doc_id are returned unchanged.
+    A NULL text stays NULL with 0 lines. Rows equal in doc_id and text count as one
+    document; different texts under one doc_id are told apart, and which of them is
+    the earlier depends on a hash. Rows without doc_id are returned unchanged.
     """
-    repeated = repeated_lines(docs, run_lines).select(F.col("doc_id").alias("_doc"), F.col("repeated").alias("_repeated"))
+    repeated = repeated_lines(docs, run_lines).toDF("_doc", "_digest", "_repeated")
     columns = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
-    lined = docs.select(*columns, F.split("text", "\n").alias("_lines")).drop("text")
-    joined = lined.join(repeated, lined["doc_id"] == repeated["_doc"], "left")
+    lined = docs.select(*columns, F.split("text", "\n").alias("_lines"), F.xxhash64("text").alias("_text")).drop("text")
+    joined = lined.join(repeated, (lined["doc_id"] == repeated["_doc"]) & (lined["_text"] == repeated["_digest"]), "left")
     places = F.sequence(F.lit(0), F.size("_lines") - 1)
     kept = F.transform(F.array_except(places, F.col("_repeated")), lambda i: F.get(F.col("_lines"), i))
     text = F.array_join(F.when(F.col("_repeated").isNull(), F.col("_lines")).otherwise(kept), "\n")

@@ -79,6 +79,11 @@ def test_lines_odd_rows(documents):
     assert remove_repeated_lines(documents()).collect() == []
 
 
+def test_lines_are_removed_only_from_the_text_that_repeats_them(documents):
+    rows = [(1, "a\nb"), (2, "a\nb\nc"), (2, "d\ne\nf")]
+    assert sorted(r["text"] for r in remove_repeated_lines(documents(*rows)).collect()) == ["a\nb", "c", "d\ne\nf"]
+
+
 def shingles(text):
     words = text.lower().split()
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
