@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -23,7 +24,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.words import Words, mix, plain_words, text_blocks
-from skyledger.session import new_work_dir
 
 #: Items with fewer words say too little to be searched for.
 MIN_WORDS = 8
@@ -143,6 +143,16 @@ class BenchmarkIndex:
             yield row, self.items[number][0], int(first - edges[row]), int(last - first), edits
 
 
+def _indexes(benchmark: DataFrame) -> Iterator[BenchmarkIndex]:
+    """The benchmark in parts of bounded size; each is sent to all tasks and searched for in one pass over the documents."""
+    items = benchmark.select("item_id", "text").where("item_id IS NOT NULL AND text IS NOT NULL")
+    total = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
+    passes = int(total // PASS_CHARACTERS) + 1
+    for part in range(passes):
+        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == part)
+        yield BenchmarkIndex([(r["item_id"], r["text"]) for r in chosen.collect()])
+
+
 def contaminated_spans(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark items that occur in documents with at most a fifth of their words edited.
 
@@ -150,19 +160,8 @@ def contaminated_spans(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ignored. Words are runs of letters and digits in any case. Returns doc_id, item_id, first_word,
     n_words and edits for each place found. NULL texts and items that have no
     item_id or fewer than MIN_WORDS words match nothing; repeated items and documents are reported each.
-
-    The benchmark is read in parts of bounded size; each part is sent to all tasks
-    and searched for in one pass over the documents.
     """
-    items = benchmark.select("item_id", "text").where("item_id IS NOT NULL AND text IS NOT NULL")
-    total = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
-    passes = int(total // PASS_CHARACTERS) + 1
-    found = None
-    for part in range(passes):
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == part)
-        hits = _search(docs, BenchmarkIndex([(r["item_id"], r["text"]) for r in chosen.collect()]))
-        found = hits if found is None else found.unionByName(hits)
-    return found
+    return reduce(DataFrame.unionByName, (_search(docs, index) for index in _indexes(benchmark)))
 
 
 def _search(docs: DataFrame, index: BenchmarkIndex) -> DataFrame:
@@ -183,8 +182,22 @@ def _search(docs: DataFrame, index: BenchmarkIndex) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Drop every document that holds a benchmark item; all columns stay."""
-    path = new_work_dir(docs.sparkSession, "contaminated")
-    contaminated_spans(docs, benchmark).select(F.col("doc_id").alias("_leak")).distinct().write.parquet(path)
-    leaks = docs.sparkSession.read.parquet(path)
-    return docs.join(leaks, docs["doc_id"] == leaks["_leak"], "left_anti")
+    """Drop every document that holds a benchmark item; all columns stay.
+
+    Rows are judged one by one, so it doesn't matter whether doc_id is NULL or repeated.
+    """
+    for index in _indexes(benchmark):
+        docs = _without_hits(docs, index)
+    return docs
+
+
+def _without_hits(docs: DataFrame, index: BenchmarkIndex) -> DataFrame:
+    shipped = docs.sparkSession.sparkContext.broadcast(index)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (b for batch in batches for b in text_blocks(batch)):
+            clean = np.ones(len(block), dtype=bool)
+            clean[[row for row, *_ in shipped.value.search(plain_words(block.column("text")))]] = False
+            yield block.filter(pa.array(clean))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -41,10 +41,10 @@ def test_leaks_are_found_with_edits(spark, documents):
 def test_leaks_odd_rows(spark, documents):
     item = "one two three four five six seven eight nine ten"
     benchmark = spark.createDataFrame([(1, item), (1, item)], "item_id long, text string")
-    rows = [(1, None), (2, ""), (3, "ONE two, three-four five six seven eight nine ten!"), (None, item), (4, "one two")]
+    rows = [(1, None), (2, ""), (3, "ONE two, three-four five six seven eight nine ten!"), (None, item), (3, "one two")]
     kept = drop_contaminated(documents(*rows), benchmark)
     assert kept.columns == ["doc_id", "text", "node", "n_removed"]
-    assert {1, 2, 4} <= {r["doc_id"] for r in kept.collect()} <= {None, 1, 2, 4}
+    assert [(r["doc_id"], r["text"]) for r in kept.collect()] == [(1, None), (2, ""), (3, "one two")]
     assert contaminated_spans(documents(), benchmark).collect() == []
     assert contaminated_spans(documents(*rows), benchmark.limit(0)).collect() == []
 
