@@ -1,8 +1,8 @@
 """Corpus jobs over a folder of Parquet tables; each takes (spark, data_dir).
 
 The folder holds ``documents.parquet`` (doc_id, text, lang, source, n_chars),
-``benchmark.parquet`` (item_id, text), ``pages.parquet`` (page_id, url, html) and
-``embeddings.parquet`` (vec_id, embedding).
+``labels.parquet`` (doc_id, toxic), ``benchmark.parquet`` (item_id, text),
+``pages.parquet`` (page_id, url, html) and ``embeddings.parquet`` (vec_id, embedding).
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import bpe, contamination, language, licences, lines, similarity, substrings, topk, warc
+from skyledger.llm import bpe, contamination, language, licences, lines, similarity, substrings, topk, toxicity, warc
 from skyledger.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -64,3 +64,8 @@ def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licences stated in every document."""
     return licences.find_licences(read_table(spark, data_dir, "documents"))
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labelled ones."""
+    return toxicity.label_toxic(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
