@@ -79,14 +79,16 @@ def weigh_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def text_bags(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text, subword and share of the text, for every different subword of each text, in order of text."""
-    row, weight = weigh_words(texts)
-    pairs, weights = [], []
-    for bucket, word in subwords(texts):
-        pairs.append(row[word] << BUCKET_BITS | bucket)
-        weights.append(weight[word])
-    pairs, place = np.unique(np.concatenate(pairs), return_inverse=True)
-    weights, row = np.bincount(place, np.concatenate(weights)), pairs >> BUCKET_BITS
-    return row, pairs & ((1 << BUCKET_BITS) - 1), weights / (np.bincount(row, weights) + PADDING)[row]
+    bags = []
+    for first in range(0, len(texts), BATCH):  # a few texts at a time, as all subwords of all texts need much memory
+        part = texts[first : first + BATCH]
+        row, weight = weigh_words(part)
+        pairs, weights = zip(*((row[word] << BUCKET_BITS | bucket, weight[word]) for bucket, word in subwords(part)))
+        pairs, place = np.unique(np.concatenate(pairs), return_inverse=True)
+        weights, row = np.bincount(place, np.concatenate(weights)), pairs >> BUCKET_BITS
+        share = weights / (np.bincount(row, weights) + PADDING)[row]
+        bags.append(((row + first).astype(np.int32), (pairs & ((1 << BUCKET_BITS) - 1)).astype(np.int32), share.astype(np.float32)))
+    return tuple(np.concatenate(column) for column in zip(*bags)) if bags else (np.empty(0, np.int32),) * 3
 
 
 def learn(texts: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, float]:
@@ -99,13 +101,14 @@ def learn(texts: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, float]:
     row, bucket, share = text_bags(texts)
     known = np.bincount(bucket, minlength=len(values))[bucket] >= COMMON
     row, share = row[known], share[known]
-    buckets, part = np.unique(bucket[known], return_inverse=True)
+    buckets = np.unique(bucket[known])
+    part = np.searchsorted(buckets, bucket[known]).astype(np.int32)
     starts = np.searchsorted(row, np.arange(len(texts) + 1))
     present = np.flatnonzero(np.diff(starts))
     if len(np.unique(toxic[present])) < 2:
         return values, 0.0
     weight = np.where(toxic == 1, 0.5 / max(toxic[present].sum(), 1), 0.5 / max((1 - toxic[present]).sum(), 1)) * len(present)
-    share = share * SCALE
+    share *= np.float32(SCALE)
 
     rng = np.random.default_rng(1)
     weights = [rng.normal(0, 0.1, (len(buckets), DIMENSIONS)), rng.normal(0, 0.5, DIMENSIONS), np.zeros(1)]
