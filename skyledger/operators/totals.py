@@ -1,8 +1,8 @@
 """Sums of the flight fact by carrier, route and delay class, from which all reports follow.
 
 The table has one row per carrier, route and delay class, however many flights there
-are. Its measures only add up, so the totals of two batches of flights are merged by
-summing them, and a report or summary never needs the flights again.
+are. Its measures only add up, so the totals of several batches of flights are simply put
+together, and a report or summary never needs the flights again.
 """
 
 from __future__ import annotations
@@ -16,12 +16,11 @@ TOTAL_KEYS = (
     "airline_code", "departure_airport", "arrival_airport", "dep_city", "dep_country", "arr_city", "delay_category",
 )
 _SUMMED = ("passengers_boarded", "ticket_revenue_usd", "delay_minutes", "distance_km")
-MEASURES = ("records", "flights", *_SUMMED, *(f"{c}_rows" for c in _SUMMED))
 
 
-def flight_totals(fact: DataFrame) -> DataFrame:
-    """Totals of the lenient fact: rows, rows with an id, and sum and count of each measure."""
-    return fact.groupBy(*TOTAL_KEYS).agg(
+def flight_totals(fact: DataFrame, by_month: bool = False) -> DataFrame:
+    """Totals of the lenient fact: rows, rows with an id, and sum and count of each measure; ``by_month`` keeps months apart."""
+    return fact.groupBy(*TOTAL_KEYS, *(("flight_year", "flight_month") if by_month else ())).agg(
         F.count("*").alias("records"),
         F.count("flight_id").alias("flights"),
         *(F.sum(c).alias(c) for c in _SUMMED),
@@ -29,11 +28,6 @@ def flight_totals(fact: DataFrame) -> DataFrame:
     )
 
 
-def merge_totals(one: DataFrame, other: DataFrame) -> DataFrame:
-    """Totals of two sets of flights together."""
-    return one.unionByName(other).groupBy(*TOTAL_KEYS).agg(*(F.sum(m).alias(m) for m in MEASURES))
-
-
 def _mean(measure: str):
     return F.try_divide(F.sum(measure), F.sum(f"{measure}_rows"))
 

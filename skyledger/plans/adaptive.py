@@ -2,14 +2,14 @@
 
 Ingest flights (header CSV, inferred types), airports (JSON, array or one
 object per line) and aircraft (Parquet); land them unchanged as ``raw_*``
-tables; build the lenient fact from the landed flights and airports and
-publish it; summarise the *published* fact (so the fact plan runs once) into
-``dim_airline``, ``dim_route`` and ``dim_airport``; export all four as header
-CSV. Every output is replaced on each run, so a re-run (or a retry after a
-partial attempt) leaves the same tables as one clean run.
-
-Layout under ``target``: ``raw/<table>``, ``tables/<table>``,
-``exports/<table>.csv`` and ``_run/fallbacks`` (the column fallbacks used).
+tables; build the lenient fact from the landed flights and airports; sum it up
+and make ``dim_airline``, ``dim_route`` and ``dim_airport`` from the sums; publish
+all seven tables at once and export the last four as header CSV. Every output is
+replaced on each run, so a re-run (or a retry after a partial attempt) leaves the
+same tables as one clean run, and a failing run leaves those of the run before.
+
+Layout under ``target``: see ``published`` for the tables; ``exports/<table>.csv``
+and ``_run/fallbacks`` (the column fallbacks used).
 """
 
 from __future__ import annotations
@@ -20,11 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..operators import totals
 from ..operators.fact import fact_flights
-from ..operators.summaries import airline_summary, airport_summary, route_summary
 from ..profiles import resolve_adaptive_flights
 from ..session import run_concurrently
-from ..sources.io import attach_table, export_csv, publish_table, row_counts, scan_csv, scan_json, scan_parquet
+from ..sources.io import export_csv, scan_csv, scan_json, scan_parquet
+from .published import Stored, open_published, publish, published_counts, read_stored, write_by_month, write_table
 
 log = logging.getLogger(__name__)
 
@@ -32,15 +33,9 @@ RAW_TABLES = ("raw_flights", "raw_airports", "raw_aircrafts")
 PUBLISHED_TABLES = ("fact_flights", "dim_airline", "dim_route", "dim_airport")
 
 
-def land_raw_tables(spark: SparkSession, sources: dict[str, DataFrame], target: str) -> dict[str, DataFrame]:
-    """Replace each raw table with its source as read (all three written side by side);
-    return the landed tables."""
-    def land(name, df):
-        path = f"{target}/raw/{name}"
-        publish_table(df, name, path)
-        return spark.read.parquet(path)
-
-    return run_concurrently({name: (lambda n=name, d=df: land(n, d)) for name, df in sources.items()})
+def land_raw_tables(spark: SparkSession, sources: dict[str, DataFrame], target: str) -> dict[str, Stored]:
+    """Write each source as read, all side by side."""
+    return run_concurrently({name: (lambda n=name, d=df: write_table(d, target, n)) for name, df in sources.items()})
 
 
 def record_fallbacks(spark: SparkSession, messages: list[str], target: str) -> None:
@@ -51,17 +46,22 @@ def record_fallbacks(spark: SparkSession, messages: list[str], target: str) -> N
     notes.write.mode("overwrite").json(f"{target}/_run/fallbacks")
 
 
-def publish_and_export(spark: SparkSession, tables: dict[str, DataFrame], target: str) -> dict[str, DataFrame]:
-    """Publish each table at ``target/tables/<name>`` and export it as CSV; tables
-    are handled side by side."""
-    def one(name, df):
-        path = f"{target}/tables/{name}"
-        publish_table(df, name, path)
-        stored = spark.read.parquet(path)
-        export_csv(stored, f"{target}/exports/{name}.csv")
-        return stored
+def store_fact(spark: SparkSession, fact: DataFrame, target: str) -> dict[str, Stored]:
+    """Write fact rows and their totals, both by month."""
+    flights = write_by_month(fact, target, "fact_flights")
+    sums = totals.flight_totals(read_stored(spark, target, "fact_flights", flights), by_month=True)
+    return {"fact_flights": flights, "flight_totals": write_by_month(sums, target, "flight_totals")}
+
 
-    return run_concurrently({name: (lambda n=name, d=df: one(n, d)) for name, df in tables.items()})
+def store_summaries(spark: SparkSession, flight_totals: Stored, target: str) -> dict[str, Stored]:
+    """Write the carrier, route and airport summaries that follow from the totals."""
+    sums = read_stored(spark, target, "flight_totals", flight_totals)
+    summaries = {
+        "dim_airline": totals.airline_summary(sums),
+        "dim_route": totals.route_summary(sums),
+        "dim_airport": totals.airport_summary(sums),
+    }
+    return run_concurrently({name: (lambda n=name, d=df: write_table(d, target, n)) for name, df in summaries.items()})
 
 
 def run_adaptive(
@@ -84,33 +84,28 @@ def run_adaptive(
         "raw_aircrafts": scan_parquet(spark, aircraft_parquet),
     }
     resolution = resolve_adaptive_flights(sources["raw_flights"].columns, overrides)
-    landed = land_raw_tables(spark, sources, target)
+    stored = land_raw_tables(spark, sources, target)
+    flights, airports = (read_stored(spark, target, name, stored[name]) for name in ("raw_flights", "raw_airports"))
+    stored |= publish_fact(spark, fact_flights(flights, airports, resolution=resolution), target, stored)
     record_fallbacks(spark, resolution.fallbacks, target)
+    return published_counts(spark, {name: stored[name] for name in (*RAW_TABLES, *PUBLISHED_TABLES)})
 
-    fact = fact_flights(landed["raw_flights"], landed["raw_airports"], resolution=resolution)
-    return row_counts({**landed, **publish_fact(spark, fact, target)})
 
-
-def publish_fact(spark: SparkSession, fact: DataFrame, target: str) -> dict[str, DataFrame]:
-    """Publish and export the lenient fact and the three summaries made from the stored fact."""
-    published = publish_and_export(spark, {"fact_flights": fact}, target)
-    stored_fact = published["fact_flights"]
-    summaries = {
-        "dim_airline": airline_summary(stored_fact),
-        "dim_route": route_summary(stored_fact),
-        "dim_airport": airport_summary(stored_fact),
-    }
-    return {**published, **publish_and_export(spark, summaries, target)}
+def publish_fact(spark: SparkSession, fact: DataFrame, target: str, others: dict[str, Stored] | None = None) -> dict[str, Stored]:
+    """Replace all tables of ``target`` by the lenient fact, its summaries and the ``others``; export fact and summaries."""
+    stored = store_fact(spark, fact, target)
+    stored |= store_summaries(spark, stored["flight_totals"], target)
+    tables = publish(spark, target, {**(others or {}), **stored}, replace_all=True)
+    run_concurrently({n: (lambda n=n: export_csv(tables[n], f"{target}/exports/{n}.csv")) for n in PUBLISHED_TABLES})
+    return stored
 
 
 def open_tables(spark: SparkSession, target: str) -> dict[str, DataFrame]:
-    """All tables of the last load into ``target``, found by name, also by an application that didn't load them.
+    """All tables of the last load into ``target``, also for an application that didn't load them.
 
-    A table that was never published there raises FileNotFoundError.
+    They can be used by name as well. A table that was never published there raises FileNotFoundError.
     """
-    paths = {name: f"{target}/raw/{name}" for name in RAW_TABLES}
-    paths |= {name: f"{target}/tables/{name}" for name in PUBLISHED_TABLES}
-    return {name: attach_table(spark, name, path) for name, path in paths.items()}
+    return open_published(spark, target, *RAW_TABLES, *PUBLISHED_TABLES)
 
 
 def read_fallbacks(spark: SparkSession, target: str) -> DataFrame:

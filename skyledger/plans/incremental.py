@@ -1,72 +1,67 @@
-"""Append flight batches to the fact that the lenient load published, and update its summaries.
+"""Keep published flights current: append a batch, or replace a month by a corrected delivery.
 
-Each batch is written to a folder of its own inside the fact table's, so no stored flight
-is read or written again. The summaries follow from the flights' totals by carrier, route
-and delay class, a small table to which each batch adds its own.
-
-Inside ``tables/fact_flights``: ``batch-<n>`` with the rows of the n-th batch, and, hidden
-from readers of the table, ``_totals/<0 or 1>``, which take turns, and ``_batches/seq=<n>``,
-the log. A batch counts once it is in the log; one that failed before is simply applied again
-and replaces what it had written. A new full load removes all of them with the old fact.
+New rows are written beside the stored ones, which are neither read nor written again. The
+summaries follow from the totals of each month, a small table. Fact and summaries change at
+the same moment; the CSV exports stay as the full load wrote them.
 """
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ..operators import totals
 from ..operators.fact import fact_flights
-from ..session import run_concurrently
-from ..sources.io import attach_table, publish_table, require_dataset
+from .adaptive import store_fact, store_summaries
+from .published import Stored, publish, require_tables
 
 log = logging.getLogger(__name__)
 
 
 class BatchAlreadyApplied(ValueError):
-    """The batch id is already recorded in the batch log."""
+    """The batch id belongs to a batch that was appended before."""
+
 
+def applied_batches(spark: SparkSession, target: str) -> tuple[str, ...]:
+    """Ids of the batches appended since the last full load, in order."""
+    return require_tables(spark, target, "fact_flights")["fact_flights"].batches
 
-def applied_batches(spark: SparkSession, target: str) -> dict[str, int]:
-    """Id and number (from 1) of every batch applied since the last full load."""
-    try:
-        rows = spark.read.schema("batch_id string, seq int").json(f"{target}/tables/fact_flights/_batches").collect()
-    except AnalysisException:
-        return {}
-    return {r["batch_id"]: r["seq"] for r in rows}
+
+def _publish_months(spark: SparkSession, target: str, before: dict[str, Stored], added: dict[str, Stored], batches: tuple[str, ...]) -> None:
+    months = {name: before[name]._replace(parts=before[name].parts + new.parts, batches=batches) for name, new in added.items()}
+    publish(spark, target, {**months, **store_summaries(spark, months["flight_totals"], target)})
 
 
 def apply_batch(spark: SparkSession, flights_batch: DataFrame, airports: DataFrame, target: str, batch_id: str) -> int:
-    """Append raw flights to the tables published in ``target``; return the batch's number.
+    """Append raw flights to the tables published in ``target``; return the batch's number, from 1.
 
-    Updates fact_flights, dim_airline, dim_route and dim_airport; the CSV exports stay as
-    the full load wrote them. Raises ``BatchAlreadyApplied`` when ``batch_id`` is in the log
-    and FileNotFoundError when no fact was published.
+    Updates fact_flights, dim_airline, dim_route and dim_airport. Raises ``BatchAlreadyApplied``
+    when ``batch_id`` was appended before and FileNotFoundError when no fact was published.
     """
-    done = applied_batches(spark, target)
-    if batch_id in done:
+    tables = require_tables(spark, target, "fact_flights", "flight_totals")
+    batches = tables["fact_flights"].batches
+    if batch_id in batches:
         raise BatchAlreadyApplied(f"batch {batch_id!r} was already applied")
-    seq = len(done) + 1
-    table = f"{target}/tables/fact_flights"
-    # Without recursive lookup only the files of the full load are read.
-    loaded = require_dataset(spark, table, "fact_flights")
-    before = spark.read.parquet(f"{table}/_totals/{(seq - 1) % 2}") if done else totals.flight_totals(loaded)
-
-    fact_flights(flights_batch, airports).write.mode("overwrite").parquet(f"{table}/batch-{seq}")
-    added = totals.flight_totals(spark.read.parquet(f"{table}/batch-{seq}"))
-    totals.merge_totals(before, added).write.mode("overwrite").parquet(f"{table}/_totals/{seq % 2}")
-    now = spark.read.parquet(f"{table}/_totals/{seq % 2}")
-    summaries = {
-        "dim_airline": totals.airline_summary(now),
-        "dim_route": totals.route_summary(now),
-        "dim_airport": totals.airport_summary(now),
+    added = store_fact(spark, fact_flights(flights_batch, airports), target)
+    _publish_months(spark, target, tables, added, (*batches, batch_id))
+    log.info("applied batch %s as number %d", batch_id, len(batches) + 1)
+    return len(batches) + 1
+
+
+def replace_month(spark: SparkSession, flights: DataFrame, airports: DataFrame, target: str, year: int, month: int) -> None:
+    """Replace all published flights of one month by ``flights``, a corrected delivery of that month.
+
+    Files of other months stay as they are, and so does the list of appended batches. Raises
+    ValueError, and changes nothing, if a flight doesn't depart in that month. Without any
+    flight the month becomes empty. Replacing it again by the same flights changes no rows.
+    """
+    tables = require_tables(spark, target, "fact_flights", "flight_totals")
+    added = store_fact(spark, fact_flights(flights, airports), target)
+    strays = sum(part.rows for part in added["fact_flights"].parts if (part.flight_year, part.flight_month) != (year, month))
+    if strays:
+        raise ValueError(f"{strays} flights of the delivery don't depart in {year}-{month:02}")
+    others = {
+        name: tables[name]._replace(parts=tuple(p for p in tables[name].parts if (p.flight_year, p.flight_month) != (year, month)))
+        for name in added
     }
-    run_concurrently({n: (lambda n=n, d=d: publish_table(d, n, f"{target}/tables/{n}")) for n, d in summaries.items()})
-    attach_table(spark, "fact_flights", table)
-    entry = spark.range(1).select(F.lit(batch_id).alias("batch_id"))
-    entry.write.mode("overwrite").json(f"{table}/_batches/seq={seq}")
-    log.info("applied batch %s as number %d", batch_id, seq)
-    return seq
+    _publish_months(spark, target, others, added, tables["fact_flights"].batches)

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators.reports import carrier_report, carrier_report_frames, dashboard_figures
 from ..operators.totals import flight_totals
 from ..session import new_work_dir
-from ..sources.io import TABLE_OPTIONS, read_export
+from ..sources.io import read_export
 from ..sources.schemas import DIM_AIRLINE_SCHEMA, DIM_AIRPORT_SCHEMA, DIM_ROUTE_SCHEMA, FACT_SCHEMA
+from .published import open_published
 
 EXPORT_SCHEMAS = {
     "fact_flights": FACT_SCHEMA,
@@ -35,8 +36,8 @@ def load_exports(spark: SparkSession, exports_dir: str, persist: bool = False) -
 
 
 def load_published(spark: SparkSession, target: str) -> dict[str, DataFrame]:
-    """The four published Parquet tables of a load target (either profile)."""
-    return {name: spark.read.options(**TABLE_OPTIONS).parquet(f"{target}/tables/{name}") for name in EXPORT_SCHEMAS}
+    """The four published tables of a load target (either profile)."""
+    return open_published(spark, target, *EXPORT_SCHEMAS)
 
 
 def report(tables: dict[str, DataFrame], carrier: str | None = None) -> DataFrame:

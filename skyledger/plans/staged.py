@@ -10,7 +10,7 @@ run alone, in a new session, or be resumed after a stop:
               data and write them as ``fact_flights``, ``airline_summary``,
               ``route_summary``, ``airport_summary``; the fact is written
               first and the summaries read it back, so it is computed once;
-* load      - publish the four datasets as ``fact_flights``, ``dim_airline``,
+* load      - publish the four datasets at once as ``fact_flights``, ``dim_airline``,
               ``dim_route``, ``dim_airport`` and export each as header CSV.
 
 Every stage writes a completion marker (``_stages/<stage>``) after its outputs; a
@@ -33,7 +33,8 @@ from ..operators.fact import fact_flights_staged
 from ..operators.summaries import airline_summary_staged, airport_summary_staged, route_summary_staged
 from ..profiles import resolve_staged_flights
 from ..session import run_concurrently
-from ..sources.io import export_csv, publish_table, require_dataset, row_counts, scan_csv, scan_json, scan_parquet
+from ..sources.io import export_csv, require_dataset, row_counts, scan_csv, scan_json, scan_parquet
+from .published import publish, published_counts, require_tables, write_table
 
 log = logging.getLogger(__name__)
 
@@ -121,18 +122,13 @@ def load_stage(spark: SparkSession, staging: str, target: str) -> DataFrame:
     run = completed_run(spark, staging, "transform") or uuid.uuid4().hex
     _clear_markers(spark, target, "load")
 
-    def publish(name, df):
-        table = PUBLISHED_NAMES[name]
-        path = f"{target}/tables/{table}"
-        publish_table(df, table, path)
-        stored = spark.read.parquet(path)
-        export_csv(stored, f"{target}/exports/{table}.csv")
-        return stored
-
-    done = run_concurrently({n: (lambda n=n, d=df: publish(n, d)) for n, df in outputs.items()})
-    published = {PUBLISHED_NAMES[n]: df for n, df in done.items()}
+    stored = run_concurrently({
+        PUBLISHED_NAMES[n]: (lambda t=PUBLISHED_NAMES[n], d=df: write_table(d, target, t)) for n, df in outputs.items()
+    })
+    tables = publish(spark, target, stored, replace_all=True)
+    run_concurrently({t: (lambda t=t, d=df: export_csv(d, f"{target}/exports/{t}.csv")) for t, df in tables.items()})
     _mark_done(spark, target, "load", run)
-    return row_counts(published)
+    return published_counts(spark, stored)
 
 
 def run_staged(
@@ -164,5 +160,5 @@ def run_staged(
         if stage == stop_after:
             return None
     staged = {n: spark.read.parquet(f"{staging}/{n}") for n in STAGED_SOURCES}
-    published = {t: spark.read.parquet(f"{target}/tables/{t}") for t in PUBLISHED_NAMES.values()}
-    return row_counts({**staged, **published})
+    published = require_tables(spark, target, *PUBLISHED_NAMES.values())
+    return row_counts(staged).unionByName(published_counts(spark, published))

@@ -4,19 +4,15 @@ Status messages are folded into the table ``flight_status``, one row per flight
 latest message by the feed's ordering. That is a maximum, so batches may come in any order
 and more than once. The view ``fact_flights_current`` shows every row of the published
 fact with its status: a merge costs what the status table costs and never rewrites flights.
-
-Under ``target``: ``tables/flight_status/<0 or 1>``, which take turns, so the state being read
-is never overwritten, and ``tables/flight_status/_merges/seq=<n>``, the log of merges.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.feed import message_order
-from ..sources.io import attach_table, publish_table
+from .published import open_published, publish, read_stored, require_tables, write_table
 
 CURRENT_FACT = "fact_flights_current"
 
@@ -31,37 +27,25 @@ SELECT *, CAST(NULL AS STRING), CAST(NULL AS TIMESTAMP_NTZ) FROM fact_flights WH
 """
 
 
-def merges_done(spark: SparkSession, target: str) -> int:
-    """Number of status batches merged into the tables of ``target``."""
-    try:
-        return spark.read.schema("id long, seq int").json(f"{target}/tables/flight_status/_merges").agg(F.max("seq")).first()[0] or 0
-    except AnalysisException:
-        return 0
-
-
 def merge_status(spark: SparkSession, updates: DataFrame, target: str) -> DataFrame:
     """Fold a batch of status messages into the published tables; return the fact with current_status and status_time.
 
     Flights without an id or without messages have NULL there. Messages about flights that
     the fact lacks are kept for when the flights are appended, and add no rows.
     """
-    folder = f"{target}/tables/flight_status"
-    done = merges_done(spark, target)
+    tables = require_tables(spark, target, "fact_flights")
     latest = updates.where("flight_id IS NOT NULL").groupBy("flight_id").agg(
         F.max(message_order(F.col("status").alias("status"))).alias("latest")
     )
-    if done:
-        before = spark.read.parquet(f"{folder}/{done % 2}")
+    if "flight_status" in tables:
+        before = read_stored(spark, target, "flight_status", tables["flight_status"])
         latest = latest.unionByName(before).groupBy("flight_id").agg(F.max("latest").alias("latest"))
-    publish_table(latest, "flight_status", f"{folder}/{(done + 1) % 2}")
-    # Each number has a folder of its own, so a repeated attempt replaces its entry.
-    spark.range(1).write.mode("overwrite").json(f"{folder}/_merges/seq={done + 1}")
+    publish(spark, target, {"flight_status": write_table(latest, target, "flight_status")})
     return current_fact(spark, target)
 
 
 def current_fact(spark: SparkSession, target: str) -> DataFrame:
     """The published fact with the status of every flight, also for an application that merged nothing itself."""
-    attach_table(spark, "fact_flights", f"{target}/tables/fact_flights")
-    attach_table(spark, "flight_status", f"{target}/tables/flight_status/{merges_done(spark, target) % 2}")
+    open_published(spark, target, "fact_flights", "flight_status")
     spark.sql(CURRENT_FACT_VIEW)
     return spark.table(CURRENT_FACT)

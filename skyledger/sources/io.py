@@ -125,32 +125,6 @@ def read_export(spark: SparkSession, path: str, schema: StructType | str) -> Dat
         raise FileNotFoundError(f"missing export at {path}") from exc
 
 
-# Later batches of a published table lie in folders inside its own.
-TABLE_OPTIONS = {"recursiveFileLookup": "true"}
-
-
-def publish_table(df: DataFrame, name: str, path: str) -> None:
-    """Create or replace a catalog table whose Parquet files live at ``path``.
-
-    An explicit path keeps the data beyond the session; ``attach_table``
-    registers it again in a fresh catalog.
-    """
-    df.write.mode("overwrite").format("parquet").options(**TABLE_OPTIONS, path=path).saveAsTable(name)
-
-
-def attach_table(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """The table ``name``; if the catalog lacks it, the Parquet files at ``path`` are registered under it.
-
-    Raises FileNotFoundError naming the table if nothing was published at ``path``.
-    """
-    if spark.catalog.tableExists(name):
-        spark.catalog.refreshTable(name)
-    else:
-        require_dataset(spark, path, name)
-        spark.catalog.createTable(name, path=path, source="parquet", **TABLE_OPTIONS)
-    return spark.table(name)
-
-
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """One (table_name, row_count) row per table, as one job over all of them."""
     parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
