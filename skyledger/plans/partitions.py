@@ -17,16 +17,28 @@ PARTITION_COLUMNS = ("flight_year", "flight_month")
 MAX_ROWS_PER_FILE = 5_000_000
 
 
-def write_fact_by_month(fact: DataFrame, path: str, max_rows_per_file: int = MAX_ROWS_PER_FILE) -> None:
+def write_fact_by_month(
+    fact: DataFrame, path: str, max_rows_per_file: int = MAX_ROWS_PER_FILE, files: dict[tuple[int | None, int | None], int] | None = None
+) -> None:
     """Write the fact as a dataset partitioned by flight_year and flight_month.
 
     Rows of a month are brought together first, so each month gets few files. The
     rebalance hint lets adaptive execution split a month that holds a large share of all
-    flights over several tasks, and put small months into one.
+    flights over several tasks, and put small months into one. With ``files``, each month gets
+    at most the number of files given for it, or one, whatever the number of rows.
     """
+    if files is None:
+        together = fact.hint("rebalance", *PARTITION_COLUMNS)
+    else:
+        count = F.lit(1)
+        for (year, month), number in files.items():
+            if number > 1:
+                own = F.col("flight_year").eqNullSafe(F.lit(year)) & F.col("flight_month").eqNullSafe(F.lit(month))
+                count = F.when(own, number).otherwise(count)
+        together = fact.repartition(*PARTITION_COLUMNS, F.pmod(F.xxhash64(*fact.columns), count))
+        max_rows_per_file = 0
     (
-        fact.hint("rebalance", *PARTITION_COLUMNS)
-        .write.mode("overwrite")
+        together.write.mode("overwrite")
         .option("maxRecordsPerFile", max_rows_per_file)
         .partitionBy(*PARTITION_COLUMNS)
         .parquet(path)

@@ -74,10 +74,13 @@ def write_table(df: DataFrame, target: str, name: str) -> Stored:
     return Stored(_columns(df), False, (Part(folder, counted.get["rows"]),))
 
 
-def write_by_month(df: DataFrame, target: str, name: str) -> Stored:
-    """Write a table with flight_year and flight_month to a new folder, with a part for each month."""
+def write_by_month(df: DataFrame, target: str, name: str, **options) -> Stored:
+    """Write a table with flight_year and flight_month to a new folder, with a part for each month.
+
+    ``options`` are those of ``write_fact_by_month``.
+    """
     folder = _new_folder(target, name)
-    write_fact_by_month(df, f"{target}/{folder}")
+    write_fact_by_month(df, f"{target}/{folder}", **options)
     # Counting by partition reads the files' footers only.
     months = df.sparkSession.read.schema(df.schema).parquet(f"{target}/{folder}").groupBy(*PARTITION_COLUMNS).count().collect()
     path = lambda row: "/".join(f"{c}={'__HIVE_DEFAULT_PARTITION__' if row[c] is None else row[c]}" for c in PARTITION_COLUMNS)
