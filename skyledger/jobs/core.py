@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import fact as fact_ops
-from ..operators import reports, summaries, totals
+from ..operators import dashboards, reports, summaries, totals
 from ..session import new_work_dir
 from ..sources.tables import read_table
 
@@ -104,3 +104,11 @@ def carrier_report(spark: SparkSession, data_dir: str, carrier: str | None = Non
         sums, totals.airline_summary(sums), totals.route_summary(sums), totals.airport_summary(sums), carrier
     )
     return reports.carrier_report(frames)
+
+
+def all_carrier_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard of every carrier and of all together, written so that each can be read alone."""
+    path = new_work_dir(spark, "dashboards")
+    totals.flight_totals(fact_flights(spark, data_dir)).write.parquet(f"{path}/totals")
+    dashboards.write_dashboards(dashboards.carrier_dashboards(spark.read.parquet(f"{path}/totals")), f"{path}/reports")
+    return dashboards.open_dashboards(spark, f"{path}/reports").drop("reader")

@@ -7,7 +7,7 @@ together, and a report or summary never needs the flights again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .summaries import AIRPORT_KEYS, ROUTE_KEYS
@@ -58,14 +58,19 @@ def airport_summary(totals: DataFrame) -> DataFrame:
     )
 
 
-def kpi_scorecard(totals: DataFrame) -> DataFrame:
-    """Headline figures of the flights behind ``totals``, as one row."""
-    return totals.agg(
+def headline_figures() -> list[Column]:
+    """Flights, revenue, passengers and mean delay, as aggregates over totals."""
+    return [
         F.coalesce(F.sum("records"), F.lit(0)).alias("total_flights"),
         F.coalesce(F.sum("ticket_revenue_usd"), F.lit(0.0)).alias("total_revenue_usd"),
         F.coalesce(F.sum("passengers_boarded"), F.lit(0)).alias("total_passengers"),
         _mean("delay_minutes").alias("mean_delay_min"),
-    )
+    ]
+
+
+def kpi_scorecard(totals: DataFrame) -> DataFrame:
+    """Headline figures of the flights behind ``totals``, as one row."""
+    return totals.agg(*headline_figures())
 
 
 def delay_share(totals: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from ..operators import totals
 from ..operators.fact import fact_flights
+from ..operators.percentiles import delay_sketches
 from ..profiles import resolve_adaptive_flights
 from ..session import run_concurrently
 from ..sources.io import export_csv, scan_csv, scan_json, scan_parquet
@@ -47,10 +48,11 @@ def record_fallbacks(spark: SparkSession, messages: list[str], target: str) -> N
 
 
 def store_fact(spark: SparkSession, fact: DataFrame, target: str) -> dict[str, Stored]:
-    """Write fact rows and their totals, both by month."""
+    """Write fact rows and what is kept up to date from them, totals and delay sketches, all by month."""
     flights = write_by_month(fact, target, "fact_flights")
-    sums = totals.flight_totals(read_stored(spark, target, "fact_flights", flights), by_month=True)
-    return {"fact_flights": flights, "flight_totals": write_by_month(sums, target, "flight_totals")}
+    stored = read_stored(spark, target, "fact_flights", flights)
+    derived = {"flight_totals": totals.flight_totals(stored, by_month=True), "delay_sketches": delay_sketches(stored)}
+    return {"fact_flights": flights, **run_concurrently({n: (lambda n=n, d=d: write_by_month(d, target, n)) for n, d in derived.items()})}
 
 
 def store_summaries(spark: SparkSession, flight_totals: Stored, target: str) -> dict[str, Stored]:
