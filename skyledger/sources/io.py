@@ -2,8 +2,8 @@
 
 CSV is written and read with options chosen so text survives a round trip:
 quotes are escaped by doubling, leading and trailing spaces are kept, NULL is
-an empty field and the text ``NA`` stays text. Text may hold line breaks, so a CSV
-file is read by one task; deliver large downloads as several files. Timestamps are
+an empty field and the text ``NA`` stays text. A CSV file is read by many tasks, unless a
+text in it holds a line break; then one task reads it whole. Timestamps are
 written as ``yyyy-MM-dd HH:mm:ss``. Exports are directories of part files of bounded
 length, written and read in parallel.
 """
@@ -13,7 +13,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
@@ -44,12 +44,23 @@ CSV_OPTIONS = {
 EXPORT_FILE_ROWS = 1_000_000
 
 
-def scan_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, **options) -> DataFrame:
+def has_open_quote(line: Column) -> Column:
+    """True for a line with an odd number of quotes: a quoted text starts there and goes on in the next line."""
+    return (F.length(line) - F.length(F.replace(line, F.lit('"')))) % 2 == 1
+
+
+def text_spans_lines(spark: SparkSession, path: str | list[str]) -> bool:
+    """Whether any text in the CSV files holds a line break, so that they can't be read in pieces; one look at all lines."""
+    return not spark.read.text(path).where(has_open_quote(F.col("value"))).isEmpty()
+
+
+def scan_csv(spark: SparkSession, path: str | list[str], schema: StructType | str | None = None, **options) -> DataFrame:
     """Read header CSV. With a schema no inference pass runs; otherwise types are inferred.
 
-    Inferred times are zone-less: they keep the clock time that is written.
+    Inferred times are zone-less: they keep the clock time that is written. Large files are
+    split among tasks if no text in them holds a line break.
     """
-    reader = spark.read.options(**CSV_OPTIONS).options(**options)
+    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", text_spans_lines(spark, path)).options(**options)
     if schema is not None:
         reader = reader.schema(schema)
         return reader.csv(path)
@@ -58,6 +69,19 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     return reader.schema(StructType(zoneless)).csv(path)
 
 
+def files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The CSV files under ``path``, grouped by their first line."""
+    # Lines of a file's first piece are read in order by one task, so the smallest number is the first line's.
+    lines = spark.read.text(path).where("value <> ''").select(
+        "value", "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("number")
+    )
+    first = lines.where("file_block_start = 0").groupBy("file_path").agg(F.min_by("value", "number").alias("header"))
+    found: dict[str, list[str]] = {}
+    for file, header in sorted(first.collect()):
+        found.setdefault(header, []).append(file)
+    return found
+
+
 def json_is_array(spark: SparkSession, path: str) -> bool:
     """True when the first non-blank character of the JSON text is ``[``.
 
