@@ -7,8 +7,10 @@ edit, so their walks agree in most places: edit distance becomes Hamming distanc
 Each repetition samples a few places of the walk; a window whose words there equal
 an item's is a candidate. Candidates are verified by exact word edit distance.
 
-An item is embedded from its start and from every third word after it, so changed
-words hide it only if they leave no stretch of about six words alone.
+An item is embedded from its start and from many places after it. Short items leave room
+for few walks and an edit spoils much of them, so they are sought in more repetitions with
+shorter walks. Unchanged copies need no luck: they are found by a hash of their first words,
+whatever their length.
 """
 
 from __future__ import annotations
@@ -23,13 +25,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.words import Words, mix, plain_words, text_blocks
+from skyledger.llm.words import Words, mix, plain_words, text_blocks, window_hashes
 
-#: Items with fewer words say too little to be searched for.
-MIN_WORDS = 8
+#: Items with fewer words say too little to be searched for; those with fewer than EDITED_WORDS only count unchanged.
+MIN_WORDS, EDITED_WORDS = 3, 8
 #: Share of an item's words that may be inserted, deleted or replaced.
 MAX_EDITS = 0.2
-REPETITIONS, SAMPLED, STRIDE = 4, 4, 3
+SAMPLED = 4
+#: Repetitions for all items, and further ones for items of fewer than SHORT words.
+REPETITIONS, SHORT_REPETITIONS, SHORT = 4, 10, 20
 #: No walk takes more steps.
 STEPS = 18
 #: Characters of benchmark text searched for in one pass over the documents.
@@ -37,9 +41,14 @@ PASS_CHARACTERS = 20_000_000
 
 
 def sampled_steps(repetition: int) -> list[int]:
-    """Places of the walk that a repetition looks at: one of the first three, then every three to five steps."""
-    gaps = np.random.default_rng(repetition).integers(3, 6, SAMPLED - 1)
-    return np.cumsum([repetition % 3, *gaps]).tolist()
+    """Places of the walk that a repetition looks at: one of the first three, then every three to five steps.
+
+    Repetitions for short items look at the first step and every one to three steps after it.
+    """
+    rng = np.random.default_rng(repetition)
+    if repetition < REPETITIONS:
+        return np.cumsum([repetition % 3, *rng.integers(3, 6, SAMPLED - 1)]).tolist()
+    return np.cumsum([0, *rng.integers(1, 4, SAMPLED - 1)]).tolist()
 
 
 def walk(words: np.ndarray, starts: np.ndarray, repetition: int, known: list[np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -81,34 +90,56 @@ def closest_part(item: np.ndarray, words: np.ndarray) -> tuple[int, int, int]:
     return edits, above[last][1], last
 
 
+def edits_allowed(words: int) -> int:
+    """Edits that an item of so many words may have."""
+    return int(MAX_EDITS * words) if words >= EDITED_WORDS else 0
+
+
 class BenchmarkIndex:
-    """Sampled walks of benchmark items by repetition."""
+    """Sampled walks of benchmark items by repetition, and hashes of their first words."""
 
     def __init__(self, items: list[tuple[int, str]]):
         self.items: list[tuple[int, np.ndarray]] = []
         words = plain_words(pa.array([text for _, text in items], pa.string()))
-        for row, (item_id, _) in enumerate(items):
-            own = words.hash[words.row == row]
-            if len(own) >= MIN_WORDS:
-                self.items.append((item_id, own))
-        self.keys: list[np.ndarray] = []
-        self.places: list[dict[int, list[tuple[int, int]]]] = []
-        self.known: list[np.ndarray] = []
-        for repetition in range(REPETITIONS if self.items else 0):
-            places, known = defaultdict(list), np.zeros((SAMPLED, 1 << 16), dtype=bool)
-            for number, (_, own) in enumerate(self.items):
-                starts = np.arange(0, len(own) - MIN_WORDS + 1, STRIDE)
-                starts, samples = walk(np.append(own, np.zeros(STEPS, np.uint64)), starts, repetition)
-                # A walk that stood still or ran past the end shows too little to tell texts apart.
-                telling = [len({*row, 0}) == SAMPLED + 1 for row in samples.tolist()]
-                starts, samples = starts[telling], samples[telling]
-                for start, key in zip(starts.tolist(), walk_keys(samples).tolist()):
-                    places[key].append((number, start))
-                for table, column in zip(known, samples.T):
-                    table[(column & np.uint64(0xFFFF)).astype(np.int64)] = True
-            self.keys.append(np.array(sorted(places), dtype=np.uint64))
-            self.places.append(dict(places))
-            self.known.append(known)
+        edges = np.searchsorted(words.row, np.arange(len(items) + 1))
+        for (item_id, _), first, end in zip(items, edges, edges[1:]):
+            if end - first >= MIN_WORDS:
+                self.items.append((item_id, words.hash[first:end]))
+        # The first 2, 4, 8, ... words of an item, as many as it has.
+        self.beginnings: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
+        for number, (_, own) in enumerate(self.items):
+            size = 1 << (len(own).bit_length() - 1)
+            self.beginnings[size][int(window_hashes(own[:size], size)[0])].append(number)
+        self.beginnings = {size: dict(found) for size, found in self.beginnings.items()}
+        self.walks = [
+            walks for repetition in range(REPETITIONS + SHORT_REPETITIONS) if (walks := self._embed(repetition)) is not None
+        ]
+
+    def _embed(self, repetition: int) -> tuple[int, np.ndarray, dict[int, list[tuple[int, int]]], np.ndarray] | None:
+        """Number, sorted keys, items and places of each key, and known words of a repetition; None if it has no walk."""
+        places, known = defaultdict(list), np.zeros((SAMPLED, 1 << 16), dtype=bool)
+        for number, (_, own) in enumerate(self.items):
+            if len(own) < EDITED_WORDS or (repetition >= REPETITIONS and len(own) >= SHORT):
+                continue
+            starts = np.arange(0, len(own) - SAMPLED + 1, 3 if len(own) >= SHORT else 1)
+            starts, samples = walk(np.append(own, np.zeros(STEPS, np.uint64)), starts, repetition)
+            # A walk that stood still or ran past the end shows too little to tell texts apart.
+            telling = [len({*row, 0}) == SAMPLED + 1 for row in samples.tolist()]
+            starts, samples = starts[telling], samples[telling]
+            for start, key in zip(starts.tolist(), walk_keys(samples).tolist()):
+                places[key].append((number, start))
+            for table, column in zip(known, samples.T):
+                table[(column & np.uint64(0xFFFF)).astype(np.int64)] = True
+        return (repetition, np.array(sorted(places), dtype=np.uint64), dict(places), known) if places else None
+
+    def _copies(self, words: Words) -> Iterator[tuple[int, int, int]]:
+        """Row, item and start of places that begin like an item."""
+        for size, found in self.beginnings.items():
+            own = window_hashes(words.hash, size)
+            keys = np.array(sorted(found), dtype=np.uint64)
+            for start in np.flatnonzero(keys[np.searchsorted(keys, own) % len(keys)] == own).tolist():
+                for number in found[int(own[start])]:
+                    yield int(words.row[start]), number, start
 
     def search(self, words: Words) -> Iterator[tuple[int, int, int, int, int]]:
         """Row, item, first word, number of words and edits of each item found in a block of texts."""
@@ -116,23 +147,25 @@ class BenchmarkIndex:
             return
         edges = np.searchsorted(words.row, np.arange(words.row[-1] + 2))
         padded, everywhere = np.append(words.hash, np.zeros(STEPS, np.uint64)), np.arange(len(words.hash))
-        candidates = set()
-        for repetition, keys in enumerate(self.keys):
-            starts, samples = walk(padded, everywhere, repetition, self.known[repetition])
+        candidates = set(self._copies(words))
+        for repetition, keys, places, known in self.walks:
+            starts, samples = walk(padded, everywhere, repetition, known)
             own = walk_keys(samples)
             for i in np.flatnonzero(keys[np.searchsorted(keys, own) % len(keys)] == own):
-                for number, offset in self.places[repetition][int(own[i])]:
+                for number, offset in places[int(own[i])]:
                     candidates.add((int(words.row[starts[i]]), number, int(starts[i]) - offset))
         found: dict[tuple[int, int], tuple[int, int, int]] = {}
         done: dict[tuple[int, int], int] = {}
         for row, number, start in sorted(candidates):
             own = self.items[number][1]
-            allowed = int(MAX_EDITS * len(own))
+            allowed = edits_allowed(len(own))
             if start - done.get((row, number), -len(own)) <= allowed // 2:
                 continue  # the same place was verified just before
             first, last = max(edges[row], start - allowed), min(edges[row + 1], start + len(own) + allowed)
             if edges[row] <= start and np.array_equal(words.hash[start : start + len(own)], own) and start + len(own) <= edges[row + 1]:
                 edits, first, last = 0, start, start + len(own)
+            elif allowed == 0:
+                continue
             else:
                 edits, a, b = closest_part(own, words.hash[first:last])
                 first, last = first + a, first + b
@@ -158,8 +191,10 @@ def contaminated_spans(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``docs`` needs doc_id and text, ``benchmark`` item_id and text; other columns are
     ignored. Words are runs of letters and digits in any case. Returns doc_id, item_id, first_word,
-    n_words and edits for each place found. NULL texts and items that have no
-    item_id or fewer than MIN_WORDS words match nothing; repeated items and documents are reported each.
+    n_words and edits for each place found. Unchanged copies are always found; of items with a
+    fifth of their words edited, at least 95 of 100 are. Items of fewer than EDITED_WORDS words count
+    only unchanged. NULL texts and items that have no item_id or fewer than MIN_WORDS words
+    match nothing; repeated items and documents are reported each.
     """
     return reduce(DataFrame.unionByName, (_search(docs, index) for index in _indexes(benchmark)))
 

@@ -3,10 +3,12 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
-from skyledger.llm.contamination import contaminated_spans, drop_contaminated
+from skyledger.llm.contamination import BenchmarkIndex, closest_part, contaminated_spans, drop_contaminated, edits_allowed
 from skyledger.llm.licences import find_licences
 from skyledger.llm.topk import similar_embeddings
+from skyledger.llm.words import plain_words
 
 
 def words(count):
@@ -38,6 +40,31 @@ def test_leaks_are_found_with_edits(spark, documents):
         assert part == dict(items)[row["item_id"]]
 
 
+def edited(item, edits, rng):
+    item = list(item)
+    for at in sorted(rng.sample(range(len(item)), edits), reverse=True):
+        item[at : at + 1] = rng.choice(([], ["zzz"], [item[at], "zzz"]))
+    return item
+
+
+def test_items_of_any_length_are_found():
+    """Against an edit search over every place of every text, with common words in all of them."""
+    rng = random.Random(6)
+    known = ["".join(rng.choices("aeioubcdlmnrst", k=rng.randint(2, 7))) for _ in range(3000)]
+    prose = lambda count: rng.choices(known, [1 / (i + 3) for i in range(3000)], k=count)
+    for length in (3, 5, 8, 10, 12, 15, 20, 35, 50):
+        items = [prose(length) for _ in range(60)]
+        index = BenchmarkIndex([(i, " ".join(item)) for i, item in enumerate(items)])
+        for share in (0, 0.1, 0.2):
+            texts = [[*prose(20), *edited(item, int(share * length + 1e-9), rng), *prose(20)] for item in items]
+            hashes = plain_words(pa.array([" ".join(text) for text in texts]))
+            found = {(row, item) for row, item, *_ in index.search(hashes)}
+            own = [(i, i) for i in range(len(items)) if closest_part(index.items[i][1], hashes.hash[hashes.row == i])[0] <= edits_allowed(length)]
+            assert len(found & set(own)) >= (1 if share == 0 else 0.93) * len(own)
+            assert len(own) == 60 or length < 8
+            assert all(closest_part(index.items[item][1], hashes.hash[hashes.row == row])[0] <= edits_allowed(length) for row, item in found)
+
+
 def test_leaks_odd_rows(spark, documents):
     item = "one two three four five six seven eight nine ten"
     benchmark = spark.createDataFrame([(1, item), (1, item)], "item_id long, text string")
