@@ -49,8 +49,12 @@ LAYOUTS: dict[tuple[str, ...], Listed | Fixed] = {
     ("prompt", "response"): Fixed((("user", "prompt"), ("assistant", "response"))),
     ("instruction", "output"): Fixed((("user", "instruction"), ("assistant", "output"))),
     ("input", "instruction", "output"): Fixed((("user", "instruction"), ("user", "input"), ("assistant", "output"))),
+    ("context", "instruction", "response"): Fixed((("user", "instruction"), ("user", "context"), ("assistant", "response"))),
 }
 
+#: Fields that describe a record and hold nothing of its conversation; no fingerprint covers them.
+DESCRIPTIVE = {"id", "category", "source", "dataset", "language", "lang", "model", "score", "timestamp", "tags", "metadata"}
+
 #: Names of the usual roles in records that say whom a turn is from.
 ROLES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 
@@ -77,6 +81,8 @@ def canonical_turns(record: str | None) -> list[tuple[str, str]] | None:
         parsed = json.loads(record or "")
     except ValueError:
         return None
+    if isinstance(parsed, dict):
+        parsed = {name: value for name, value in parsed.items() if name not in DESCRIPTIVE}
     mapping = MAPPINGS.get(fingerprint(tuple(field_paths(parsed))))
     if isinstance(mapping, Listed):
         turns = [(turn.get(mapping.role), turn.get(mapping.text)) for turn in parsed[mapping.turns]]
@@ -157,7 +163,7 @@ def read_back(formatted: DataFrame) -> DataFrame:
     """Turns and learned text of formatted conversations, as digests and sizes.
 
     turns_sha256 covers role, line feed, text and line feed of each turn, loss_sha256 the
-    unescaped text under the loss mask.
+    unescaped text under the loss mask. A record that could not be formatted has a row of NULLs.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -165,12 +171,16 @@ def read_back(formatted: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for conv_id, text, mask in zip(batch["conv_id"], batch["formatted"], batch["loss_mask"]):
+                if text is None:
+                    rows.append((conv_id, *[None] * 5))
+                    continue
                 turns = parse_formatted(text)
                 learned = "".join(unescape(text[m["first"] : m["end"]]) for m in mask)
                 rows.append((conv_id, len(turns), digest("".join(f"{r}\n{t}\n" for r, t in turns)), len(learned), digest(learned), len(text)))
-            yield pd.DataFrame(rows, columns=["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"])
+            found = pd.DataFrame(rows, columns=["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"])
+            yield found.astype({name: "Int64" for name in ("n_turns", "loss_chars", "formatted_chars")})
 
-    return formatted.where("formatted IS NOT NULL").mapInPandas(
+    return formatted.mapInPandas(
         run, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
     )
 

@@ -25,8 +25,10 @@ PROFILE_SIZE = 400
 #: Labelled rows of each language that the profiles are learned from, about.
 TRAINING_ROWS = 2_000
 UNKNOWN = "und"
+#: Bytes of text looked at in one go. N-grams take many times the memory of their text.
+BLOCK_BYTES = 1_000_000
 #: Counts held at a time while texts are compared with profiles.
-TABLE_CELLS = 1_000_000
+TABLE_CELLS = 500_000
 
 #: Where the numbers of n-grams of one, two and three bytes begin.
 _SINGLES, _PAIRS, _TRIPLES = (1 << 24) + (1 << 16), 1 << 24, 0
@@ -57,7 +59,7 @@ def letter_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in (b for batch in batches for b in text_blocks(batch)):
+    for block in (b for batch in batches for b in text_blocks(batch, size=BLOCK_BYTES)):
         grams, row = letter_ngrams(block.column("text"))
         names = block.column("lang").dictionary_encode()
         pairs, counts = np.unique(names.indices.to_numpy()[row].astype(np.int64) << 32 | grams, return_counts=True)
@@ -149,7 +151,7 @@ def identify_language(
     model = Profiles(profiles, size)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (b for batch in batches for b in text_blocks(batch)):
+        for block in (b for batch in batches for b in text_blocks(batch, size=BLOCK_BYTES)):
             languages, scores = model.identify(block.column("text"))
             added = [pa.array(languages, pa.string()), pa.array(scores, pa.float64())]
             yield pa.RecordBatch.from_arrays([*block.columns, *added], names=[*block.schema.names, *names])

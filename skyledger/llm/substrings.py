@@ -31,6 +31,8 @@ from skyledger.llm.words import SPACES, hash_words, sliding_minimum, text_blocks
 
 WINDOW = 20
 ANCHOR = 8
+#: Bytes of text whose windows one bucket gets, about. A bucket is compared by one task, in about ten times the memory.
+BUCKET_BYTES = 64 * 2**20
 
 
 def earliest_copies(hashes: np.ndarray, doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -146,7 +148,8 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Word spans whose windows occur earlier: doc_id and span (first word << 32 | word after the last)."""
-    buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // BUCKET_BYTES)
     windows = (
         docs.where("doc_id IS NOT NULL AND text IS NOT NULL")
         .select(F.col("doc_id").cast("long"), "text")

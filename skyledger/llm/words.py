@@ -56,12 +56,12 @@ def powers(base: np.uint64, count: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def text_blocks(batch: pa.RecordBatch, text: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut a batch between rows so that a block holds about BLOCK_BYTES of text."""
+def text_blocks(batch: pa.RecordBatch, text: str = "text", size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch between rows so that a block holds about ``size`` bytes of text."""
     if batch.num_rows == 0:
         return
     sizes = pc.fill_null(pc.binary_length(batch.column(batch.schema.get_field_index(text))), 0)
-    block = np.cumsum(sizes.to_numpy(zero_copy_only=False), dtype=np.int64) // BLOCK_BYTES
+    block = np.cumsum(sizes.to_numpy(zero_copy_only=False), dtype=np.int64) // size
     edges = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), batch.num_rows]
     for first, last in zip(edges, edges[1:]):
         yield batch.slice(first, last - first)

@@ -45,6 +45,8 @@ def test_layouts():
         {"prompt": "Hi", "completion": "Yes"},
         {"instruction": "Hi", "input": "", "output": "Yes"},
         {"response": "Yes", "prompt": "Hi"},
+        {"id": 7, "conversations": [{"from": "human", "value": "Hi"}, {"from": "gpt", "value": "Yes"}]},
+        {"instruction": "Hi", "context": "", "response": "Yes", "category": "open_qa", "metadata": {"split": ["a", "b"]}},
     ):
         assert canonical_turns(json.dumps(record)) == expected
     assert [canonical_turns(r) for r in (None, "", "{", "3", '{"a": 1}')] == [None] * 5
@@ -73,3 +75,9 @@ def test_odd_turns(spark):
     assert (found[2]["loss_chars"], found[2]["loss_sha256"]) == (3, digest("x\ny"))
     assert (found[1]["loss_chars"], found[None]["n_turns"]) == (0, 1)
     assert gather_records(table.limit(0)).collect() == []
+
+
+def test_unknown_layouts_keep_a_row(spark):
+    records = spark.createDataFrame([(1, '{"speaker": "x"}'), (2, None), (3, '{"prompt": "a", "completion": "b"}')], "conv_id long, record string")
+    found = {r["conv_id"]: tuple(r)[1:] for r in read_back(format_records(records)).collect()}
+    assert found[1] == found[2] == (None,) * 5 and found[3][0] == 2
