@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import fleet, movements, notice
+from ..operators import connections, fleet, movements, notice
 from ..sources.tables import read_table
 
 
@@ -42,3 +42,17 @@ def delay_notice_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
     return notice.delay_notice_by_carrier(
         read_table(spark, data_dir, "flights"), read_table(spark, data_dir, "flight_updates")
     )
+
+
+def one_stop_markets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return connections.one_stop_markets(read_table(spark, data_dir, "aircraft_legs"))
+
+
+def next_flight_after_cancellation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return connections.next_flight_after_cancellation(
+        read_table(spark, data_dir, "flights"), read_table(spark, data_dir, "flight_updates")
+    )
+
+
+def hub_delay_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    return connections.hub_delay_spread(read_table(spark, data_dir, "aircraft_legs"))

@@ -90,17 +90,18 @@ def airport_pagerank(flights: DataFrame, damping: float = DAMPING, tol: float =
     nodes = _checkpoint(airport_nodes(flights))
     e = weighted_edges(flights).where(F.col("src") != F.col("dst"))
     out_w = e.groupBy("src").agg(F.sum("w").alias("out_weight"))
-    trans = _checkpoint(e.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_weight")).alias("p")))
+    trans = e.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_weight")).alias("p"))
+    # An edge of weight 0 to itself keeps every airport in each step, also one where nobody arrives.
+    trans = _checkpoint(trans.unionByName(nodes.select(F.col("airport").alias("src"), F.col("airport").alias("dst"), F.lit(0.0).alias("p"))))
     base = (1 - damping) / max(nodes.count(), 1)
 
     def step(ranks: DataFrame) -> DataFrame:
-        contrib = (
+        received = F.sum(F.col("rank") * F.col("p"))
+        return (
             trans.join(ranks.select(F.col("airport").alias("src"), "rank"), "src")
             .groupBy(F.col("dst").alias("airport"))
-            .agg(F.sum(F.col("rank") * F.col("p")).alias("_in"))
+            .agg((F.lit(base) + F.lit(damping) * received).alias("rank"))
         )
-        rank = F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))
-        return nodes.join(contrib, "airport", "left").select("airport", rank.alias("rank"))
 
     ranks = _checkpoint(nodes.select("airport", F.lit(base).alias("rank")))
     while True:

@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from skyledger.jobs import fleet as jobs
-from skyledger.operators import fleet, movements, notice
+from skyledger.operators import connections, fleet, movements, notice
 
 
 def rounded(rows):
@@ -24,6 +24,9 @@ def rounded(rows):
         (jobs.knock_on_delay, movements.KNOCK_ON_DELAY_SQL),
         (jobs.stand_occupancy_peak, movements.STAND_OCCUPANCY_PEAK_SQL),
         (jobs.aircraft_type_performance, movements.AIRCRAFT_TYPE_PERFORMANCE_SQL),
+        (jobs.one_stop_markets, connections.ONE_STOP_MARKETS_SQL),
+        (jobs.next_flight_after_cancellation, connections.NEXT_FLIGHT_AFTER_CANCELLATION_SQL),
+        (jobs.hub_delay_spread, connections.HUB_DELAY_SPREAD_SQL),
         (jobs.delay_notice_by_carrier, notice.DELAY_NOTICE_BY_CARRIER_SQL),
     ],
 )
