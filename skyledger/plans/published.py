@@ -20,7 +20,7 @@ import uuid
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -68,10 +68,13 @@ def _new_folder(target: str, name: str) -> str:
 
 
 def write_table(df: DataFrame, target: str, name: str) -> Stored:
-    """Write a table to a new folder; its rows are counted as they are written."""
-    folder, counted = _new_folder(target, name), Observation()
-    df.observe(counted, F.count(F.lit(1)).alias("rows")).write.parquet(f"{target}/{folder}")
-    return Stored(_columns(df), False, (Part(folder, counted.get["rows"]),))
+    """Write a table to a new folder."""
+    folder = _new_folder(target, name)
+    df.write.parquet(f"{target}/{folder}")
+    # Counting reads the files' footers only. An Observation would count while writing, but
+    # once a session has used one, models trained in it can't be sent to tasks any more.
+    rows = df.sparkSession.read.schema(df.schema).parquet(f"{target}/{folder}").count()
+    return Stored(_columns(df), False, (Part(folder, rows),))
 
 
 def write_by_month(df: DataFrame, target: str, name: str, **options) -> Stored:
@@ -159,5 +162,5 @@ def open_published(spark: SparkSession, target: str, *names: str) -> dict[str, D
 
 
 def published_counts(spark: SparkSession, tables: dict[str, Stored]) -> DataFrame:
-    """One (table_name, row_count) row per table, from the counts taken while writing."""
+    """One (table_name, row_count) row per table, from the counts taken when they were written."""
     return spark.createDataFrame([(name, stored.rows) for name, stored in tables.items()], "table_name string, row_count long")
