@@ -5,6 +5,8 @@ Copies of a leg share its leg_id and count once. Codes and registrations match a
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,40 +21,86 @@ GROUND_MINUTES = 30
 #: Minutes by which departures of the disturbed hub are late.
 HUB_DELAY = 120
 
+_MINUTE = 60_000_000  # in microseconds
+_NEVER = 2**62  # later than any time
+
 
 def _epoch() -> Column:
     return F.lit("1970-01-01").cast("timestamp_ntz")
 
 
+def _microseconds(time: str) -> Column:
+    return F.timestamp_diff("MICROSECOND", _epoch(), F.col(time))
+
+
+def _changes(arrivals: pd.DataFrame, departures: pd.DataFrame) -> pd.DataFrame:
+    """Connections and shortest journey between origins and destinations with a change at one airport.
+
+    For each time of arrival, the departures in reach are looked up once per destination, in
+    sorted order. Each origin then sums up those of its own times, so no two legs are paired.
+    """
+    times, at = np.unique(arrivals["scheduled_on"].to_numpy(), return_inverse=True)
+    departures = departures.sort_values("scheduled_off")
+    off, departing, arriving = (departures[c].to_numpy() for c in ("scheduled_off", "departures", "arrives"))
+    # Departures in reach and the earliest time they arrive, by time of arrival (rows) and destination (columns).
+    destinations = departures.groupby("destination").indices
+    reached = np.zeros((len(times), len(destinations)), dtype="int64")
+    earliest = np.full_like(reached, _NEVER)
+    for column, rows in enumerate(destinations.values()):
+        start = np.searchsorted(off[rows], times + SHORTEST_CHANGE * _MINUTE)
+        end = np.searchsorted(off[rows], times + LONGEST_CHANGE * _MINUTE, side="right")
+        total = np.append(0, departing[rows].cumsum())
+        reached[:, column] = total[end] - total[start]
+        # reduceat takes the ranges' starts and ends in turn; every other result lies between two ranges.
+        least = np.minimum.reduceat(np.append(arriving[rows], _NEVER), np.column_stack([start, end]).ravel())[::2]
+        earliest[:, column] = np.where(end > start, least, _NEVER)
+
+    origins = arrivals.groupby("origin").indices
+    number, leaves = arrivals["arrivals"].to_numpy(), arrivals["leaves"].to_numpy()
+    connections = np.zeros((len(origins), len(destinations)), dtype="int64")
+    fastest = np.zeros_like(connections)
+    for row, rows in enumerate(origins.values()):
+        connections[row] = number[rows] @ reached[at[rows]]
+        fastest[row] = (earliest[at[rows]] - leaves[rows, None]).min(axis=0)
+    row, column = connections.nonzero()
+    return pd.DataFrame({
+        "via": arrivals["via"].iloc[0] if len(arrivals) else None,
+        "origin": np.array(list(origins), dtype=object)[row],
+        "destination": np.array(list(destinations), dtype=object)[column],
+        "connections": connections[row, column],
+        "fastest": fastest[row, column],
+    })
+
+
 def one_stop_markets(legs: DataFrame) -> DataFrame:
     """Pairs of airports that can be travelled with one change: how often, where, how fast, and direct legs beside it.
 
-    Legs that share airports and the time at the place of change are first put together, so
-    the work follows the number of different times there and not the square of the flights.
+    Connections are counted for each airport of change and two days from sorted times. The
+    work follows the number of legs times that of destinations, not the square of the legs.
     """
     legs = legs.dropDuplicates(["leg_id"]).where(
         "departure_airport IS NOT NULL AND arrival_airport IS NOT NULL AND scheduled_on > scheduled_off"
     )
-    first = legs.groupBy(F.col("departure_airport").alias("origin"), F.col("arrival_airport").alias("via"), "scheduled_on").agg(
+    timed = legs.withColumns({"scheduled_off": _microseconds("scheduled_off"), "scheduled_on": _microseconds("scheduled_on")})
+    first = timed.groupBy(F.col("departure_airport").alias("origin"), F.col("arrival_airport").alias("via"), "scheduled_on").agg(
         F.count("*").alias("arrivals"), F.max("scheduled_off").alias("leaves")
     )
-    second = legs.groupBy(F.col("departure_airport").alias("via"), F.col("arrival_airport").alias("destination"), "scheduled_off").agg(
+    second = timed.groupBy(F.col("departure_airport").alias("via"), F.col("arrival_airport").alias("destination"), "scheduled_off").agg(
         F.count("*").alias("departures"), F.min("scheduled_on").alias("arrives")
     )
-    # Times a change apart lie in the same period of that length or in neighbouring ones.
-    period = lambda time: F.floor(F.timestamp_diff("MINUTE", _epoch(), time) / LONGEST_CHANGE)
-    first = first.withColumn("period", F.explode(F.array(period(F.col("scheduled_on")), period(F.col("scheduled_on")) + 1)))
-    second = second.withColumn("period", period(F.col("scheduled_off")))
-    seconds = F.timestamp_diff("SECOND", F.col("scheduled_on"), F.col("scheduled_off"))
-    pairs = first.join(second, ["via", "period"]).where(
-        seconds.between(SHORTEST_CHANGE * 60, LONGEST_CHANGE * 60) & (F.col("origin") != F.col("destination"))
+    # A departure belongs to the periods of all arrivals that it can be reached from, two at most.
+    two_days = lambda time: F.floor(time / (48 * 60 * _MINUTE))
+    reachable_from = [two_days(F.col("scheduled_off") - change * _MINUTE) for change in (LONGEST_CHANGE, SHORTEST_CHANGE)]
+    first = first.withColumn("period", two_days(F.col("scheduled_on")))
+    second = second.withColumn("period", F.explode(F.array_distinct(F.array(*reachable_from))))
+    changes = first.groupBy("via", "period").cogroup(second.groupBy("via", "period")).applyInPandas(
+        _changes, "via string, origin string, destination string, connections long, fastest long"
     )
-    by_airport = pairs.groupBy("origin", "destination", "via").agg(
-        F.sum(F.col("arrivals") * F.col("departures")).alias("connections"),
-        F.min(F.timestamp_diff("SECOND", F.col("leaves"), F.col("arrives")) / 60).alias("fastest_min"),
+    by_airport = changes.where("origin <> destination").groupBy("origin", "destination", "via").agg(
+        F.sum("connections").alias("connections"), F.min("fastest").alias("fastest")
     )
     markets = by_airport.groupBy("origin", "destination").agg(
-        F.sum("connections").alias("connections"), F.count("*").alias("via_airports"), F.min("fastest_min").alias("fastest_min")
+        F.sum("connections").alias("connections"), F.count("*").alias("via_airports"), (F.min("fastest") / _MINUTE).alias("fastest_min")
     )
     direct = legs.groupBy(F.col("departure_airport").alias("origin"), F.col("arrival_airport").alias("destination")).agg(F.count("*").alias("direct_legs"))
     return markets.join(direct, ["origin", "destination"], "left").fillna(0, ["direct_legs"])

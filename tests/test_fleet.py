@@ -53,6 +53,27 @@ def test_arrival_never_meets_its_own_departure(spark):
     assert found == {"AAA": (1, 120.0), "BBB": (1, 0.0)}
 
 
+def test_one_stop_markets_of_a_busy_hub(spark):
+    # Made-up legs: a hub with arrivals and departures at all minutes of two days, and changes just outside the limits.
+    minutes = spark.range(2 * 1440).selectExpr("id", "timestamp_ntz'2025-07-01' + make_dt_interval(0, 0, int(id)) AS t")
+    hour = "make_dt_interval(0, 1)"
+    legs = minutes.selectExpr("id AS leg_id", "concat('A', id % 3) AS departure_airport", "'HUB' AS arrival_airport", f"t - {hour} * (1 + id % 2) AS scheduled_off", "t AS scheduled_on")
+    legs = legs.unionAll(minutes.selectExpr("id + 10000", "'HUB'", "concat('A', id % 5)", "t", f"t + {hour} * (1 + id % 3)"))
+    edge = "timestamp_ntz'2025-08-01 12:00:00'"
+    legs = legs.unionAll(spark.sql(f"""
+        VALUES (20000L, 'B', 'C', {edge} - {hour}, {edge}),
+               (20001L, 'C', 'D', {edge} + make_dt_interval(0, 0, 45), {edge} + make_dt_interval(0, 2)),
+               (20002L, 'C', 'E', {edge} + make_dt_interval(0, 0, 180, 0.5), {edge} + make_dt_interval(0, 4)),
+               (20003L, 'C', 'F', {edge} + make_dt_interval(0, 0, 44, 59.5), {edge} + make_dt_interval(0, 4))"""))
+    found = connections.one_stop_markets(legs)
+    # Legs are never paired by a join: the only one adds the direct legs.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+    con = duckdb.connect()
+    aircraft_legs = legs.toPandas()
+    con.register("aircraft_legs", aircraft_legs)
+    assert rounded(map(tuple, found.collect())) == rounded(con.execute(connections.ONE_STOP_MARKETS_SQL).fetchall())
+
+
 def test_exact_median_of_even_odd_and_distant_values(spark):
     values = {"a": [1.5], "b": [1.0, 9.5], "c": [0.25, 0.5, 0.75, 100.0], "d": [None]}
     rows = spark.createDataFrame([(k, v) for k, vs in values.items() for v in vs], "k string, v double")
