@@ -36,8 +36,11 @@ def _known_codes(airports: DataFrame, key: str = "iata_code") -> DataFrame:
     return F.broadcast(codes) if fits_broadcast(airports) else codes
 
 
-def quarantine_reasons(flights: DataFrame, airports: DataFrame) -> DataFrame:
-    """Every flights row with a ``reasons`` array of the checks it fails (may be empty)."""
+def quarantine_reasons(flights: DataFrame, airports: DataFrame, departure: str | None = None) -> DataFrame:
+    """Every flights row with a ``reasons`` array of the checks it fails (may be empty).
+
+    ``departure`` names a column that already holds the parsed departure time.
+    """
     codes = _known_codes(airports)
     dep = codes.select(F.col("_code").alias("_dep_code"), F.lit(True).alias("_dep_ok"))
     arr = codes.select(F.col("_code").alias("_arr_code"), F.lit(True).alias("_arr_ok"))
@@ -45,7 +48,7 @@ def quarantine_reasons(flights: DataFrame, airports: DataFrame) -> DataFrame:
     types = {f.name: f.dataType for f in flights.schema.fields}
     j = flights.join(dep, F.col("departure_airport") == F.col("_dep_code"), "left")
     j = j.join(arr, F.col("arrival_airport") == F.col("_arr_code"), "left")
-    ts = lenient_timestamp(F.col("scheduled_departure"), types["scheduled_departure"])
+    ts = F.col(departure) if departure else lenient_timestamp(F.col("scheduled_departure"), types["scheduled_departure"])
     checks = [
         F.col("flight_id").isNull(),
         F.col("airline_code").isNull(),

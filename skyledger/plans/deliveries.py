@@ -40,8 +40,9 @@ def load_delivery(spark: SparkSession, flights: DataFrame, airports: DataFrame,
         raise BatchAlreadyApplied(f"delivery {delivery!r} was already loaded")
 
     departure = lenient_timestamp(F.col("scheduled_departure"), flights.schema["scheduled_departure"].dataType)
-    months = {"flight_year": F.year(departure), "flight_month": F.month(departure)}
-    received = write_table(quarantine_reasons(flights, airports).withColumns(months), target, "received_flights")
+    months = {"flight_year": F.year("_departure"), "flight_month": F.month("_departure")}
+    checks = quarantine_reasons(flights.withColumn("_departure", departure), airports, "_departure")
+    received = write_table(checks.withColumns(months).drop("_departure"), target, "received_flights")
     checked = read_stored(spark, target, "received_flights", received)
     refused = write_by_month(checked.where("size(reasons) > 0").withColumn("delivery", F.lit(delivery)), target, "quarantined_flights")
 
